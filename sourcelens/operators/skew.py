@@ -49,18 +49,16 @@ def find_hot_keys(
 ) -> HotKeys:
     """Find keys holding more rows than one task should process.
 
-    A key is hot when it has at least ``rows_per_split`` rows and at least
-    1/``max_hot_keys`` of all rows, so at most ``max_hot_keys`` keys come back
-    to the driver. Each gets ceil(rows / rows_per_split) buckets, at most
+    A key is hot when it has at least ``rows_per_split`` rows; the
+    ``max_hot_keys`` largest such keys come back to the driver (one job, a
+    distributed top-k). Each gets ceil(rows / rows_per_split) buckets, at most
     ``max_splits``. The key column must be non-null (use a surrogate for null).
     """
     key_col = F.col(key) if isinstance(key, str) else key
     counts = df.groupBy(key_col.alias("_key")).agg(F.count(F.lit(1)).alias("_rows"))
-    total = df.count()
-    if total == 0:
-        return HotKeys()
-    threshold = max(rows_per_split, math.ceil(total / max_hot_keys))
-    rows = counts.where(F.col("_rows") >= threshold).limit(max_hot_keys).collect()
+    rows = (
+        counts.where(F.col("_rows") >= rows_per_split).orderBy(F.desc("_rows")).limit(max_hot_keys).collect()
+    )
     return HotKeys(
         {r["_key"]: min(max_splits, max(2, math.ceil(r["_rows"] / rows_per_split))) for r in rows}
     )

@@ -182,3 +182,123 @@ def kpis_by_first_category(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_repeat_factor(spark: SparkSession, folder: str) -> DataFrame:
     return R.event_repeat_factor(model(spark, folder))
+
+
+def export_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    from sourcelens.operators.quality import export_quality_profile as op
+
+    return op(export(spark, folder))
+
+
+def quarantine_export_rows(spark: SparkSession, folder: str) -> DataFrame:
+    from sourcelens.operators.quality import quarantine_export_rows as op
+
+    return op(export(spark, folder))[1]
+
+
+def duplicate_export_rows(spark: SparkSession, folder: str) -> DataFrame:
+    from sourcelens.operators.quality import duplicate_export_rows as op
+
+    return op(export(spark, folder))
+
+
+def conflicting_event_records(spark: SparkSession, folder: str) -> DataFrame:
+    from sourcelens.operators.quality import conflicting_event_records as op
+
+    return op(model(spark, folder))
+
+
+def conflicting_contact_records(spark: SparkSession, folder: str) -> DataFrame:
+    from sourcelens.operators.quality import conflicting_contact_records as op
+
+    return op(model(spark, folder))
+
+
+def source_variant_audit(spark: SparkSession, folder: str) -> DataFrame:
+    from sourcelens.operators.quality import source_variant_audit as op
+
+    return op(export(spark, folder))
+
+
+def category_variant_audit(spark: SparkSession, folder: str) -> DataFrame:
+    from sourcelens.operators.quality import category_variant_audit as op
+
+    return op(export(spark, folder))
+
+
+def multi_source_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    from sourcelens.operators.quality import multi_source_contacts as op
+
+    return op(model(spark, folder))
+
+
+def late_export_rows(spark: SparkSession, folder: str) -> DataFrame:
+    from sourcelens.operators.quality import late_export_rows as op
+
+    return op(model(spark, folder))
+
+
+def heavy_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    from sourcelens.operators.quality import heavy_contacts as op
+
+    return op(model(spark, folder))
+
+
+def field_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    from sourcelens.operators.quality import field_coverage as op
+
+    return op(model(spark, folder))
+
+
+def export_batch_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    from sourcelens.operators.quality import export_batch_completeness as op
+
+    return op(export(spark, folder), load_table(spark, folder, BATCHES))
+
+
+def approx_contacts_per_source(spark: SparkSession, folder: str) -> DataFrame:
+    from sourcelens.operators.approx import approx_contacts_per_source as op
+
+    return op(model(spark, folder))
+
+
+def approx_activity_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from sourcelens.operators.approx import approx_activity_quantiles as op
+
+    return op(model(spark, folder))
+
+
+def approx_time_to_engage_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from sourcelens.operators.approx import approx_time_to_engage_quantiles as op
+
+    return op(model(spark, folder))
+
+
+def approx_distinct_field_values(spark: SparkSession, folder: str) -> DataFrame:
+    from sourcelens.operators.approx import approx_distinct_field_values as op
+
+    return op(export(spark, folder))
+
+
+def sampled_source_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    from sourcelens.operators.approx import sampled_source_kpis as op
+
+    return op(export(spark, folder))
+
+
+def contact_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    from sourcelens.operators.identity import contact_identity_clusters as op
+
+    return op(model(spark, folder))
+
+
+def resolved_source_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    from sourcelens.operators.identity import resolved_source_kpis as op
+
+    return op(model(spark, folder))
+
+
+def unknown_source_propagation(spark: SparkSession, folder: str) -> DataFrame:
+    from sourcelens.operators.identity import unknown_source_propagation as op
+
+    return op(model(spark, folder))
