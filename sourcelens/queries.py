@@ -302,3 +302,123 @@ def unknown_source_propagation(spark: SparkSession, folder: str) -> DataFrame:
     from sourcelens.operators.identity import unknown_source_propagation as op
 
     return op(model(spark, folder))
+
+
+def _work(spark: SparkSession, name: str) -> str:
+    from sourcelens.session import work_location
+
+    return work_location(spark, name)
+
+
+def publish_model(spark: SparkSession, folder: str) -> DataFrame:
+    from sourcelens.plans.publish import model_tables, publish_model as op
+
+    return op(spark, model_tables(model(spark, folder)), _work(spark, "model"))
+
+
+def _published(spark: SparkSession, folder: str) -> str:
+    from sourcelens.plans.publish import model_tables, publish_model as op
+
+    location = _work(spark, "model")
+    op(spark, model_tables(model(spark, folder)), location).collect()
+    return location
+
+
+def list_model_tables(spark: SparkSession, folder: str) -> DataFrame:
+    from sourcelens.plans.publish import list_model_tables as op
+
+    return op(spark, _published(spark, folder))
+
+
+def top_sources_by_volume(spark: SparkSession, folder: str) -> DataFrame:
+    from sourcelens.plans.publish import top_sources_by_volume as op
+
+    return op(spark, _published(spark, folder))
+
+
+def acquisition_report(spark: SparkSession, folder: str) -> DataFrame:
+    from sourcelens.plans.report import acquisition_report as op
+
+    return op(spark, export(spark, folder), _work(spark, "report"))
+
+
+def contact_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    from sourcelens.plans.report import write_table
+
+    return write_table(R.contact_profiles(model(spark, folder)), _work(spark, "contact_profiles"))
+
+
+def dedup_events_table(spark: SparkSession, folder: str) -> DataFrame:
+    from sourcelens.plans.report import write_table
+
+    return write_table(R.dedup_events(model(spark, folder)), _work(spark, "dedup_events"))
+
+
+def export_quality_profile_table(spark: SparkSession, folder: str) -> DataFrame:
+    from sourcelens.operators.quality import export_quality_profile as op
+    from sourcelens.plans.report import write_table
+
+    return write_table(op(export(spark, folder)), _work(spark, "export_quality_profile"))
+
+
+def quarantine_export_rows_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Write clean and quarantined lines; returns the quarantined lines read back."""
+    from sourcelens.operators.quality import quarantine_export_rows as op
+    from sourcelens.plans.report import write_table
+
+    location = _work(spark, "quarantine")
+    clean, quarantined = op(export(spark, folder))
+    write_table(clean, f"{location}/clean")
+    return write_table(quarantined, f"{location}/quarantined")
+
+
+def incremental_acquisition_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    from sourcelens.plans.batches import incremental_acquisition_refresh as op
+
+    batches = [r["batch_id"] for r in load_table(spark, folder, BATCHES).select("batch_id").collect()]
+    present = [r["export_batch"] for r in export(spark, folder).select("export_batch").distinct().collect()]
+    return op(spark, export(spark, folder), sorted(set(batches) | set(present)), _work(spark, "refresh"))
+
+
+# Batch merged by default: the first batch cut in April 2024.
+DEFAULT_MERGE_BATCH = 20240407
+# Default backfill range: the batches of March 2024.
+DEFAULT_BACKFILL = (20240301, 20240331)
+
+
+def merge_contacts_batch(spark: SparkSession, folder: str) -> DataFrame:
+    from sourcelens.plans.batches import merge_contacts_batch as op
+
+    return op(spark, export(spark, folder), DEFAULT_MERGE_BATCH, _work(spark, "contacts_merge"))
+
+
+def reprocess_batches(spark: SparkSession, folder: str) -> DataFrame:
+    from sourcelens.plans.batches import reprocess_batches as op
+
+    return op(spark, export(spark, folder), *DEFAULT_BACKFILL, _work(spark, "backfill"))
+
+
+def weekly_kpi_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    from sourcelens.plans.batches import weekly_kpi_snapshots as op
+
+    return op(spark, export(spark, folder), load_table(spark, folder, BATCHES), _work(spark, "snapshots"))
+
+
+def read_export(spark: SparkSession, folder: str) -> DataFrame:
+    from sourcelens.operators.cleaning import RAW_TEXT_COLUMNS as cols
+    from sourcelens.sources.export import parse_export_bodies
+
+    parsed = parse_export_bodies(load_table(spark, folder, FILES))
+    return parsed.where(F.col("reason").isNull()).select("file_name", "record_no", *cols)
+
+
+def export_schema_check(spark: SparkSession, folder: str) -> DataFrame:
+    from sourcelens.operators.csv_checks import export_schema_check as op
+
+    return op(load_table(spark, folder, FILES))
+
+
+def csv_acquisition_report(spark: SparkSession, folder: str) -> DataFrame:
+    from sourcelens.plans.csv_report import csv_acquisition_report as op
+
+    return op(spark, load_table(spark, folder, FILES), _work(spark, "csv_report"))
