@@ -93,12 +93,11 @@ QUARANTINE_REASONS = (
 )
 
 
-def with_quarantine_reasons(raw: DataFrame, rows_per_split: int = 2_000_000) -> DataFrame:
-    """Every line with ``reasons``: the quarantine reasons that apply, in order (empty if none)."""
-    flagged = first_copy_orders(raw, rows_per_split)
+def line_reason_conditions() -> dict[str, Column]:
+    """Conditions of the reasons decided by a line alone (every reason but 'repeated_line')."""
     cleaned = {c: clean_text_value(c) for c in RAW_TEXT_COLUMNS}
     parsed = {c: bound_timestamp(parse_iso_timestamp(cleaned[c])) for c in DATE_COLUMNS}
-    conditions = {
+    return {
         "missing_contact_id": cleaned["contact_id"].isNull(),
         "bad_contact_created_at": cleaned["contact_created_at"].isNotNull() & parsed["contact_created_at"].isNull(),
         "bad_event_created_at": cleaned["event_created_at"].isNotNull() & parsed["event_created_at"].isNull(),
@@ -108,11 +107,21 @@ def with_quarantine_reasons(raw: DataFrame, rows_per_split: int = 2_000_000) ->
             | cleaned["event_created_at"].isNotNull()
             | cleaned["event_hash"].isNotNull()
         ),
-        "repeated_line": F.col(ORDER_COLUMN) > F.col("_first_copy"),
     }
-    reasons = F.filter(
+
+
+def reasons_column(repeated: Column) -> Column:
+    """The applicable reasons in reporting order, given the 'repeated_line' condition."""
+    conditions = {**line_reason_conditions(), "repeated_line": repeated}
+    return F.filter(
         F.array(*[F.when(conditions[r], F.lit(r)) for r in QUARANTINE_REASONS]), lambda x: x.isNotNull()
     )
+
+
+def with_quarantine_reasons(raw: DataFrame, rows_per_split: int = 2_000_000) -> DataFrame:
+    """Every line with ``reasons``: the quarantine reasons that apply, in order (empty if none)."""
+    flagged = first_copy_orders(raw, rows_per_split)
+    reasons = reasons_column(F.col(ORDER_COLUMN) > F.col("_first_copy"))
     return flagged.withColumn("reasons", reasons).drop("_first_copy")
 
 

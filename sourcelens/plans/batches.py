@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from sourcelens.operators.cleaning import ORDER_COLUMN, prepare_export
 from sourcelens.operators.kpis import source_kpis
-from sourcelens.operators.model import EVENT_COLUMNS, contact_table, event_lines
+from sourcelens.operators.model import EVENT_COLUMNS, contact_key, contact_table, event_lines
+from sourcelens.operators.skew import find_hot_keys
+from sourcelens.operators.snapshots import kpi_snapshots
 from sourcelens.plans.store import ModelStore
 
 
@@ -20,8 +22,10 @@ def incremental_acquisition_refresh(
     stop resumes after the last committed batch. With ``snapshot_kpis`` the
     KPIs after each batch are written to ``<location>/kpis/commit_id=<batch>``.
     """
-    store = ModelStore(spark, location)
     lines = prepare_export(raw)
+    # keys hot in the whole export bound the hot keys of every prefix of it
+    hot = find_hot_keys(event_lines(lines), contact_key())
+    store = ModelStore(spark, location, hot=hot)
     done = store.committed_ids()
     for batch in sorted(batch_ids):
         if batch in done:
@@ -72,33 +76,19 @@ def reprocess_batches(spark: SparkSession, raw: DataFrame, first: int, last: int
     )
 
 
-def weekly_kpi_snapshots(spark: SparkSession, raw: DataFrame, batches: DataFrame, location: str) -> DataFrame:
-    """KPI counts as of each delivered batch's cutoff, built incrementally.
-
-    Lines exported in (previous cutoff, cutoff] are merged into a model store
-    as one commit per cutoff, so each snapshot costs one merge plus one KPI
-    pass instead of a rebuild from all lines.
-    """
+def weekly_kpi_snapshots(raw: DataFrame, batches: DataFrame) -> DataFrame:
+    """KPI counts as of each delivered batch's cutoff (see operators.snapshots)."""
     cutoffs = [
         (r["batch_id"], r["cutoff_at"])
-        for r in batches.where(F.col("status") == "delivered").select("batch_id", "cutoff_at").orderBy("cutoff_at").collect()
+        for r in batches.where(F.col("status") == "delivered").select("batch_id", "cutoff_at").collect()
     ]
-    store = ModelStore(spark, f"{location.rstrip('/')}/store")
-    lines = prepare_export(raw)
-    previous = None
-    snapshots = []
-    for batch_id, cutoff in cutoffs:
-        upto = F.col("exported_at") <= F.lit(cutoff)
-        window = upto if previous is None else upto & (F.col("exported_at") > F.lit(previous))
-        store.merge(lines.where(window), batch_id)
-        previous = cutoff
-        path = f"{location.rstrip('/')}/snapshots/batch_id={batch_id}"
-        kpis = source_kpis(store.users()).select("utm_source", "acquisition_volume", "engaged_users", "retention_users")
-        kpis.write.mode("overwrite").parquet(path)
-        snapshots.append(batch_id)
-    result = spark.read.option("basePath", f"{location.rstrip('/')}/snapshots").parquet(f"{location.rstrip('/')}/snapshots")
-    return result.where(F.col("batch_id").isin(*snapshots)).select(
-        F.col("batch_id").cast("long").alias("batch_id"), "utm_source", "acquisition_volume", "engaged_users", "retention_users"
+    snapshots = kpi_snapshots(prepare_export(raw), cutoffs)
+    return snapshots.select(
+        F.col("snapshot_id").cast("long").alias("batch_id"),
+        "utm_source",
+        "acquisition_volume",
+        "engaged_users",
+        "retention_users",
     )
 
 

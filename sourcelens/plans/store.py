@@ -3,14 +3,15 @@
 Each merge takes a set of cleaned export lines (a weekly batch, or one
 micro-batch of a stream) under a numeric ``commit_id`` and
 
-* merges contacts and sources by contact_id, keeping for each contact the
-  attributes of its smallest row_order seen so far (a ``min_by`` over the old
-  table and the new lines, so merging the same lines twice changes nothing);
+* merges a per-contact state by contact_id: the attributes of its smallest
+  row_order seen so far and the value of its smallest-order source line (a
+  ``min_by`` over the old state and the new lines, so merging the same lines
+  twice changes nothing);
 * writes the commit's event rows to their own folder (replaced on rerun);
 * appends the commit to a log only after all writes have finished.
 
-Contacts and sources alternate between two slots, so the current version is
-never overwritten while it is read. A job stopped at any point resumes from
+The state alternates between two slots, so the current version is never
+overwritten while it is read. A job stopped at any point resumes from
 the log: an unlogged commit is simply redone.
 """
 
@@ -22,9 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sourcelens.operators.cleaning import ORDER_COLUMN
-from sourcelens.operators.model import EVENT_COLUMNS, event_lines, field_lines, user_activity
-from sourcelens.operators.skew import find_hot_keys
+from sourcelens.operators.model import EVENT_COLUMNS, event_lines, user_activity
 from sourcelens.operators.model import contact_key
+from sourcelens.operators.skew import HotKeys, find_hot_keys
+
+STATE_SCHEMA = (
+    "contact_id string, first_order long, contact_created_at timestamp_ntz, contact_updated_at timestamp_ntz, "
+    "source_order long, utm_source string"
+)
 
 COMMIT_SCHEMA = T.StructType(
     [
@@ -38,10 +44,14 @@ COMMIT_SCHEMA = T.StructType(
 class ModelStore:
     """Contacts, sources and events of all committed lines, under one location."""
 
-    def __init__(self, spark: SparkSession, location: str, rows_per_split: int = 2_000_000):
+    def __init__(
+        self, spark: SparkSession, location: str, rows_per_split: int = 2_000_000, hot: HotKeys | None = None
+    ):
         self.spark = spark
         self.location = location.rstrip("/")
         self.rows_per_split = rows_per_split
+        self.hot = hot
+        self._commits: list[tuple[int, int, int]] | None = None
 
     def _path(self, *parts: str) -> str:
         return "/".join([self.location, *parts])
@@ -53,28 +63,33 @@ class ModelStore:
             return None
 
     def commits(self) -> list[tuple[int, int, int]]:
-        """Committed (seq, commit_id, slot), oldest first; the log is one small row per commit."""
-        log = self.log()
-        if log is None:
-            return []
-        return [(r["seq"], r["commit_id"], r["slot"]) for r in log.orderBy("seq").collect()]
+        """Committed (seq, commit_id, slot), oldest first; the log is one small row per commit.
+
+        Read once per store object; this object's own merges keep it current.
+        """
+        if self._commits is None:
+            log = self.log()
+            rows = [] if log is None else log.orderBy("seq").collect()
+            self._commits = [(r["seq"], r["commit_id"], r["slot"]) for r in rows]
+        return list(self._commits)
 
     def committed_ids(self) -> set[int]:
         return {c for _, c, _ in self.commits()}
 
-    def _state(self, name: str, schema: str) -> DataFrame:
+    def state(self) -> DataFrame:
+        """One row per contact: its first line's order and dates, and its first source line's order and value."""
         commits = self.commits()
         if not commits:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(self._path(name, f"slot={commits[-1][2]}"))
+            return self.spark.createDataFrame([], STATE_SCHEMA)
+        return self.spark.read.schema(STATE_SCHEMA).parquet(self._path("state", f"slot={commits[-1][2]}"))
 
     def contacts_state(self) -> DataFrame:
-        return self._state(
-            "contacts", "contact_id string, first_order long, contact_created_at timestamp_ntz, contact_updated_at timestamp_ntz"
-        )
+        return self.state().select("contact_id", "first_order", "contact_created_at", "contact_updated_at")
 
     def sources_state(self) -> DataFrame:
-        return self._state("utm", "contact_id string, first_order long, utm_source string")
+        return self.state().where(F.col("utm_source").isNotNull()).select(
+            "contact_id", F.col("source_order").alias("first_order"), "utm_source"
+        )
 
     def events_state(self) -> DataFrame:
         ids = sorted(self.committed_ids())
@@ -90,45 +105,44 @@ class ModelStore:
         if commit_id in {c for _, c, _ in commits}:
             return
         slot = (commits[-1][2] + 1) % 2 if commits else 0
-        new_contacts = lines.groupBy("contact_id").agg(
+        is_source = (
+            (F.col("field_title") == F.lit("utm_source"))
+            & F.col("contact_id").isNotNull()
+            & F.col("field_value").isNotNull()
+        )
+        source_order = F.when(is_source, F.col(ORDER_COLUMN))
+        new_state = lines.groupBy("contact_id").agg(
             F.min(ORDER_COLUMN).alias("first_order"),
             F.min_by("contact_created_at", ORDER_COLUMN).alias("contact_created_at"),
             F.min_by("contact_updated_at", ORDER_COLUMN).alias("contact_updated_at"),
+            F.min(source_order).alias("source_order"),
+            F.min_by(F.lower("field_value"), source_order).alias("utm_source"),
         )
-        contacts = (
-            self.contacts_state()
-            .unionByName(new_contacts)
+        merged = (
+            self.state()
+            .unionByName(new_state)
             .groupBy("contact_id")
             .agg(
                 F.min("first_order").alias("first_order"),
                 F.min_by("contact_created_at", "first_order").alias("contact_created_at"),
                 F.min_by("contact_updated_at", "first_order").alias("contact_updated_at"),
+                F.min("source_order").alias("source_order"),
+                F.min_by("utm_source", "source_order").alias("utm_source"),
             )
         )
-        new_sources = (
-            field_lines(lines, "utm_source")
-            .groupBy("contact_id")
-            .agg(F.min(ORDER_COLUMN).alias("first_order"), F.min_by(F.lower("field_value"), ORDER_COLUMN).alias("utm_source"))
-        )
-        sources = (
-            self.sources_state()
-            .unionByName(new_sources)
-            .groupBy("contact_id")
-            .agg(F.min("first_order").alias("first_order"), F.min_by("utm_source", "first_order").alias("utm_source"))
-        )
-        contacts.write.mode("overwrite").parquet(self._path("contacts", f"slot={slot}"))
-        sources.write.mode("overwrite").parquet(self._path("utm", f"slot={slot}"))
+        merged.write.mode("overwrite").parquet(self._path("state", f"slot={slot}"))
         events = event_lines(lines).select(*EVENT_COLUMNS, ORDER_COLUMN)
         events.write.mode("overwrite").parquet(self._path("events", f"commit_id={commit_id}"))
         seq = commits[-1][0] + 1 if commits else 0
         self.spark.createDataFrame([(seq, int(commit_id), slot)], COMMIT_SCHEMA).write.mode("append").parquet(
             self._path("commits")
         )
+        self._commits = [*commits, (seq, int(commit_id), slot)]
 
     def users(self) -> DataFrame:
         """user_activity over everything committed so far."""
         contacts = self.contacts_state().drop("first_order")
         utm = self.sources_state().drop("first_order")
         events = self.events_state()
-        hot = find_hot_keys(events, contact_key(), rows_per_split=self.rows_per_split)
+        hot = self.hot if self.hot is not None else find_hot_keys(events, contact_key(), rows_per_split=self.rows_per_split)
         return user_activity(contacts, utm, events, hot)

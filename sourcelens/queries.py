@@ -401,7 +401,7 @@ def reprocess_batches(spark: SparkSession, folder: str) -> DataFrame:
 def weekly_kpi_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     from sourcelens.plans.batches import weekly_kpi_snapshots as op
 
-    return op(spark, export(spark, folder), load_table(spark, folder, BATCHES), _work(spark, "snapshots"))
+    return op(export(spark, folder), load_table(spark, folder, BATCHES))
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -422,3 +422,21 @@ def csv_acquisition_report(spark: SparkSession, folder: str) -> DataFrame:
     from sourcelens.plans.csv_report import csv_acquisition_report as op
 
     return op(spark, load_table(spark, folder, FILES), _work(spark, "csv_report"))
+
+
+def retention_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    from sourcelens.operators.learning import retention_propensity as op
+
+    return op(model(spark, folder)).rows
+
+
+def unknown_source_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    from sourcelens.operators.learning import unknown_source_classifier as op
+
+    return op(model(spark, folder)).rows
+
+
+def engagement_segments(spark: SparkSession, folder: str) -> DataFrame:
+    from sourcelens.operators.learning import engagement_segments as op
+
+    return op(model(spark, folder))
