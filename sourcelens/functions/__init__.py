@@ -5,6 +5,7 @@ from sourcelens.functions.text import (
     CLEANED_NULL_TOKENS,
     READER_NULL_TOKENS,
     WHITESPACE,
+    clean_text_columns,
     clean_text_value,
     is_reader_null,
     normalize_source,
@@ -25,6 +26,7 @@ __all__ = [
     "UPPER_BOUND",
     "WHITESPACE",
     "bound_timestamp",
+    "clean_text_columns",
     "clean_text_value",
     "half_even_ratio",
     "hours_between",

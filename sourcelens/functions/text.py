@@ -12,7 +12,7 @@ So ``'NA'`` is null while ``' NA '`` survives as ``'NA'``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The CSV reader's default null tokens, matched exactly and case-sensitively.
@@ -36,8 +36,16 @@ def _col(c: str | Column) -> Column:
 
 
 def strip_whitespace(c: str | Column) -> Column:
-    """Strip leading and trailing white space (the full Unicode set, not only blanks)."""
-    return F.btrim(_col(c), F.lit(WHITESPACE))
+    """Strip leading and trailing white space (the full Unicode set, not only blanks).
+
+    Values that start and end with a printable ASCII character -- nearly all of
+    them -- skip the character-set trim, which costs several times more.
+    """
+    col = _col(c)
+    first = F.ascii(col)
+    last = F.ascii(F.substring(col, -1, 1))
+    plain = (first > 32) & (first < 0x85) & (last > 32) & (last < 0x85)
+    return F.when(plain, col).otherwise(F.btrim(col, F.lit(WHITESPACE)))
 
 
 def is_reader_null(c: str | Column) -> Column:
@@ -46,12 +54,29 @@ def is_reader_null(c: str | Column) -> Column:
 
 
 def clean_text_value(c: str | Column) -> Column:
-    """Apply the three cleaning passes to one raw text column."""
+    """Apply the three cleaning passes to one raw text column, as a single expression.
+
+    For whole tables prefer ``clean_text_columns``, which evaluates each pass once.
+    """
     raw = _col(c)
     stripped = strip_whitespace(raw)
     return F.when(is_reader_null(raw) | stripped.isin(*CLEANED_NULL_TOKENS), F.lit(None)).otherwise(stripped)
 
 
+def clean_text_columns(df: DataFrame, columns) -> DataFrame:
+    """The three cleaning passes as three projections over ``columns``.
+
+    A pass reads the previous one's value more than once; as separate
+    projections (which the optimizer keeps apart because each value is used
+    twice and is not cheap) every value is computed once, and all three still
+    run in one whole-stage-codegen span.
+    """
+    columns = list(columns)
+    df = df.withColumns({c: F.when(~is_reader_null(c), F.col(c)) for c in columns})
+    df = df.withColumns({c: strip_whitespace(c) for c in columns})
+    return df.withColumns({c: F.when(~F.col(c).isin(*CLEANED_NULL_TOKENS), F.col(c)) for c in columns})
+
+
 def normalize_source(c: str | Column) -> Column:
     """Normalize an acquisition source value: stripped and lowercased."""
     return F.lower(strip_whitespace(c))

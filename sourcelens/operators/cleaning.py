@@ -10,7 +10,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from sourcelens.functions import bound_timestamp, clean_text_value, parse_iso_timestamp
+from sourcelens.functions import bound_timestamp, clean_text_columns, parse_iso_timestamp
 
 # The nine raw text columns of an export line, in export order.
 RAW_TEXT_COLUMNS: tuple[str, ...] = (
@@ -45,7 +45,7 @@ def clean_text(raw: DataFrame) -> DataFrame:
     Other columns (row_order, batch columns) pass through untouched.
     """
     require_columns(raw, (ORDER_COLUMN, *RAW_TEXT_COLUMNS))
-    return raw.withColumns({c: clean_text_value(c) for c in RAW_TEXT_COLUMNS})
+    return clean_text_columns(raw, RAW_TEXT_COLUMNS)
 
 
 def parse_timestamps(cleaned: DataFrame) -> DataFrame:

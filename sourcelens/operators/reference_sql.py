@@ -179,3 +179,163 @@ TOP_CONTACTS_BY_ACTIVITY_SQL = with_model(
     "utm_source, total_events, distinct_event_days FROM known_users "
     "ORDER BY total_events DESC, contact_id LIMIT 100"
 )
+
+PARSE_TIMESTAMPS_SQL = with_model(
+    "SELECT row_order, "
+    + ", ".join(
+        f"CASE WHEN regexp_full_match({c}, '{_ISO}') AND NOT starts_with({c}, '0000') "
+        f"THEN TRY_CAST({c} AS TIMESTAMP) END AS {c}"
+        for c in _DATES
+    )
+    + " FROM cleaned"
+)
+KPI_SERIES_SQL = with_model(
+    ", ranked AS (SELECT *, CAST(row_number() OVER (ORDER BY acquisition_volume DESC, utm_source) AS INT) AS position, "
+    f"{rate_sql('engaged_users', 'acquisition_volume')} AS engagement_rate, "
+    f"{rate_sql('retention_users', 'acquisition_volume')} AS retention_rate FROM kpis) "
+    "SELECT 'acquisition_volume' AS metric, position, utm_source, CAST(acquisition_volume AS DOUBLE) AS value FROM ranked "
+    "UNION ALL SELECT 'engagement_rate', position, utm_source, engagement_rate FROM ranked "
+    "UNION ALL SELECT 'retention_rate', position, utm_source, retention_rate FROM ranked"
+)
+CATEGORY_MIX_BY_MONTH_SQL = with_model(
+    ", m AS (SELECT coalesce(u.utm_source, 'unknown') AS utm_source, CAST(date_trunc('month', f.event_created_at) AS DATE) AS event_month, "
+    "f.event_category, CAST(count(*) AS BIGINT) AS events FROM flagged f LEFT JOIN utm u ON f.contact_id = u.contact_id "
+    "WHERE f.is_after_acq AND f.event_category IS NOT NULL GROUP BY 1, 2, 3) "
+    "SELECT utm_source, event_month, event_category, events, "
+    "CAST(sum(events) OVER (PARTITION BY utm_source, event_month) AS BIGINT) AS total_events, "
+    f"{rate_sql('events', 'sum(events) OVER (PARTITION BY utm_source, event_month)')} AS share FROM m"
+)
+SOURCE_CATEGORY_PIVOT_SQL = with_model(
+    "SELECT utm_source, "
+    + ", ".join(
+        f"CAST(sum(CASE WHEN event_category = '{c}' THEN events ELSE 0 END) AS BIGINT) AS {c.lower()}"
+        for c in ("Webinar", "Course", "Download", "Certification", "Community")
+    )
+    + ", CAST(sum(CASE WHEN event_category NOT IN ('Webinar', 'Course', 'Download', 'Certification', 'Community') "
+    "THEN events ELSE 0 END) AS BIGINT) AS other_events, CAST(sum(events) AS BIGINT) AS all_events FROM cat_counts GROUP BY 1"
+)
+WEEKLY_RETENTION_COHORTS_SQL = with_model(
+    ", u AS (SELECT contact_id, utm_source, CAST(date_trunc('week', contact_created_at) AS DATE) AS cohort_week "
+    "FROM known_users WHERE contact_created_at IS NOT NULL), "
+    "a AS (SELECT DISTINCT e.contact_id, u.utm_source, u.cohort_week, "
+    "CAST(floor(date_diff('day', u.cohort_week, CAST(e.event_created_at AS DATE)) / 7) AS INT) AS weeks_since "
+    "FROM events e JOIN u ON e.contact_id = u.contact_id WHERE e.event_created_at IS NOT NULL), "
+    "s AS (SELECT utm_source, cohort_week, CAST(count(*) AS BIGINT) AS cohort_size FROM u GROUP BY 1, 2) "
+    "SELECT a.utm_source, a.cohort_week, a.weeks_since, s.cohort_size, CAST(count(*) AS BIGINT) AS active_contacts "
+    "FROM a JOIN s ON a.utm_source = s.utm_source AND a.cohort_week = s.cohort_week WHERE a.weeks_since >= 0 "
+    "GROUP BY 1, 2, 3, 4"
+)
+_FIRST_AFTER = (
+    ", fa AS (SELECT contact_id, min(event_created_at) AS first_after FROM flagged "
+    "WHERE is_after_acq AND contact_id IS NOT NULL GROUP BY 1), "
+    "h AS (SELECT u.contact_id, u.utm_source, "
+    "date_diff('microsecond', u.contact_created_at, fa.first_after) / 3600000000.0 AS hours "
+    "FROM known_users u JOIN fa ON u.contact_id = fa.contact_id WHERE u.engaged) "
+)
+TIME_TO_FIRST_ENGAGEMENT_SQL = with_model(
+    _FIRST_AFTER + "SELECT utm_source, CAST(count(*) AS BIGINT) AS engaged_users, avg(hours) AS mean_hours, "
+    "quantile_disc(hours, 0.5) AS median_hours, max(hours) AS max_hours FROM h GROUP BY 1"
+)
+_DAYS = (
+    ", d AS (SELECT DISTINCT contact_id, CAST(event_created_at AS DATE) AS day FROM events "
+    "WHERE contact_id IS NOT NULL AND event_created_at IS NOT NULL) "
+)
+RETURN_GAP_BY_SOURCE_SQL = with_model(
+    _DAYS + ", r AS (SELECT contact_id, day, row_number() OVER (PARTITION BY contact_id ORDER BY day) AS k FROM d), "
+    "g AS (SELECT contact_id, date_diff('day', max(CASE WHEN k = 1 THEN day END), max(CASE WHEN k = 2 THEN day END)) AS gap "
+    "FROM r GROUP BY 1 HAVING count(*) >= 2) "
+    "SELECT u.utm_source, CAST(count(*) AS BIGINT) AS returning_users, avg(gap) AS mean_gap_days, "
+    "CAST(max(gap) AS BIGINT) AS max_gap_days FROM g JOIN known_users u ON g.contact_id = u.contact_id GROUP BY 1"
+)
+CONTACT_LIFETIME_BY_SOURCE_SQL = with_model(
+    _DAYS + ", s AS (SELECT contact_id, date_diff('day', min(day), max(day)) AS span FROM d GROUP BY 1) "
+    "SELECT u.utm_source, CAST(count(*) AS BIGINT) AS active_users, avg(span) AS mean_span_days, "
+    "CAST(max(span) AS BIGINT) AS max_span_days FROM s JOIN known_users u ON s.contact_id = u.contact_id GROUP BY 1"
+)
+PRE_SIGNUP_ACTIVITY_BY_SOURCE_SQL = with_model(
+    ", p AS (SELECT contact_id, count(*) AS pre_rows FROM flagged WHERE contact_id IS NOT NULL "
+    "AND event_created_at < contact_created_at GROUP BY 1) "
+    "SELECT u.utm_source, CAST(count(*) AS BIGINT) AS users, CAST(count(p.contact_id) AS BIGINT) AS pre_signup_users, "
+    "CAST(coalesce(sum(p.pre_rows), 0) AS BIGINT) AS pre_signup_rows, "
+    "CAST(count_if(u.retained AND NOT u.engaged) AS BIGINT) AS retained_not_engaged "
+    "FROM known_users u LEFT JOIN p ON u.contact_id = p.contact_id GROUP BY 1"
+)
+HOURLY_ACTIVITY_PROFILE_SQL = with_model(
+    "SELECT u.utm_source, CAST(isodow(f.event_created_at) AS INT) AS weekday, CAST(hour(f.event_created_at) AS INT) AS hour, "
+    "CAST(count(*) AS BIGINT) AS event_rows, CAST(count(DISTINCT f.contact_id) AS BIGINT) AS contacts "
+    "FROM flagged f JOIN known_users u ON f.contact_id = u.contact_id WHERE f.is_after_acq GROUP BY 1, 2, 3"
+)
+KPIS_BY_FIRST_CATEGORY_SQL = with_model(
+    ", fc AS (SELECT contact_id, event_category AS first_category FROM flagged "
+    "WHERE is_after_acq AND contact_id IS NOT NULL "
+    "QUALIFY row_number() OVER (PARTITION BY contact_id ORDER BY event_created_at, row_order) = 1) "
+    "SELECT u.utm_source, fc.first_category, CAST(count(*) AS BIGINT) AS users, "
+    "CAST(count_if(u.retained) AS BIGINT) AS retention_users, "
+    f"{rate_sql('count_if(u.retained)', 'count(*)')} AS retention_rate "
+    "FROM known_users u LEFT JOIN fc ON u.contact_id = fc.contact_id WHERE u.engaged GROUP BY 1, 2"
+)
+
+
+def _first_field(title: str, lower: bool = False) -> str:
+    value = "lower(field_value)" if lower else "field_value"
+    return (
+        f"(SELECT contact_id, {value} AS v FROM lines WHERE field_title = '{title}' AND contact_id IS NOT NULL "
+        "AND field_value IS NOT NULL QUALIFY row_number() OVER (PARTITION BY contact_id ORDER BY row_order) = 1)"
+    )
+
+
+SOURCE_KPIS_BY_COUNTRY_SQL = with_model(
+    f"SELECT u.utm_source, c.v AS country, CAST(count(*) AS BIGINT) AS acquisition_volume, "
+    "CAST(count_if(u.engaged) AS BIGINT) AS engaged_users, CAST(count_if(u.retained) AS BIGINT) AS retention_users "
+    f"FROM known_users u LEFT JOIN {_first_field('country')} c ON u.contact_id = c.contact_id GROUP BY 1, 2"
+)
+CAMPAIGN_BREAKDOWN_SQL = with_model(
+    f"SELECT u.utm_source, m.v AS utm_medium, c.v AS utm_campaign, CAST(count(*) AS BIGINT) AS acquisition_volume, "
+    "CAST(count_if(u.engaged) AS BIGINT) AS engaged_users, CAST(count_if(u.retained) AS BIGINT) AS retention_users "
+    f"FROM known_users u LEFT JOIN {_first_field('utm_medium', True)} m ON u.contact_id = m.contact_id "
+    f"LEFT JOIN {_first_field('utm_campaign', True)} c ON u.contact_id = c.contact_id GROUP BY 1, 2, 3"
+)
+FIRST_VS_LAST_SOURCE_SQL = with_model(
+    ", s AS (SELECT contact_id, arg_min(lower(field_value), row_order) AS first_source, "
+    "arg_max(lower(field_value), row_order) AS last_source FROM lines WHERE field_title = 'utm_source' "
+    "AND contact_id IS NOT NULL AND field_value IS NOT NULL GROUP BY 1) "
+    "SELECT first_source, last_source, CAST(count(*) AS BIGINT) AS contacts FROM s GROUP BY 1, 2"
+)
+ENGAGEMENT_RATE_INTERVALS_SQL = with_model(
+    ", p AS (SELECT utm_source, acquisition_volume AS n, CAST(engaged_users AS DOUBLE) / NULLIF(acquisition_volume, 0) AS pe, "
+    "CAST(retention_users AS DOUBLE) / NULLIF(acquisition_volume, 0) AS pr, 1.959963984540054 AS z FROM kpis) "
+    "SELECT utm_source, pe AS engagement_rate, "
+    "(pe + z*z/(2*n)) / (1 + z*z/n) - z*sqrt(pe*(1-pe)/n + z*z/(4*n*n)) / (1 + z*z/n) AS engagement_lower, "
+    "(pe + z*z/(2*n)) / (1 + z*z/n) + z*sqrt(pe*(1-pe)/n + z*z/(4*n*n)) / (1 + z*z/n) AS engagement_upper, "
+    "pr AS retention_rate, "
+    "(pr + z*z/(2*n)) / (1 + z*z/n) - z*sqrt(pr*(1-pr)/n + z*z/(4*n*n)) / (1 + z*z/n) AS retention_lower, "
+    "(pr + z*z/(2*n)) / (1 + z*z/n) + z*sqrt(pr*(1-pr)/n + z*z/(4*n*n)) / (1 + z*z/n) AS retention_upper FROM p"
+)
+SOURCE_LIFT_VS_OVERALL_SQL = with_model(
+    ", o AS (SELECT CAST(sum(engaged_users) AS DOUBLE) / NULLIF(sum(acquisition_volume), 0) AS oe, "
+    "CAST(sum(retention_users) AS DOUBLE) / NULLIF(sum(acquisition_volume), 0) AS orr FROM kpis) "
+    "SELECT utm_source, (CAST(engaged_users AS DOUBLE) / NULLIF(acquisition_volume, 0)) / NULLIF(oe, 0) AS engagement_lift, "
+    "(CAST(retention_users AS DOUBLE) / NULLIF(acquisition_volume, 0)) / NULLIF(orr, 0) AS retention_lift "
+    "FROM kpis, o"
+)
+DEDUP_EVENTS_SQL = with_model(
+    "SELECT contact_id, event_id, event_category, event_created_at, event_hash, lines FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY contact_id, event_id ORDER BY row_order) AS k, "
+    "CAST(count(*) OVER (PARTITION BY contact_id, event_id) AS BIGINT) AS lines FROM events) WHERE k = 1"
+)
+DUPLICATE_EXPORT_ROWS_SQL = (
+    "SELECT min(row_order) AS first_row_order, CAST(count(*) AS BIGINT) AS copies, "
+    "CAST(count(DISTINCT export_batch) AS BIGINT) AS batches FROM crm_export "
+    f"GROUP BY {', '.join(_TEXT)} HAVING count(*) > 1"
+)
+LATE_EXPORT_ROWS_SQL = with_model(
+    ", d AS (SELECT export_batch, date_diff('microsecond', event_created_at, exported_at) / 3600000000.0 AS delay "
+    "FROM lines WHERE event_id IS NOT NULL AND event_created_at IS NOT NULL) "
+    "SELECT export_batch, CAST(count(*) AS BIGINT) AS event_lines, CAST(count_if(delay > 168) AS BIGINT) AS late_lines, "
+    "max(delay) AS max_delay_hours FROM d GROUP BY 1"
+)
+FIELD_COVERAGE_SQL = with_model(
+    "SELECT field_title, CAST(count(*) AS BIGINT) AS lines, CAST(count_if(field_value IS NULL) AS BIGINT) AS empty_lines, "
+    "CAST(count(DISTINCT CASE WHEN field_value IS NOT NULL THEN contact_id END) AS BIGINT) AS contacts, "
+    "CAST(count(DISTINCT field_value) AS BIGINT) AS distinct_values FROM lines WHERE field_title IS NOT NULL GROUP BY 1"
+)

@@ -9,7 +9,7 @@ rows to one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sourcelens.functions import half_even_ratio, hours_between, safe_ratio, wilson_interval
@@ -53,27 +53,30 @@ def _active_days(model: ExportModel) -> DataFrame:
 
 
 def weekly_retention_cohorts(model: ExportModel) -> DataFrame:
-    """Per source and ISO signup week: cohort size and contacts active each later week."""
+    """Per source and ISO signup week: cohort size and contacts active each later week.
+
+    Users join their active days once; grouping sets then count, in the same
+    pass, each cohort's users and each (cohort, week)'s active users.
+    """
     users = model.known_users.where(F.col("contact_created_at").isNotNull()).select(
         "contact_id", "utm_source", F.to_date(F.date_trunc("week", "contact_created_at")).alias("cohort_week")
     )
-    sizes = users.groupBy("utm_source", "cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
     weeks = (
-        _active_days(model)
-        .join(users, "contact_id")
-        .select(
-            "contact_id",
-            "utm_source",
-            "cohort_week",
-            F.floor(F.datediff("activity_day", "cohort_week") / 7).cast("int").alias("weeks_since"),
-        )
-        .where(F.col("weeks_since") >= 0)
+        users.join(_active_days(model), "contact_id", "left")
+        .withColumn("_w", F.floor(F.datediff("activity_day", "cohort_week") / 7).cast("int"))
+        .select("contact_id", "utm_source", "cohort_week", F.when(F.col("_w") >= 0, F.col("_w")).alias("weeks_since"))
     )
-    active = weeks.groupBy("utm_source", "cohort_week", "weeks_since").agg(
-        F.count_distinct("contact_id").alias("active_contacts")
-    )
-    return active.join(sizes, ["utm_source", "cohort_week"]).select(
-        "utm_source", "cohort_week", "weeks_since", "cohort_size", "active_contacts"
+    counted = weeks.groupingSets(
+        [["utm_source", "cohort_week"], ["utm_source", "cohort_week", "weeks_since"]],
+        "utm_source",
+        "cohort_week",
+        "weeks_since",
+    ).agg(F.count_distinct("contact_id").alias("n"), F.grouping_id().alias("_g"))
+    # counted holds one row per cohort and week, so this window is over a small table
+    cohort = Window.partitionBy("utm_source", "cohort_week")
+    sized = counted.withColumn("cohort_size", F.max(F.when(F.col("_g") == 1, F.col("n"))).over(cohort))
+    return sized.where((F.col("_g") == 0) & F.col("weeks_since").isNotNull()).select(
+        "utm_source", "cohort_week", "weeks_since", "cohort_size", F.col("n").alias("active_contacts")
     )
 
 
@@ -136,30 +139,56 @@ def time_to_first_engagement(model: ExportModel) -> DataFrame:
     stats = hours.groupBy("utm_source").agg(
         F.count(F.lit(1)).alias("engaged_users"), F.avg("hours").alias("mean_hours"), F.max("hours").alias("max_hours")
     )
-    return stats.join(exact_lower_median(hours, "utm_source", "hours", "median_hours"), "utm_source").select(
+    median = order_statistic(hours, "utm_source", "hours", F.ceil(F.col("_n") / 2))
+    return stats.join(median.withColumnRenamed("hours", "median_hours"), "utm_source").select(
         "utm_source", "engaged_users", "mean_hours", "median_hours", "max_hours"
     )
 
 
-def exact_lower_median(df: DataFrame, group: str, value: str, out: str) -> DataFrame:
-    """The ceil(n/2)-th smallest ``value`` per ``group``, exactly.
+# Buckets per doubling of the value in order_statistic's first pass.
+RANK_BUCKETS_PER_OCTAVE = 64
+
 
-    Values collapse to (group, value, count) first; a running count over each
-    group's distinct values then finds the first value reaching ceil(n/2).
+def _log_bucket(value: Column) -> Column:
+    """A monotone bucket of a double: about 64 per doubling, sign kept, so a group has few buckets."""
+    magnitude = F.floor(F.log2(F.lit(1.0) + F.abs(value)) * RANK_BUCKETS_PER_OCTAVE)
+    return F.when(value < 0, -magnitude - 1).otherwise(magnitude).cast("long")
+
+
+def order_statistic(df: DataFrame, group: str, value: str, rank: Column) -> DataFrame:
+    """The value of the given 1-based rank (ascending) within each group, exactly.
+
+    ``rank`` may use ``_n``, the group's row count. First pass: counts per
+    (group, log-scale bucket), at most about a thousand buckets per group,
+    locate the bucket holding the rank. Second pass: only that bucket's
+    distinct values are ranked. No group's values are gathered in one task.
     """
-    counted = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(group).orderBy(value)
-    running = counted.withColumns(
-        {
-            "_upto": F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-            "_total": F.sum("_n").over(Window.partitionBy(group)),
-        }
-    )
-    target = F.ceil(F.col("_total") / 2)
-    return (
-        running.where((F.col("_upto") >= target) & (F.col("_upto") - F.col("_n") < target))
-        .select(group, F.col(value).alias(out))
-    )
+    values = df.select(group, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    buckets = values.groupBy(group, _log_bucket(F.col("_v")).alias("_b")).agg(F.count(F.lit(1)).alias("_c"))
+    ordered = Window.partitionBy(group).orderBy("_b")
+    located = (
+        buckets.withColumns(
+            {
+                "_upto": F.sum("_c").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+                "_n": F.sum("_c").over(Window.partitionBy(group)),
+            }
+        )
+        .withColumn("_rank", rank.cast("long"))
+        .where((F.col("_upto") >= F.col("_rank")) & (F.col("_upto") - F.col("_c") < F.col("_rank")))
+        .select(group, "_b", (F.col("_rank") - (F.col("_upto") - F.col("_c"))).alias("_within"))
+    )
+    in_bucket = (
+        values.withColumn("_b", _log_bucket(F.col("_v")))
+        .join(located, [group, "_b"])
+        .groupBy(group, "_within", "_v")
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    within = Window.partitionBy(group).orderBy("_v")
+    running = in_bucket.withColumn(
+        "_upto", F.sum("_c").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    hit = (F.col("_upto") >= F.col("_within")) & (F.col("_upto") - F.col("_c") < F.col("_within"))
+    return running.where(hit).select(group, F.col("_v").alias(value))
 
 
 def _day_stats(model: ExportModel) -> DataFrame:

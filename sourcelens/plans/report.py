@@ -93,5 +93,18 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def with_columns_order(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    return df.select(*[F.col(c) for c in columns])
+def write_quarantine(raw: DataFrame, location: str) -> DataFrame:
+    """Write ``clean`` lines and ``quarantined`` (row_order, reasons) under ``location``.
+
+    The tagged lines feed both outputs, so they are computed once and kept
+    for the two writes. Returns the quarantined lines read back.
+    """
+    from sourcelens.operators.quality import with_quarantine_reasons
+
+    tagged = with_quarantine_reasons(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(tagged.where(F.size("reasons") == 0).drop("reasons"), table_path(location, "clean"))
+        quarantined = tagged.where(F.size("reasons") > 0).select(ORDER_COLUMN, "reasons")
+        return write_table(quarantined, table_path(location, "quarantined"))
+    finally:
+        tagged.unpersist()

@@ -363,13 +363,9 @@ def export_quality_profile_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_export_rows_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Write clean and quarantined lines; returns the quarantined lines read back."""
-    from sourcelens.operators.quality import quarantine_export_rows as op
-    from sourcelens.plans.report import write_table
+    from sourcelens.plans.report import write_quarantine
 
-    location = _work(spark, "quarantine")
-    clean, quarantined = op(export(spark, folder))
-    write_table(clean, f"{location}/clean")
-    return write_table(quarantined, f"{location}/quarantined")
+    return write_quarantine(export(spark, folder), _work(spark, "quarantine"))
 
 
 def incremental_acquisition_refresh(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,6 +27,26 @@ CASES = {
     "activity_histogram_by_source": (Q.activity_histogram_by_source, S.ACTIVITY_HISTOGRAM_BY_SOURCE_SQL),
     "source_kpis_by_signup_month": (Q.source_kpis_by_signup_month, S.SOURCE_KPIS_BY_SIGNUP_MONTH_SQL),
     "top_contacts_by_activity": (Q.top_contacts_by_activity, S.TOP_CONTACTS_BY_ACTIVITY_SQL),
+    "parse_timestamps": (Q.parse_timestamps, S.PARSE_TIMESTAMPS_SQL),
+    "kpi_series": (Q.kpi_series, S.KPI_SERIES_SQL),
+    "category_mix_by_month": (Q.category_mix_by_month, S.CATEGORY_MIX_BY_MONTH_SQL),
+    "source_category_pivot": (Q.source_category_pivot, S.SOURCE_CATEGORY_PIVOT_SQL),
+    "weekly_retention_cohorts": (Q.weekly_retention_cohorts, S.WEEKLY_RETENTION_COHORTS_SQL),
+    "time_to_first_engagement": (Q.time_to_first_engagement, S.TIME_TO_FIRST_ENGAGEMENT_SQL),
+    "return_gap_by_source": (Q.return_gap_by_source, S.RETURN_GAP_BY_SOURCE_SQL),
+    "contact_lifetime_by_source": (Q.contact_lifetime_by_source, S.CONTACT_LIFETIME_BY_SOURCE_SQL),
+    "pre_signup_activity_by_source": (Q.pre_signup_activity_by_source, S.PRE_SIGNUP_ACTIVITY_BY_SOURCE_SQL),
+    "hourly_activity_profile": (Q.hourly_activity_profile, S.HOURLY_ACTIVITY_PROFILE_SQL),
+    "kpis_by_first_category": (Q.kpis_by_first_category, S.KPIS_BY_FIRST_CATEGORY_SQL),
+    "source_kpis_by_country": (Q.source_kpis_by_country, S.SOURCE_KPIS_BY_COUNTRY_SQL),
+    "campaign_breakdown": (Q.campaign_breakdown, S.CAMPAIGN_BREAKDOWN_SQL),
+    "first_vs_last_source": (Q.first_vs_last_source, S.FIRST_VS_LAST_SOURCE_SQL),
+    "engagement_rate_intervals": (Q.engagement_rate_intervals, S.ENGAGEMENT_RATE_INTERVALS_SQL),
+    "source_lift_vs_overall": (Q.source_lift_vs_overall, S.SOURCE_LIFT_VS_OVERALL_SQL),
+    "dedup_events": (Q.dedup_events, S.DEDUP_EVENTS_SQL),
+    "duplicate_export_rows": (Q.duplicate_export_rows, S.DUPLICATE_EXPORT_ROWS_SQL),
+    "late_export_rows": (Q.late_export_rows, S.LATE_EXPORT_ROWS_SQL),
+    "field_coverage": (Q.field_coverage, S.FIELD_COVERAGE_SQL),
 }
 
 
