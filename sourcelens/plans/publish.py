@@ -47,16 +47,22 @@ def _register(spark: SparkSession, database: str, name: str, path: str) -> None:
 
 
 def publish_model(
-    spark: SparkSession, tables: dict[str, DataFrame], location: str, database: str = DEFAULT_DATABASE
+    spark: SparkSession,
+    tables: dict[str, DataFrame],
+    location: str,
+    database: str = DEFAULT_DATABASE,
+    written: tuple[str, ...] = (),
 ) -> DataFrame:
     """Write each table to ``<location>/<name>`` (replacing it) and register it in ``database``.
 
-    Returns (table_name, row_count) as read back from the written files.
+    Tables named in ``written`` are already at their path and are only
+    registered. Returns (table_name, row_count) as read back from the files.
     """
     rows = []
     for name, df in tables.items():
         path = table_path(location, name)
-        df.write.mode("overwrite").parquet(path)
+        if name not in written:
+            df.write.mode("overwrite").parquet(path)
         _register(spark, database, name, path)
         rows.append((name, spark.read.parquet(path).count()))
     published = spark.createDataFrame(rows, PUBLISHED_SCHEMA)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,35 +46,36 @@ def run_report(
 ) -> DataFrame:
     """Write the three CSV reports (and the six model tables) under ``location``.
 
-    The cleaned lines and users feed several outputs, so they are persisted for
-    the job and released at the end. Returns (output_name, location, row_count).
+    ``users`` feeds three outputs, so it is written once to Parquet (the
+    published table, or a work folder) and read back: the later outputs start
+    from files on shared storage instead of recomputing the model, and a lost
+    executor costs a re-read, not a rebuild. Returns (output_name, location,
+    row_count).
     """
-    lines = model.lines.persist(StorageLevel.MEMORY_AND_DISK)
-    users = model.users.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        metrics = source_kpis(users)
-        mix = cat_mix if cat_mix is not None else category_shares(model)
-        reports = {"per_utm_metrics": (metrics, True), "users_table": (users, False), "event_category_mix": (mix, True)}
-        rows = []
-        for name, (df, single) in reports.items():
-            path = table_path(location, f"reports/{name}")
-            write_csv_report(df, path, single)
-            rows.append((name, path, spark.read.option("header", True).option("multiLine", True).csv(path).count()))
-        if publish:
-            tables = {
-                "users": users,
-                "contacts": model.contacts,
-                "utm": model.utm,
-                "events": model.events,
-                "metrics": metrics,
-                "cat_mix": mix,
-            }
-            published = publish_model(spark, tables, table_path(location, "model"), database)
-            counts = {r["table_name"]: r["row_count"] for r in published.collect()}
-            rows += [(n, table_path(table_path(location, "model"), n), counts[n]) for n in MODEL_TABLES]
-    finally:
-        users.unpersist()
-        lines.unpersist()
+    model_location = table_path(location, "model")
+    users_path = table_path(model_location, "users") if publish else table_path(location, "work/users")
+    model.users.write.mode("overwrite").parquet(users_path)
+    users = spark.read.parquet(users_path)
+    metrics = source_kpis(users)
+    mix = cat_mix if cat_mix is not None else category_shares(model)
+    reports = {"per_utm_metrics": (metrics, True), "users_table": (users, False), "event_category_mix": (mix, True)}
+    rows = []
+    for name, (df, single) in reports.items():
+        path = table_path(location, f"reports/{name}")
+        write_csv_report(df, path, single)
+        rows.append((name, path, spark.read.option("header", True).option("multiLine", True).csv(path).count()))
+    if publish:
+        tables = {
+            "users": users,
+            "contacts": model.contacts,
+            "utm": model.utm,
+            "events": model.events,
+            "metrics": metrics,
+            "cat_mix": mix,
+        }
+        published = publish_model(spark, tables, model_location, database, written=("users",))
+        counts = {r["table_name"]: r["row_count"] for r in published.collect()}
+        rows += [(n, table_path(model_location, n), counts[n]) for n in MODEL_TABLES]
     return spark.createDataFrame(rows, OUTPUT_SCHEMA)
 
 
@@ -94,17 +94,16 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def write_quarantine(raw: DataFrame, location: str) -> DataFrame:
-    """Write ``clean`` lines and ``quarantined`` (row_order, reasons) under ``location``.
+    """Write every line once, partitioned into ``status=clean`` and ``status=quarantined``.
 
-    The tagged lines feed both outputs, so they are computed once and kept
-    for the two writes. Returns the quarantined lines read back.
+    Quarantined lines keep their ``reasons``; clean lines have none. One pass
+    writes both outputs, so nothing is cached. Returns the quarantined lines
+    (row_order, reasons) read back.
     """
     from sourcelens.operators.quality import with_quarantine_reasons
 
-    tagged = with_quarantine_reasons(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_table(tagged.where(F.size("reasons") == 0).drop("reasons"), table_path(location, "clean"))
-        quarantined = tagged.where(F.size("reasons") > 0).select(ORDER_COLUMN, "reasons")
-        return write_table(quarantined, table_path(location, "quarantined"))
-    finally:
-        tagged.unpersist()
+    tagged = with_quarantine_reasons(raw)
+    status = F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantined"))
+    tagged.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(location)
+    written = raw.sparkSession.read.parquet(location)
+    return written.where(F.col("status") == "quarantined").select(ORDER_COLUMN, "reasons")
