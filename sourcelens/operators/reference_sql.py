@@ -339,3 +339,115 @@ FIELD_COVERAGE_SQL = with_model(
     "CAST(count(DISTINCT CASE WHEN field_value IS NOT NULL THEN contact_id END) AS BIGINT) AS contacts, "
     "CAST(count(DISTINCT field_value) AS BIGINT) AS distinct_values FROM lines WHERE field_title IS NOT NULL GROUP BY 1"
 )
+
+
+def _parse_sql(col: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({col}, '{_ISO}') AND NOT starts_with({col}, '0000') "
+        f"THEN TRY_CAST({col} AS TIMESTAMP) END"
+    )
+
+
+def _null_as_value(col: str) -> str:
+    return f"(count(DISTINCT {col}) + max(CASE WHEN {col} IS NULL THEN 1 ELSE 0 END))"
+
+
+CONFLICTING_EVENT_RECORDS_SQL = with_model(
+    ", c AS (SELECT event_id, "
+    + ", ".join(
+        f"CAST({_null_as_value(col)} AS BIGINT) AS {name}"
+        for col, name in (("contact_id", "contacts"), ("event_category", "categories"), ("event_created_at", "times"), ("event_hash", "hashes"))
+    )
+    + ", CAST(count(*) AS BIGINT) AS lines FROM events GROUP BY event_id) "
+    "SELECT * FROM c WHERE contacts > 1 OR categories > 1 OR times > 1 OR hashes > 1"
+)
+CONFLICTING_CONTACT_RECORDS_SQL = with_model(
+    ", c AS (SELECT contact_id, CAST(" + _null_as_value("contact_created_at") + " AS BIGINT) AS created_values, "
+    "CAST(" + _null_as_value("contact_updated_at") + " AS BIGINT) AS updated_values, CAST(count(*) AS BIGINT) AS lines "
+    "FROM lines WHERE contact_id IS NOT NULL GROUP BY contact_id) "
+    "SELECT c.*, k.contact_created_at AS kept_created_at FROM c JOIN contacts k ON c.contact_id = k.contact_id "
+    "WHERE created_values > 1 OR updated_values > 1"
+)
+SOURCE_VARIANT_AUDIT_SQL = with_model(
+    "SELECT lower(c.field_value) AS utm_source, r.field_value AS raw_value, CAST(count(*) AS BIGINT) AS lines, "
+    "CAST(count(DISTINCT c.contact_id) AS BIGINT) AS contacts FROM cleaned c JOIN crm_export r ON c.row_order = r.row_order "
+    "WHERE c.field_title = 'utm_source' AND c.field_value IS NOT NULL GROUP BY 1, 2"
+)
+CATEGORY_VARIANT_AUDIT_SQL = with_model(
+    ", v AS (SELECT lower(c.event_category) AS category_key, r.event_category AS raw_value, "
+    "CAST(count(*) AS BIGINT) AS event_lines, CAST(count(DISTINCT c.event_id) AS BIGINT) AS events "
+    "FROM cleaned c JOIN crm_export r ON c.row_order = r.row_order "
+    "WHERE c.event_id IS NOT NULL AND c.event_category IS NOT NULL GROUP BY 1, 2) "
+    "SELECT * FROM v WHERE category_key IN (SELECT category_key FROM v GROUP BY 1 HAVING count(*) > 1)"
+)
+MULTI_SOURCE_CONTACTS_SQL = with_model(
+    ", s AS (SELECT contact_id, lower(field_value) AS src FROM lines WHERE field_title = 'utm_source' "
+    "AND contact_id IS NOT NULL AND field_value IS NOT NULL) "
+    "SELECT s.contact_id, u.utm_source AS kept_source, CAST(count(DISTINCT s.src) AS BIGINT) AS source_count, "
+    "list_sort(list(DISTINCT s.src)) AS sources FROM s JOIN utm u ON s.contact_id = u.contact_id "
+    "GROUP BY 1, 2 HAVING count(DISTINCT s.src) >= 2"
+)
+HEAVY_CONTACTS_SQL = with_model(
+    ", t AS (SELECT count(*) AS n FROM lines), "
+    "h AS (SELECT contact_id, count(*) AS lines, count(DISTINCT event_id) AS events FROM lines "
+    "WHERE contact_id IS NOT NULL GROUP BY 1) "
+    "SELECT h.contact_id, CAST(h.lines AS BIGINT) AS lines, CAST(h.lines AS DOUBLE) / t.n AS share, "
+    "CAST(h.events AS BIGINT) AS events, coalesce(u.utm_source, 'unknown') AS utm_source "
+    "FROM h CROSS JOIN t LEFT JOIN utm u ON h.contact_id = u.contact_id WHERE CAST(h.lines AS DOUBLE) / t.n >= 0.01"
+)
+EXPORT_BATCH_COMPLETENESS_SQL = with_model(
+    ", p AS (SELECT export_batch AS batch_id, count(*) AS lines, count(DISTINCT contact_id) AS contacts "
+    "FROM cleaned GROUP BY 1) "
+    "SELECT coalesce(b.batch_id, p.batch_id) AS batch_id, b.status, CAST(coalesce(p.lines, 0) AS BIGINT) AS lines, "
+    "CAST(coalesce(p.contacts, 0) AS BIGINT) AS contacts, "
+    "coalesce(b.status = 'delivered' AND coalesce(p.lines, 0) = 0, false) AS missing, "
+    "coalesce(b.status = 'failed' AND coalesce(p.lines, 0) > 0, false) OR b.status IS NULL AS unexpected "
+    "FROM export_batches b FULL JOIN p ON b.batch_id = p.batch_id"
+)
+QUARANTINE_EXPORT_ROWS_SQL = with_model(
+    ", q AS (SELECT r.row_order, list_filter(["
+    "CASE WHEN c.contact_id IS NULL THEN 'missing_contact_id' END, "
+    "CASE WHEN c.contact_created_at IS NOT NULL AND l.contact_created_at IS NULL THEN 'bad_contact_created_at' END, "
+    "CASE WHEN c.event_created_at IS NOT NULL AND l.event_created_at IS NULL THEN 'bad_event_created_at' END, "
+    "CASE WHEN c.event_id IS NULL AND (c.event_category IS NOT NULL OR c.event_created_at IS NOT NULL "
+    "OR c.event_hash IS NOT NULL) THEN 'event_without_id' END, "
+    f"CASE WHEN r.row_order > min(r.row_order) OVER (PARTITION BY {', '.join('r.' + t for t in _TEXT)}) "
+    "THEN 'repeated_line' END], lambda x: x IS NOT NULL) AS reasons "
+    "FROM crm_export r JOIN cleaned c ON r.row_order = c.row_order JOIN lines l ON r.row_order = l.row_order) "
+    "SELECT row_order, reasons FROM q WHERE len(reasons) > 0"
+)
+
+
+def _profile_sql(col: str) -> str:
+    if col in _DATES:
+        parsed = _parse_sql(f"cl.{col}")
+        dates = (
+            f"CAST(count_if(cl.{col} IS NOT NULL AND ({parsed}) IS NULL) AS BIGINT) AS unparseable, "
+            f"CAST(count_if(({parsed}) IS NOT NULL AND l.{col} IS NULL) AS BIGINT) AS out_of_range, "
+        )
+    else:
+        dates = "CAST(NULL AS BIGINT) AS unparseable, CAST(NULL AS BIGINT) AS out_of_range, "
+    return (
+        f"SELECT '{col}' AS column_name, CAST(count_if(r.{col} IS NULL) AS BIGINT) AS raw_nulls, "
+        f"CAST(count_if(r.{col} IS NOT NULL AND cl.{col} IS NULL) AS BIGINT) AS placeholders, "
+        f"CAST(count_if(cl.{col} IS NOT NULL AND cl.{col} <> r.{col}) AS BIGINT) AS padded, {dates}"
+        f"CAST(count(DISTINCT cl.{col}) AS BIGINT) AS distinct_values "
+        "FROM crm_export r JOIN cleaned cl ON r.row_order = cl.row_order JOIN lines l ON r.row_order = l.row_order"
+    )
+
+
+EXPORT_QUALITY_PROFILE_SQL = with_model(" UNION ALL ".join(_profile_sql(c) for c in _TEXT))
+CONTACT_PROFILES_SQL = with_model(
+    "SELECT k.contact_id, k.contact_created_at, k.contact_updated_at, u.utm_source, m.v AS utm_medium, "
+    "ca.v AS utm_campaign, co.v AS country, cp.v AS company, j.v AS job_title FROM contacts k "
+    "LEFT JOIN utm u ON k.contact_id = u.contact_id "
+    f"LEFT JOIN {_first_field('utm_medium', True)} m ON k.contact_id = m.contact_id "
+    f"LEFT JOIN {_first_field('utm_campaign', True)} ca ON k.contact_id = ca.contact_id "
+    f"LEFT JOIN {_first_field('country')} co ON k.contact_id = co.contact_id "
+    f"LEFT JOIN {_first_field('company')} cp ON k.contact_id = cp.contact_id "
+    f"LEFT JOIN {_first_field('job_title')} j ON k.contact_id = j.contact_id WHERE k.contact_id IS NOT NULL"
+)
+# source_kpis over the lines exported up to mid-2024, the default cutoff of the as-of report
+SOURCE_KPIS_AS_OF_SQL = SOURCE_KPIS_SQL.replace(
+    "FROM crm_export", "FROM (SELECT * FROM crm_export WHERE exported_at <= TIMESTAMP '2024-06-30 23:59:59')"
+)

@@ -71,9 +71,16 @@ def reprocess_batches(spark: SparkSession, raw: DataFrame, first: int, last: int
         .parquet(path)
     )
     stored = spark.read.parquet(path).where(in_range)
-    return stored.groupBy(F.col("export_batch").cast("long").alias("export_batch")).agg(
+    counts = stored.groupBy(F.col("export_batch").cast("long").alias("export_batch")).agg(
         F.count(F.lit(1)).alias("event_rows"), F.count_distinct("event_id").alias("distinct_events")
     )
+    # a batch whose lines carry no event still gets a row, with zeros
+    with_lines = raw.where(in_range).select(F.col("export_batch").cast("long").alias("export_batch")).distinct()
+    return with_lines.join(counts, "export_batch", "left").select(
+        "export_batch",
+        F.coalesce("event_rows", F.lit(0)).cast("long").alias("event_rows"),
+        F.coalesce("distinct_events", F.lit(0)).cast("long").alias("distinct_events"),
+    )
 
 
 def weekly_kpi_snapshots(raw: DataFrame, batches: DataFrame) -> DataFrame:

@@ -47,6 +47,17 @@ CASES = {
     "duplicate_export_rows": (Q.duplicate_export_rows, S.DUPLICATE_EXPORT_ROWS_SQL),
     "late_export_rows": (Q.late_export_rows, S.LATE_EXPORT_ROWS_SQL),
     "field_coverage": (Q.field_coverage, S.FIELD_COVERAGE_SQL),
+    "conflicting_event_records": (Q.conflicting_event_records, S.CONFLICTING_EVENT_RECORDS_SQL),
+    "conflicting_contact_records": (Q.conflicting_contact_records, S.CONFLICTING_CONTACT_RECORDS_SQL),
+    "source_variant_audit": (Q.source_variant_audit, S.SOURCE_VARIANT_AUDIT_SQL),
+    "category_variant_audit": (Q.category_variant_audit, S.CATEGORY_VARIANT_AUDIT_SQL),
+    "multi_source_contacts": (Q.multi_source_contacts, S.MULTI_SOURCE_CONTACTS_SQL),
+    "heavy_contacts": (Q.heavy_contacts, S.HEAVY_CONTACTS_SQL),
+    "export_batch_completeness": (Q.export_batch_completeness, S.EXPORT_BATCH_COMPLETENESS_SQL),
+    "quarantine_export_rows": (Q.quarantine_export_rows, S.QUARANTINE_EXPORT_ROWS_SQL),
+    "export_quality_profile": (Q.export_quality_profile, S.EXPORT_QUALITY_PROFILE_SQL),
+    "contact_profiles": (Q.contact_profiles, S.CONTACT_PROFILES_SQL),
+    "source_kpis_as_of": (Q.source_kpis_as_of, S.SOURCE_KPIS_AS_OF_SQL),
 }
 
 
@@ -58,7 +69,8 @@ def folder(request, data_root):
 @pytest.fixture(scope="module")
 def duck(folder):
     con = duckdb.connect()
-    con.execute(f"CREATE VIEW crm_export AS SELECT * FROM read_parquet('{folder}/crm_export.parquet')")
+    for table in ("crm_export", "export_batches"):
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
     con.execute("SET TimeZone = 'UTC'")
     yield con
     con.close()
