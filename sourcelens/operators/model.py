@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sourcelens.operators.cleaning import ORDER_COLUMN, prepare_export
-from sourcelens.operators.skew import HotKeys, find_hot_keys, salted_left_join
+from sourcelens.operators.skew import SALT, HotKeys, find_hot_keys, salted_left_join
 
 # Source label for users without an acquisition source.
 UNKNOWN_SOURCE = "unknown"
@@ -173,21 +173,47 @@ def user_activity(
     engaged: at least ``min_events`` rows at or after signup (repeats count);
     retained: activity on at least ``min_days`` calendar days, pre-signup days
     included, so retained users need not be engaged.
+
+    Events collapse per (contact, event, time) first; each contact row then
+    meets its collapsed events in one join and one aggregate, so the contact
+    table is built once. A hot contact's events are spread over salt buckets
+    and its contact row is repeated once per bucket; buckets without events
+    add only null rows, which the aggregates ignore.
     """
-    activity = activity_per_contact(events, contacts, hot)
-    users = contacts.join(utm, "contact_id", "left").join(activity, "contact_id", "left")
-    total = F.coalesce(F.col("total_events"), F.lit(0)).cast("long")
-    after = F.coalesce(F.col("events_after_acq"), F.lit(0)).cast("long")
-    days = F.coalesce(F.col("distinct_event_days"), F.lit(0)).cast("long")
+    per_event = (
+        events.where(F.col("contact_id").isNotNull())
+        .groupBy("contact_id", "event_id", "event_created_at")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    hot = hot or HotKeys()
+    if hot:
+        buckets = hot.bucket_count(F.col("contact_id")).cast("long")
+        salted_events = per_event.withColumn(SALT, F.pmod(F.xxhash64("event_id", "event_created_at"), buckets))
+        repeated = contacts.withColumn(SALT, F.explode(F.sequence(F.lit(0).cast("long"), buckets - 1)))
+        joined = repeated.join(salted_events, ["contact_id", SALT], "left")
+    else:
+        joined = contacts.join(per_event, "contact_id", "left")
+    after = F.coalesce(F.col("event_created_at") >= F.col("contact_created_at"), F.lit(False))
+    per_contact = joined.groupBy("contact_id").agg(
+        F.first("contact_created_at").alias("contact_created_at"),
+        F.first("contact_updated_at").alias("contact_updated_at"),
+        F.count_distinct("event_id").alias("total_events"),
+        F.sum(F.when(after, F.col("rows")).otherwise(F.lit(0))).cast("long").alias("events_after_acq"),
+        F.min("event_created_at").alias("first_event_at"),
+        # a set of calendar days is bounded (timestamps are bounded to 2000-2100)
+        F.size(F.collect_set(F.to_date("event_created_at"))).cast("long").alias("distinct_event_days"),
+    )
+    users = per_contact.join(utm, "contact_id", "left")
+    after_rows = F.coalesce(F.col("events_after_acq"), F.lit(0))
     return users.select(
         *CONTACT_COLUMNS,
         F.coalesce(F.col("utm_source"), F.lit(UNKNOWN_SOURCE)).alias("utm_source"),
-        total.alias("total_events"),
-        after.alias("events_after_acq"),
+        F.col("total_events").cast("long").alias("total_events"),
+        after_rows.alias("events_after_acq"),
         F.col("first_event_at"),
-        days.alias("distinct_event_days"),
-        (after >= min_events).alias("engaged"),
-        (days >= min_days).alias("retained"),
+        F.col("distinct_event_days"),
+        (after_rows >= min_events).alias("engaged"),
+        (F.col("distinct_event_days") >= min_days).alias("retained"),
     )
 
 
