@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sourcelens.functions import bound_timestamp, clean_text_value, parse_iso_timestamp, safe_ratio
+from sourcelens.functions import bound_timestamp, clean_text_columns, clean_text_value, parse_iso_timestamp, safe_ratio
 from sourcelens.functions import hours_between
 from sourcelens.operators.cleaning import DATE_COLUMNS, ORDER_COLUMN, RAW_TEXT_COLUMNS
 from sourcelens.operators.model import UNKNOWN_SOURCE, ExportModel, field_lines
-from sourcelens.operators.skew import find_hot_keys, salted_left_join
+from sourcelens.operators.skew import SALT, find_hot_keys
 
 
 def _distinct_with_null(c: str | Column) -> Column:
@@ -64,13 +64,23 @@ def line_key() -> Column:
 def first_copy_orders(raw: DataFrame, rows_per_split: int = 2_000_000) -> DataFrame:
     """Each line with ``_first_copy``: the smallest row_order among identical lines.
 
-    Identical lines are grouped by a text key of their nine raw columns; a
-    group of copies holding many lines is salted in the join back.
+    Identical lines (nine raw columns equal, nulls equal) are grouped with a
+    map-side-combined aggregate, then joined back on a 64-bit hash of the
+    columns plus exact null-safe equality of every column. A group of copies
+    holding many lines is salted on its hash in that join.
     """
-    keyed = raw.withColumn("_line_key", line_key())
-    firsts = keyed.groupBy("_line_key").agg(F.min(ORDER_COLUMN).alias("_first_copy"))
-    hot = find_hot_keys(keyed, "_line_key", rows_per_split=rows_per_split)
-    return salted_left_join(keyed, firsts, "_line_key", hot, F.col(ORDER_COLUMN)).drop("_line_key")
+    cols = list(RAW_TEXT_COLUMNS)
+    keyed = raw.withColumn("_h", F.xxhash64(*cols))
+    firsts = keyed.groupBy("_h", *cols).agg(F.min(ORDER_COLUMN).alias("_first_copy"))
+    hot = find_hot_keys(keyed, "_h", rows_per_split=rows_per_split)
+    buckets = hot.bucket_count(F.col("_h")).cast("long")
+    left = keyed.withColumn(SALT, F.pmod(F.xxhash64(ORDER_COLUMN), buckets))
+    right = firsts.withColumn(SALT, F.explode(F.sequence(F.lit(0).cast("long"), buckets - 1))).select(
+        *[F.col(c).alias(f"_r{c}") for c in ("_h", SALT, *cols)], "_first_copy"
+    )
+    condition = [left["_h"] == right["_r_h"], left[SALT] == right[f"_r{SALT}"]]
+    condition += [left[c].eqNullSafe(right[f"_r{c}"]) for c in cols]
+    return left.join(right, condition, "left").select(*raw.columns, "_first_copy")
 
 
 def duplicate_export_rows(raw: DataFrame) -> DataFrame:
@@ -93,26 +103,36 @@ QUARANTINE_REASONS = (
 )
 
 
-def line_reason_conditions() -> dict[str, Column]:
-    """Conditions of the reasons decided by a line alone (every reason but 'repeated_line')."""
-    cleaned = {c: clean_text_value(c) for c in RAW_TEXT_COLUMNS}
-    parsed = {c: bound_timestamp(parse_iso_timestamp(cleaned[c])) for c in DATE_COLUMNS}
-    return {
-        "missing_contact_id": cleaned["contact_id"].isNull(),
-        "bad_contact_created_at": cleaned["contact_created_at"].isNotNull() & parsed["contact_created_at"].isNull(),
-        "bad_event_created_at": cleaned["event_created_at"].isNotNull() & parsed["event_created_at"].isNull(),
-        "event_without_id": cleaned["event_id"].isNull()
+def with_reason_flags(raw: DataFrame) -> DataFrame:
+    """Add one boolean ``_q_<reason>`` column per reason a line decides alone (all but 'repeated_line').
+
+    Cleaned and parsed copies are built with staged projections, so the flags
+    are plain generated code; the reason list later only reads these columns.
+    """
+    copies = {f"_c_{c}": F.col(c) for c in RAW_TEXT_COLUMNS}
+    cleaned = clean_text_columns(raw.withColumns(copies), list(copies))
+    parsed = cleaned.withColumns(
+        {f"_p_{c}": bound_timestamp(parse_iso_timestamp(f"_c_{c}")) for c in DATE_COLUMNS}
+    )
+    flags = {
+        "missing_contact_id": F.col("_c_contact_id").isNull(),
+        "bad_contact_created_at": F.col("_c_contact_created_at").isNotNull() & F.col("_p_contact_created_at").isNull(),
+        "bad_event_created_at": F.col("_c_event_created_at").isNotNull() & F.col("_p_event_created_at").isNull(),
+        "event_without_id": F.col("_c_event_id").isNull()
         & (
-            cleaned["event_category"].isNotNull()
-            | cleaned["event_created_at"].isNotNull()
-            | cleaned["event_hash"].isNotNull()
+            F.col("_c_event_category").isNotNull()
+            | F.col("_c_event_created_at").isNotNull()
+            | F.col("_c_event_hash").isNotNull()
         ),
     }
+    flagged = parsed.withColumns({f"_q_{r}": cond for r, cond in flags.items()})
+    return flagged.drop(*copies, *[f"_p_{c}" for c in DATE_COLUMNS])
 
 
-def reasons_column(repeated: Column) -> Column:
-    """The applicable reasons in reporting order, given the 'repeated_line' condition."""
-    conditions = {**line_reason_conditions(), "repeated_line": repeated}
+def reasons_from_flags(repeated: Column) -> Column:
+    """The applicable reasons in reporting order, from the ``_q_`` flags and the repeat condition."""
+    conditions = {r: F.col(f"_q_{r}") for r in QUARANTINE_REASONS if r != "repeated_line"}
+    conditions["repeated_line"] = repeated
     return F.filter(
         F.array(*[F.when(conditions[r], F.lit(r)) for r in QUARANTINE_REASONS]), lambda x: x.isNotNull()
     )
@@ -120,9 +140,10 @@ def reasons_column(repeated: Column) -> Column:
 
 def with_quarantine_reasons(raw: DataFrame, rows_per_split: int = 2_000_000) -> DataFrame:
     """Every line with ``reasons``: the quarantine reasons that apply, in order (empty if none)."""
-    flagged = first_copy_orders(raw, rows_per_split)
-    reasons = reasons_column(F.col(ORDER_COLUMN) > F.col("_first_copy"))
-    return flagged.withColumn("reasons", reasons).drop("_first_copy")
+    flagged = with_reason_flags(first_copy_orders(raw, rows_per_split))
+    reasons = reasons_from_flags(F.col(ORDER_COLUMN) > F.col("_first_copy"))
+    flag_columns = [f"_q_{r}" for r in QUARANTINE_REASONS if r != "repeated_line"]
+    return flagged.withColumn("reasons", reasons).drop("_first_copy", *flag_columns)
 
 
 def quarantine_export_rows(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
