@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sourcelens.operators.cleaning import ORDER_COLUMN, prepare_export
 from sourcelens.operators.kpis import source_kpis
-from sourcelens.operators.model import EVENT_COLUMNS, contact_key, contact_table, event_lines
+from sourcelens.operators.model import EVENT_COLUMNS, contact_key, event_lines
 from sourcelens.operators.skew import find_hot_keys
 from sourcelens.operators.snapshots import kpi_snapshots
 from sourcelens.plans.store import ModelStore
@@ -97,8 +97,3 @@ def weekly_kpi_snapshots(raw: DataFrame, batches: DataFrame) -> DataFrame:
         "engaged_users",
         "retention_users",
     )
-
-
-def contact_table_of_batches(raw: DataFrame, upto_batch: int) -> DataFrame:
-    """contact_table over the lines of batches up to ``upto_batch`` (the merge's definition)."""
-    return contact_table(prepare_export(raw).where(F.col("export_batch") <= F.lit(upto_batch)))

@@ -17,7 +17,6 @@ from sourcelens.operators.cleaning import (
     DATE_COLUMNS,
     ORDER_COLUMN,
     RAW_TEXT_COLUMNS,
-    bound_timestamps,
     clean_text as clean_text_op,
     parse_timestamps as parse_timestamps_op,
 )

@@ -8,7 +8,6 @@ from sourcelens.operators.kpis import source_kpis
 from sourcelens.operators.model import ExportModel
 from sourcelens.plans.publish import MODEL_TABLES, list_model_tables, top_sources_by_volume
 from sourcelens.plans.report import acquisition_report
-from tests.compare import spark_rows
 
 
 @pytest.fixture(scope="module")
