@@ -45,3 +45,11 @@ def test_no_python_or_cartesian_in_core_plan(spark, sf001):
     plan = source_kpis(ExportModel(raw).users)._jdf.queryExecution().executedPlan().toString()
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
+
+
+def test_users_scan_the_export_once_per_table(spark, sf001):
+    raw = spark.read.parquet(f"{sf001}/crm_export.parquet")
+    plan = ExportModel(raw).users._jdf.queryExecution().executedPlan().toString()
+    # contacts, sources and events each read their own columns once
+    assert plan.count("FileScan parquet") == 3
+    assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
