@@ -451,3 +451,20 @@ CONTACT_PROFILES_SQL = with_model(
 SOURCE_KPIS_AS_OF_SQL = SOURCE_KPIS_SQL.replace(
     "FROM crm_export", "FROM (SELECT * FROM crm_export WHERE exported_at <= TIMESTAMP '2024-06-30 23:59:59')"
 )
+
+
+def _kpis_as_of_sql(cutoff: str) -> str:
+    return SOURCE_KPIS_SQL.replace(
+        "FROM crm_export", f"FROM (SELECT * FROM crm_export WHERE exported_at <= TIMESTAMP '{cutoff}')"
+    )
+
+
+# volume, engaged and retained counts per source at mid-2024 and at the end of 2024
+KPI_CHANGE_BETWEEN_CUTOFFS_SQL = (
+    "SELECT coalesce(a.utm_source, b.utm_source) AS utm_source, "
+    "CAST(coalesce(a.acquisition_volume, 0) AS BIGINT) AS volume_t1, CAST(coalesce(b.acquisition_volume, 0) AS BIGINT) AS volume_t2, "
+    "CAST(coalesce(a.engaged_users, 0) AS BIGINT) AS engaged_t1, CAST(coalesce(b.engaged_users, 0) AS BIGINT) AS engaged_t2, "
+    "CAST(coalesce(a.retention_users, 0) AS BIGINT) AS retained_t1, CAST(coalesce(b.retention_users, 0) AS BIGINT) AS retained_t2 "
+    f"FROM ({_kpis_as_of_sql('2024-06-30 23:59:59')}) a "
+    f"FULL JOIN ({_kpis_as_of_sql('2024-12-31 23:59:59')}) b ON a.utm_source = b.utm_source"
+)

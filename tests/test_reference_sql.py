@@ -58,6 +58,7 @@ CASES = {
     "export_quality_profile": (Q.export_quality_profile, S.EXPORT_QUALITY_PROFILE_SQL),
     "contact_profiles": (Q.contact_profiles, S.CONTACT_PROFILES_SQL),
     "source_kpis_as_of": (Q.source_kpis_as_of, S.SOURCE_KPIS_AS_OF_SQL),
+    "kpi_change_between_cutoffs": (Q.kpi_change_between_cutoffs, S.KPI_CHANGE_BETWEEN_CUTOFFS_SQL),
 }
 
 
