@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sourcelens.llm import fertility, line_dedup, simhash, substring_dedup, token_files
+from sourcelens.llm import fertility, line_dedup, mixing, packing, simhash, substring_dedup, token_files
 from sourcelens.llm.word_tokens import tokenizer_file
 from sourcelens.session import work_location
 
@@ -53,3 +53,15 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     token_files.write_token_files(_documents(spark, folder), location, tokenizer_file("word_bpe_49k.json"), END_ID)
     tokens = token_files.read_token_files(spark, location)
     return tokens.select("doc_id", "start", "n_tokens", token_files.ids_crc32("ids").alias("ids_crc32"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, tokenised and packed into sequences of 4096 tokens."""
+    return packing.pack(packing.cut_into_pieces(_documents(spark, folder), tokenizer_file("word_bpe_49k.json"), END_ID))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix with weights 1, 2, 3 by source takes."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source", "text")
+    plan = mixing.plan_mix(mixing.with_word_counts(docs).drop("text"))
+    return plan.select("doc_id", "size", "source_size", "target", "taken")
