@@ -119,3 +119,19 @@ def plan_mix(
     }
     out = laid_out.select(*(F.col(f"row.`{c}`") for c in sized.columns if c not in (*result, "taken")), *(c.alias(n) for n, c in result.items()), F.col("size").alias("_words"))
     return out.withColumn("taken", F.col("repeats") * F.col("_words") + F.col("part_words")).drop("_words")
+
+
+def mix_documents(docs: DataFrame, text: str = "text", source: str = "source", doc_id: str = "doc_id", **settings) -> DataFrame:
+    """The mix itself: a row of ``docs`` for each time a document is taken, ``text`` cut where only a part is.
+
+    ``settings`` are those of ``plan_mix``. Documents without a word are not taken.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.col(source).alias("source"), F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    plan = plan_mix(with_word_counts(rows), source="source", doc_id="id", **settings)
+    words = F.regexp_extract_all("text", F.lit(rf"{WORD}[\x20\x09-\x0D]*"), F.lit(0))
+    to_end = F.slice(words, F.col("part_start").cast("int") + 1, F.greatest(F.col("part_words").cast("int"), F.lit(0)))
+    from_start = F.slice(words, F.lit(1), F.greatest((F.col("part_start") + F.col("part_words") - F.col("size")).cast("int"), F.lit(0)))
+    part = F.when(F.col("part_words") == F.col("size"), F.col("text")).otherwise(F.array_join(F.concat(to_end, from_start), ""))
+    whole = F.array_repeat("text", F.col("repeats").cast("int"))
+    taken = plan.where("taken > 0").select("row", F.explode(F.when(F.col("part_words") > 0, F.concat(whole, F.array(part))).otherwise(whole)).alias("text"))
+    return taken.select(*(F.col("text").alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns))

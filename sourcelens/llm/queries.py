@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sourcelens.llm import fertility, line_dedup, mixing, packing, simhash, substring_dedup, token_files
+from sourcelens.llm import fertility, line_dedup, mixing, packing, simhash, substring_dedup, token_files, unigram_tokens, url_filter
 from sourcelens.llm.word_tokens import tokenizer_file
 from sourcelens.session import work_location
 
@@ -65,3 +65,14 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source", "text")
     plan = mixing.plan_mix(mixing.with_word_counts(docs).drop("text"))
     return plan.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of words and unigram tokens in every document."""
+    return unigram_tokens.count_tokens(_documents(spark, folder), tokenizer_file("piece_bpe_32k.model")).drop("text")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Block or allow every page by its url: by rule where one fits, else by its words."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", "html")
+    return url_filter.judge_urls(pages, block=("net/", "example.com/de/"), allow=("example.net/en/", "org/fr/"))
