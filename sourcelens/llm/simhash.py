@@ -78,7 +78,8 @@ def _grouped(near: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.
 
 def linked(left: np.ndarray, right: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Links between two blocks of fingerprints that differ in at most ``max_bits`` bits."""
-    near = np.bitwise_count(left[:, None] ^ right[None, :]) <= max_bits
+    # Unsigned, as numpy counts the bits of a negative number's absolute value.
+    near = np.bitwise_count(left.view(np.uint64)[:, None] ^ right.view(np.uint64)[None, :]) <= max_bits
     i, j = np.nonzero(near)
     a, b = (left[i], right[j]) if len(i) <= len(left) + len(right) else _grouped(near, left, right)
     return a[a != b], b[a != b]
