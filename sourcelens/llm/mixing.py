@@ -131,7 +131,8 @@ def mix_documents(docs: DataFrame, text: str = "text", source: str = "source", d
     words = F.regexp_extract_all("text", F.lit(rf"{WORD}[\x20\x09-\x0D]*"), F.lit(0))
     to_end = F.slice(words, F.col("part_start").cast("int") + 1, F.greatest(F.col("part_words").cast("int"), F.lit(0)))
     from_start = F.slice(words, F.lit(1), F.greatest((F.col("part_start") + F.col("part_words") - F.col("size")).cast("int"), F.lit(0)))
-    part = F.when(F.col("part_words") == F.col("size"), F.col("text")).otherwise(F.array_join(F.concat(to_end, from_start), ""))
+    runs = (F.when(F.size(run) > 0, F.array_join(run, "")) for run in (to_end, from_start))
+    part = F.when(F.col("part_words") == F.col("size"), F.col("text")).otherwise(F.concat_ws("\n", *runs))
     whole = F.array_repeat("text", F.col("repeats").cast("int"))
     taken = plan.where("taken > 0").select("row", F.explode(F.when(F.col("part_words") > 0, F.concat(whole, F.array(part))).otherwise(whole)).alias("text"))
     return taken.select(*(F.col("text").alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns))

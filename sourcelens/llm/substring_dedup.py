@@ -134,7 +134,7 @@ def repeated_cells(texts: DataFrame, window: int, bits: int) -> np.ndarray:
     parts = texts.mapInPandas(_sketch(window, bits), "row int, slice long, cells binary, counts binary")
     merged = parts.groupBy("row", "slice").applyInPandas(_add_slices, "row int, slice long, repeated binary")
     out = np.zeros((DEPTH, 1 << (bits - SLICE_BITS), 1 << (SLICE_BITS - 3)), np.uint8)
-    for r in merged.toLocalIterator():
+    for r in merged.collect():  # as many rows as the sketch has slices
         out[r["row"], r["slice"]] = np.frombuffer(r["repeated"], np.uint8)
     return out.reshape(DEPTH, -1)
 
@@ -190,7 +190,7 @@ def _cut(window: int):
                     np.add.at(edge, at, 1)
                     np.add.at(edge, at + np.maximum(windows, 1) - 1 + window, -1)
                 gone = np.cumsum(edge[:-1]) > 0
-                texts.append(None if text is None else b" ".join(w for w, g in zip(words, gone.tolist()) if not g) if gone.any() else b" ".join(words))
+                texts.append(None if text is None else b" ".join(w for w, g in zip(words, gone.tolist()) if not g))
                 n_words.append(len(words))
                 n_removed.append(int(gone.sum()))
             yield pd.DataFrame({"id": batch["id"], "text": texts, "n_words": n_words, "n_removed": n_removed})

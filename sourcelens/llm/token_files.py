@@ -19,6 +19,7 @@ import pyarrow as pa
 import zlib
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from sourcelens.llm.word_tokens import bpe_words, in_chunks
 
@@ -74,7 +75,7 @@ def read_token_files(spark: SparkSession, location: str) -> DataFrame:
     return tokens.join(files, "file").select("doc_id", (F.col("file_start") + F.col("start_in_file")).alias("start"), "n_tokens", "ids")
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(LongType())
 def ids_crc32(ids: pa.Array) -> pa.Array:
     """Unsigned CRC-32 of each list of ids, as little-endian unsigned 32-bit integers."""
     values, offsets = memoryview(ids.values.to_numpy().astype("<u4")).cast("B"), ids.offsets.to_numpy() * 4
