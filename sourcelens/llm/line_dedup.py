@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SPREAD = 16
 ASCII_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -52,8 +53,10 @@ def drop_frequent_lines(
         own.where("key IS NOT NULL").groupBy("key.a", "key.b").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents).select("a", "b")
     )
     placed = rows.select("t1", "t2", F.posexplode(keys).alias("at", "key")).where("key IS NOT NULL")
-    placed = placed.select("t1", "t2", "at", "key.a", "key.b")
-    dropped = placed.join(frequent, ["a", "b"]).groupBy("t1", "t2").agg(F.collect_set("at").alias("dropped"))
+    # A line that a third of all documents hold would meet its key in one task; it is dealt to several.
+    placed = placed.select("t1", "t2", "at", "key.a", "key.b", F.pmod("t2", F.lit(SPREAD)).alias("deal"))
+    frequent = frequent.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    dropped = placed.join(frequent, ["a", "b", "deal"]).groupBy("t1", "t2").agg(F.collect_set("at").alias("dropped"))
     last = F.size("lines") - 1
     kept = F.array_except(F.sequence(F.lit(0), last), "dropped")
     out = (
