@@ -11,7 +11,6 @@ as byte-pair vocabularies do, a piece has the probability that Zipf's law gives
 
 from __future__ import annotations
 
-import functools
 import math
 from collections.abc import Iterator
 
@@ -19,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sourcelens.llm.word_tokens import MAX_WORDS, in_chunks
+from sourcelens.llm.word_tokens import MAX_WORDS, in_chunks, in_worker
 
 WORD_START = "▁"
 # Below the rarest piece, so that a character is spelled in bytes only if no piece has it.
@@ -53,7 +52,6 @@ def token_counts(words: list[str], scores: dict[str, float], longest: int) -> li
     return ends
 
 
-@functools.lru_cache(maxsize=1)
 def _model(model: bytes) -> tuple[dict[str, float], int, dict[bytes, int]]:
     from sentencepiece import SentencePieceProcessor
 
@@ -73,7 +71,7 @@ def count_tokens(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame
 
     @F.pandas_udf("n_words long, n_tokens long")
     def counted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        scores, longest, known = _model(model)
+        scores, longest, known = in_worker(_model, model)
         for batch in batches:
             out = []
             for texts in in_chunks(batch):

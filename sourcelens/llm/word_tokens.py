@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 
-MAX_WORDS = 1_000_000
+MAX_WORDS = 800_000
 CHUNK_BYTES = 2_000_000
 
 
@@ -72,9 +72,7 @@ def in_chunks(texts: Iterable[bytes | None]) -> Iterator[list[bytes]]:
         yield chunk
 
 
-@functools.lru_cache(maxsize=2)
-def bpe_words(model: bytes, end_id: int) -> WordTokens:
-    """Words by a ``tokenizers`` JSON file, without special tokens around them."""
+def _bpe_words(model: bytes, end_id: int) -> WordTokens:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
@@ -82,11 +80,28 @@ def bpe_words(model: bytes, end_id: int) -> WordTokens:
     return WordTokens(lambda words: (e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)), end_id)
 
 
-@functools.lru_cache(maxsize=2)
-def piece_words(model: bytes) -> tuple[WordTokens, np.ndarray]:
-    """Words by a SentencePiece model, and which of its ids stand for single bytes."""
+def _piece_words(model: bytes) -> tuple[WordTokens, np.ndarray]:
     from sentencepiece import SentencePieceProcessor
 
     pieces = SentencePieceProcessor(model_proto=model)
     is_byte = np.array([pieces.is_byte(i) for i in range(pieces.get_piece_size())])
     return WordTokens(lambda words: pieces.encode(words, num_threads=1)), is_byte
+
+
+@functools.lru_cache(maxsize=1)
+def in_worker(make: Callable, *arguments):
+    """``make(*arguments)``, kept in this Python worker until another table is asked for.
+
+    Workers outlive their tasks, so one table at a time bounds their memory.
+    """
+    return make(*arguments)
+
+
+def bpe_words(model: bytes, end_id: int) -> WordTokens:
+    """Words by a ``tokenizers`` JSON file, without special tokens around them."""
+    return in_worker(_bpe_words, model, end_id)
+
+
+def piece_words(model: bytes) -> tuple[WordTokens, np.ndarray]:
+    """Words by a SentencePiece model, and which of its ids stand for single bytes."""
+    return in_worker(_piece_words, model)
