@@ -1,14 +1,11 @@
 """Identity resolution: connected components of contacts that share events or companies.
 
-Contacts and their links (event IDs, companies) form a bipartite graph. Labels
-start as the contact's own ID and each round takes, for every link, the
-smallest label among its contacts and, for every contact, the smallest label
-among its links. Labels only decrease, so the loop stops when a round changes
-nothing; the final label is the smallest contact ID of the component. No
-round ever emits pairs of contacts, so a company shared by a million contacts
-costs a million rows, not a trillion. Labels are checkpointed every round to
-the session's checkpoint folder, which cuts the lineage and lets a lost
-executor recompute only the last round.
+Contacts that share a link (an event ID or a company) are one person. Every link
+ties its contacts to the smallest of them, so a company shared by a million
+contacts costs a million rows, not a trillion; ``components`` then joins what
+hangs together, in a few rounds for any length of chain. Tables joined back by
+link or component are checkpointed first: adaptive execution can then split
+the rows of a very common one over many tasks.
 """
 
 from __future__ import annotations
@@ -17,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sourcelens.operators.cleaning import ORDER_COLUMN
+from sourcelens.operators.components import connected_components
 from sourcelens.operators.kpis import KPI_COLUMNS, source_kpis
 from sourcelens.operators.model import (
     UNKNOWN_SOURCE,
@@ -27,40 +25,16 @@ from sourcelens.operators.model import (
 from sourcelens.operators.skew import find_hot_keys, salted_left_join
 from sourcelens.session import checkpoint_root
 
-MAX_ROUNDS = 200
-
-
-def shared_links(pairs: DataFrame) -> DataFrame:
-    """Distinct (node, link) pairs of links that join at least two distinct nodes."""
-    distinct_pairs = pairs.select("node", "link").distinct()
-    shared = distinct_pairs.groupBy("link").agg(F.count(F.lit(1)).alias("_nodes")).where(F.col("_nodes") >= 2)
-    return distinct_pairs.join(shared.select("link"), "link")
-
-
-def connected_components(pairs: DataFrame, max_rounds: int = MAX_ROUNDS, rows_per_split: int = 2_000_000) -> DataFrame:
-    """(node, label) for every node of ``pairs`` (columns node, link); label = smallest node of its component."""
-    spark = pairs.sparkSession
-    checkpoint_root(spark)
-    edges = pairs.select("node", "link").distinct().checkpoint()
-    hot_nodes = find_hot_keys(edges, "node", rows_per_split=rows_per_split)
-    hot_links = find_hot_keys(edges, "link", rows_per_split=rows_per_split)
-    labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        with_label = salted_left_join(edges, labels, "node", hot_nodes, F.col("link"))
-        link_min = with_label.groupBy("link").agg(F.min("label").alias("link_label"))
-        back = salted_left_join(edges, link_min, "link", hot_links, F.col("node"))
-        candidate = back.groupBy("node").agg(F.min("link_label").alias("candidate"))
-        updated = (
-            labels.join(candidate, "node", "left")
-            .select("node", F.least("label", F.coalesce("candidate", "label")).alias("label"), "label")
-            .toDF("node", "label", "previous")
-            .checkpoint()
-        )
-        changed = updated.where(F.col("label") < F.col("previous")).limit(1).count()
-        labels = updated.select("node", "label")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+
+def contact_groups(pairs: DataFrame) -> DataFrame:
+    """(node, label) for every node that shares a link; label = smallest node of its component.
+
+    ``pairs`` has columns node and link and may repeat.
+    """
+    checkpoint_root(pairs.sparkSession)
+    ends = pairs.groupBy("link").agg(F.min("node").alias("first"), F.max("node").alias("last"))
+    shared = ends.where("first < last").select("link", "first").checkpoint()
+    return connected_components(pairs.join(shared, "link").select("node", "first")).toDF("node", "label")
 
 
 def _event_pairs(model: ExportModel) -> DataFrame:
@@ -78,7 +52,7 @@ def _with_sizes(labels: DataFrame) -> DataFrame:
 
 def contact_identity_clusters(model: ExportModel) -> DataFrame:
     """Contacts in clusters of two or more that share an event ID, with cluster ID and size."""
-    labels = connected_components(shared_links(_event_pairs(model)))
+    labels = contact_groups(_event_pairs(model))
     return _with_sizes(labels).select(
         F.col("node").alias("contact_id"), F.col("label").alias("cluster_id"), "cluster_size"
     )
@@ -86,7 +60,7 @@ def contact_identity_clusters(model: ExportModel) -> DataFrame:
 
 def resolved_source_kpis(model: ExportModel) -> DataFrame:
     """source_kpis over persons: event-sharing clusters merged, other contacts alone."""
-    labels = connected_components(shared_links(_event_pairs(model)))
+    labels = contact_groups(_event_pairs(model))
     contacts = model.contacts.where(F.col("contact_id").isNotNull())
     person_of = contacts.join(labels.withColumnRenamed("node", "contact_id"), "contact_id", "left").select(
         "contact_id", F.coalesce("label", "contact_id").alias("person_id"), "contact_created_at"
@@ -132,7 +106,7 @@ def unknown_source_propagation(model: ExportModel) -> DataFrame:
     companies = field_lines(model.lines, "company").select(
         F.col("contact_id").alias("node"), F.concat(F.lit("c:"), F.lower("field_value")).alias("link")
     )
-    labels = connected_components(shared_links(_event_pairs(model).unionByName(companies)))
+    labels = contact_groups(_event_pairs(model).unionByName(companies)).checkpoint()
     users = model.user_sources().join(labels.withColumnRenamed("node", "contact_id"), "contact_id")
     sizes = users.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     per_source = (
@@ -143,10 +117,10 @@ def unknown_source_propagation(model: ExportModel) -> DataFrame:
     best = per_source.groupBy("label").agg(
         F.min_by(F.struct("utm_source", "n"), F.struct(-F.col("n"), F.col("utm_source"))).alias("_best")
     )
+    facts = sizes.join(best, "label").checkpoint()
     unknown = users.where(F.col("utm_source") == UNKNOWN_SOURCE)
     return (
-        unknown.join(best, "label")
-        .join(sizes, "label")
+        unknown.join(facts, "label")
         .select(
             "contact_id",
             F.col("_best.utm_source").alias("inferred_source"),

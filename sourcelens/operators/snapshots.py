@@ -27,7 +27,7 @@ def arrival_index(exported_at: str, cutoffs: list) -> F.Column:
     """0-based index of the first cutoff at or after ``exported_at`` (len(cutoffs) if none)."""
     index = F.lit(len(cutoffs))
     for j in reversed(range(len(cutoffs))):
-        index = F.when(F.col(exported_at) <= F.lit(cutoffs[j]), F.lit(j)).otherwise(index)
+        index = F.when(F.col(exported_at) <= F.lit(str(cutoffs[j])).cast("timestamp_ntz"), F.lit(j)).otherwise(index)
     return index
 
 

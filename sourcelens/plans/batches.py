@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,10 +29,11 @@ def incremental_acquisition_refresh(
     store = ModelStore(spark, location, hot=hot)
     done = store.committed_ids()
     for batch in sorted(batch_ids):
-        if batch in done:
+        if batch in done and batch != max(done):
             continue
-        store.merge(lines.where(F.col("export_batch") == F.lit(batch)), batch)
-        if snapshot_kpis:
+        if batch not in done:
+            store.merge(lines.where(F.col("export_batch") == F.lit(batch)), batch)
+        if snapshot_kpis:  # again for the last committed batch, whose KPIs a stop may have cut off
             source_kpis(store.users()).write.mode("overwrite").parquet(f"{location.rstrip('/')}/kpis/commit_id={batch}")
     return source_kpis(store.users())
 
@@ -58,11 +60,18 @@ def reprocess_batches(spark: SparkSession, raw: DataFrame, first: int, last: int
     """
     path = f"{location.rstrip('/')}/events"
     events = event_lines(prepare_export(raw)).select(*EVENT_COLUMNS, ORDER_COLUMN, "export_batch")
-    try:
-        spark.read.parquet(path).limit(1).collect()
-    except Exception:
-        events.write.mode("overwrite").partitionBy("export_batch").parquet(path)
     in_range = F.col("export_batch").between(F.lit(first), F.lit(last))
+    batch = F.col("export_batch").cast("long")
+    try:
+        held = {r[0] for r in spark.read.parquet(path).where(in_range).select(batch).distinct().collect()}
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        held = set()
+        events.write.partitionBy("export_batch").parquet(path)
+    emptied = held - {r[0] for r in events.where(in_range).select(batch).distinct().collect()}
+    for gone in emptied:  # a dynamic overwrite leaves partitions alone that get no rows
+        events.where(F.lit(False)).drop("export_batch").write.mode("overwrite").parquet(f"{path}/export_batch={gone}")
     (
         events.where(in_range)
         .write.mode("overwrite")

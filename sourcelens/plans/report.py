@@ -63,7 +63,7 @@ def run_report(
     for name, (df, single) in reports.items():
         path = table_path(location, f"reports/{name}")
         write_csv_report(df, path, single)
-        rows.append((name, path, spark.read.option("header", True).option("multiLine", True).csv(path).count()))
+        rows.append((name, path, spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path).count()))
     if publish:
         tables = {
             "users": users,

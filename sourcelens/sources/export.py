@@ -28,13 +28,15 @@ EXPORT_HEADER: tuple[str, ...] = (
     "Events Hash",
 )
 
-# One CSV record and its line break: quoted sections ("" is a literal quote and
-# line breaks are allowed inside), unquoted runs and commas. Possessive
+# A CSV value: quoted from its first character ("" is a literal quote and line breaks
+# are allowed inside), or plain text, in which a quote means itself. Possessive
 # quantifiers keep the Java regex engine linear on long values.
-_RECORD = r'((?:"(?:[^"]++|"")*+"|[^",\r\n]++|,)*+)\r?\n'
+_VALUE = r'(?:"(?:[^"]++|"")*+"[^,\r\n]*+|[^,\r\n]*+)'
+_VALUES = rf"({_VALUE}(?:,{_VALUE})*+)"
+_RECORD = rf"{_VALUES}\r?\n"
 # One field preceded by its comma (the record gets a leading comma), so no
 # match is ever empty.
-_FIELD = r',((?:"(?:[^"]++|"")*+"|[^",]++)*+)'
+_FIELD = rf",({_VALUE})"
 
 
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,7 +66,7 @@ def parse_export_bodies(files: DataFrame, name_col: str = "file_name", body_col:
     text = F.concat(F.col(body_col), F.lit("\n"))
     records = F.filter(F.regexp_extract_all(text, F.lit(_RECORD), 1), lambda r: r != F.lit(""))
     per_file = files.select(F.col(name_col).alias("file_name"), records.alias("_records"))
-    header = F.transform(_fields(F.col("_records")[0]), lambda h: F.btrim(h, F.lit(WHITESPACE)))
+    header = F.transform(_fields(F.coalesce(F.get("_records", F.lit(0)), F.lit(""))), lambda h: F.btrim(h, F.lit(WHITESPACE)))
     per_file = per_file.withColumn("_header", header)
     positions = {c: F.array_position("_header", F.lit(h)) for c, h in zip(RAW_TEXT_COLUMNS, EXPORT_HEADER)}
     missing = F.filter(
@@ -104,7 +106,7 @@ def parse_export_bodies(files: DataFrame, name_col: str = "file_name", body_col:
 def export_file_rejects(files: DataFrame, name_col: str = "file_name") -> DataFrame:
     """Files whose header lacks a required name: file_name, record_no (null), reason."""
     header = F.transform(
-        _fields(F.regexp_extract(F.col("body"), r"^((?:\"(?:[^\"]++|\"\")*+\"|[^\",\r\n]++|,)*+)", 1)),
+        _fields(F.regexp_extract(F.col("body"), f"^{_VALUES}", 1)),
         lambda h: F.btrim(h, F.lit(WHITESPACE)),
     )
     missing = F.filter(

@@ -70,3 +70,21 @@ def test_snapshots_equal_as_of_kpis(spark, raw, data_root):
         )
         got = snaps.where(F.col("batch_id") == row.batch_id).drop("batch_id")
         assert spark_rows(got) == spark_rows(want)
+
+
+def test_reprocessing_empties_batches_without_events(spark, raw, batch_ids, tmp_path):
+    location, batch = str(tmp_path / "events"), batch_ids[3]
+    reprocess_batches(spark, raw, batch, batch, location)
+    without = raw.withColumn("event_id", F.when(F.col("export_batch") != batch, F.col("event_id")))
+    assert spark_rows(reprocess_batches(spark, without, batch, batch, location)) == [(batch, 0, 0)]
+    assert spark.read.parquet(f"{location}/events").count() == ExportModel(without).events.count()
+
+
+def test_snapshots_do_not_depend_on_the_session_zone(spark, raw, data_root):
+    batches = spark.read.parquet(f"{data_root}/sf0.001/export_batches.parquet")
+    here = spark_rows(weekly_kpi_snapshots(raw, batches))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert spark_rows(weekly_kpi_snapshots(raw, batches)) == here
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

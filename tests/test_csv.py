@@ -59,3 +59,13 @@ def test_read_csv_files_from_folder(spark, tmp_path):
         (tmp_path / name).write_text(body, newline="")
     parsed = read_export_csv_files(spark, str(tmp_path / "*.csv")).where("reason IS NULL")
     assert sorted(r.contact_id or "-" for r in parsed.collect()) == ["-", "1", "2", "9"]
+
+
+def test_empty_files_and_stray_quotes(spark):
+    """Made-up files: empty ones, a quote inside a value, and one that never closes."""
+    lines = ['1,,,size,5" pipe,9,,,h', '2,,,note,"a ""b"",\nc",9,,,h', '3,,,note,"open,9,,,h']
+    files = [("empty", ""), ("blank", "\n"), ("quotes", "\n".join([HEADER, *lines]))]
+    df = spark.createDataFrame(files, "file_name string, body string")
+    rows = sorted(parse_export_bodies(df).collect(), key=lambda r: r.record_no)
+    assert [(r.contact_id, r.field_value, r.reason) for r in rows] == [("1", '5" pipe', None), ("2", 'a "b",\nc', None), ("3", '"open', None)]
+    assert {r.file_name for r in export_file_rejects(df).collect()} == {"empty", "blank"}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from sourcelens.operators.identity import connected_components, shared_links
+from sourcelens.operators.identity import contact_groups
 
 
 def union_find(pairs):
@@ -37,10 +37,10 @@ def union_find(pairs):
 def test_chain_and_random_graph(spark):
     # a long chain needs several rounds; the rest is random with repeated pairs
     rng = random.Random(5)
-    pairs = [(f"c{i:03d}", f"l{i}") for i in range(30)] + [(f"c{i + 1:03d}", f"l{i}") for i in range(30)]
+    pairs = [(f"c{i:03d}", f"l{i}") for i in range(300)] + [(f"c{i + 1:03d}", f"l{i}") for i in range(300)]
     pairs += [(f"n{rng.randrange(80):03d}", f"r{rng.randrange(60)}") for _ in range(150)]
     pairs += pairs[:10]
     df = spark.createDataFrame(pairs, "node string, link string")
-    got = {r.node: r.label for r in connected_components(shared_links(df)).collect()}
+    got = {r.node: r.label for r in contact_groups(df).collect()}
     assert got == union_find(pairs)
-    assert got["c030"] == "c000"
+    assert got["c300"] == "c000"
