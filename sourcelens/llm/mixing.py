@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql import Window
 
 BLOCK_WORDS = 32
-SHARD_WORDS = 5_000_000
+SHARD_WORDS = 1_000_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -79,7 +79,7 @@ def plan_mix(
     document is taken ``repeats`` times whole, and once more ``part_words`` words from word
     ``part_start`` on (counted from 0, going on at its first word after its last);
     ``taken`` is the sum. Columns of these names are replaced. One row per source and one
-    per five million words pass through the driver. Equal rows may be taken differently.
+    per million words pass through the driver. Equal rows may be taken differently.
     """
     spark = sized.sparkSession
     rows = sized.select(F.struct("*").alias("row"), F.col(source).alias("source"), F.col(size).alias("size"), F.xxhash64(F.col(doc_id), F.lit(seed)).alias("order"))
