@@ -99,12 +99,11 @@ def _measures(model: bytes):
         for batch in batches:
             out = []
             for texts in in_chunks(batch):
-                split = [t.split() for t in texts]
-                for text, words, rows in zip(texts, split, table.rows(split)):
-                    ids, chars = table.ids(rows), len(b"".join(words).decode())
+                for text, rows in zip(texts, table.rows(texts)):
+                    ids, chars = table.ids(rows), len(text.translate(None, b" \t\n\v\f\r").decode())
                     lines = [x for x in text.split(b"\n") if x.strip()]
                     out.append((
-                        len(words), chars, len(text) - len(text.translate(None, SYMBOLS)), len(lines) - len(set(lines)), repeated_words(rows),
+                        len(rows), chars, len(text) - len(text.translate(None, SYMBOLS)), len(lines) - len(set(lines)), repeated_words(rows),
                         chars / len(ids) if len(ids) else None, float(is_byte[ids].mean()) if len(ids) else None, stretch_entropy(ids), script_of(text),
                     ))
             yield pd.DataFrame(out, columns=names)

@@ -36,7 +36,7 @@ def _pieces(model: bytes, end_id: int, capacity: int):
             at = 0
             for texts in in_chunks(batch.column("text").to_pylist()):
                 doc, piece, start, length, crc = [], [], [], [], []
-                for rows in table.rows([t.split() for t in texts]):
+                for rows in table.rows(texts):
                     ids = table.ids(np.append(rows, 0)).astype("<u4")
                     for k, first in enumerate(range(0, len(ids), capacity)):
                         own = ids[first : first + capacity]

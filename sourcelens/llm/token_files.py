@@ -33,7 +33,7 @@ def _encode(model: bytes, end_id: int):
         for batch in batches:
             at = 0
             for texts in in_chunks(batch.column("text").to_pylist()):
-                rows = [np.append(r, 0) for r in table.rows([t.split() for t in texts])]
+                rows = [np.append(r, 0) for r in table.rows(texts)]
                 ids = [table.ids(r) for r in rows]
                 sizes = np.fromiter(map(len, ids), np.int64, len(ids))
                 ends = np.cumsum(sizes)

@@ -3,18 +3,21 @@
 None of the tokenizers used here joins anything across ASCII white space, so a
 text's ids are its words' ids in a row. Texts repeat their words, so each Python
 worker encodes a word once and keeps its ids, up to a bounded number of words.
+Words are found and numbered a chunk of texts at a time, without a Python object for each.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 
 MAX_WORDS = 800_000
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 4_000_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
@@ -26,11 +29,34 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
         return f.read()
 
 
+SPACE, LETTER, DIGIT, MARK = 1, 2, 3, 4
+# The kind of each byte. Bytes beyond ASCII have none, nor has the bar of special tokens such as <|endoftext|>.
+KIND = np.array([
+    SPACE if c in b" \t\n\v\f\r" else LETTER if chr(c).isalpha() else DIGIT if chr(c).isdigit() else MARK if chr(c).isprintable() and c != ord("|") else 0
+    for c in range(128)
+] + [0] * 128, np.uint8)
+
+
+def _folded(text: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The text in lower case, and where a word can be cut after a letter or digit.
+
+    Only before another ASCII character, which cannot combine with the one before it.
+    """
+    this, after = kind[:-1], kind[1:]
+    upper = np.append((this == LETTER) & (after > 0), False) & (text <= ord("Z"))
+    cuts = np.append(False, ((this == LETTER) & (after > LETTER)) | ((this == DIGIT) & (after > SPACE)))
+    return text + (upper * np.uint8(32)), cuts
+
+
 class WordTokens:
-    """Rows of token ids, one for each word seen; row 0 holds the end id."""
+    """Rows of token ids, one for each word seen; row 0 holds the end id.
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], end_id: int = 0):
-        self.encode, self.end_id = encode, end_id
+    With ``fold``, words are lower-cased and cut between letters, digits and other
+    marks, for tokenizers whose ids do not change by that. Half as many words then differ.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], end_id: int = 0, fold: bool = False):
+        self.encode, self.end_id, self.fold = encode, end_id, fold
         self._forget()
 
     def _forget(self) -> None:
@@ -38,19 +64,34 @@ class WordTokens:
         self.flat = np.array([self.end_id], np.uint16)
         self.starts, self.sizes = np.zeros(1, np.int64), np.ones(1, np.int64)
 
-    def rows(self, texts: list[list[bytes]]) -> list[np.ndarray]:
+    def _learn(self, new: list[bytes]) -> None:
+        self.known.update(zip(new, range(len(self.sizes), len(self.sizes) + len(new))))
+        ids = list(self.encode([w.decode("utf-8", "replace") for w in new]))
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(sizes) - sizes])
+        self.sizes = np.concatenate([self.sizes, sizes])
+        self.flat = np.concatenate([self.flat, np.fromiter(itertools.chain.from_iterable(ids), np.uint16, int(sizes.sum()))])
+
+    def rows(self, texts: list[bytes]) -> list[np.ndarray]:
         """The row of every word of each text; good until the next call."""
         if len(self.known) > MAX_WORDS:
             self._forget()
-        new = list(set().union(*texts).difference(self.known))
-        if new:
-            self.known.update(zip(new, range(len(self.sizes), len(self.sizes) + len(new))))
-            ids = list(self.encode([w.decode("utf-8", "replace") for w in new]))
-            sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-            self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(sizes) - sizes])
-            self.sizes = np.concatenate([self.sizes, sizes])
-            self.flat = np.concatenate([self.flat, np.array([i for word in ids for i in word], np.uint16)])
-        return [np.fromiter(map(self.known.__getitem__, words), np.int64, len(words)) for words in texts]
+        text = np.frombuffer(b"".join(t + b"\n" for t in texts), np.uint8)
+        kind = KIND[text]
+        in_word = kind != SPACE
+        first = in_word & np.append(True, ~in_word[:-1])
+        if self.fold:
+            text, cuts = _folded(text, kind)
+            first |= cuts
+        letters, offsets = text[in_word], np.flatnonzero(first[in_word]).astype(np.int32)
+        buffers = [None, pa.py_buffer(np.append(offsets, np.int32(len(letters)))), pa.py_buffer(letters)]
+        words = pa.Array.from_buffers(pa.binary(), len(offsets), buffers).dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        if new := [w for w in distinct if w not in self.known]:
+            self._learn(new)
+        rows = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
+        ends = np.cumsum([len(t) + 1 for t in texts])
+        return np.split(rows, np.searchsorted(np.flatnonzero(first), ends[:-1]))
 
     def ids(self, rows: np.ndarray) -> np.ndarray:
         """The token ids of these rows in a row."""
@@ -77,7 +118,12 @@ def _bpe_words(model: bytes, end_id: int) -> WordTokens:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(model.decode())
-    return WordTokens(lambda words: (e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)), end_id)
+
+    def encode(words: list[str]) -> list[list[int]]:
+        return [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    fold = encode(["DON'T9x20.5%!"])[0] == sum(encode(["don", "'t", "9", "x", "2", "0", ".", "5", "%!"]), [])
+    return WordTokens(encode, end_id, fold)
 
 
 def _piece_words(model: bytes) -> tuple[WordTokens, np.ndarray]:
