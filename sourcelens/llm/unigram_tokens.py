@@ -18,8 +18,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sourcelens.llm.word_tokens import MAX_WORDS, in_chunks, in_worker
+from sourcelens.llm.word_tokens import in_chunks, in_worker
 
+MAX_WORDS = 800_000
 WORD_START = "▁"
 # Below the rarest piece, so that a character is spelled in bytes only if no piece has it.
 BYTE_SCORE = -20.0

@@ -16,8 +16,8 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-MAX_WORDS = 800_000
-CHUNK_BYTES = 4_000_000
+MAX_WORDS = 250_000
+CHUNK_BYTES = 2_000_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
