@@ -5,8 +5,8 @@ share of all export lines. A sort-merge join on contact_id would send all of
 those lines to one task. The helpers here find such hot keys with one
 map-side-combined aggregate, then spread each hot key's left-side rows over
 several salt buckets while the right side (one row per key) is replicated once
-per bucket. Only hot keys are replicated, so the extra rows are bounded by
-``max_hot_keys * max_splits``. Results are identical to the plain join.
+per bucket. Only hot keys are replicated, one row for each ``rows_per_split`` rows
+on the left. Results are identical to the plain join.
 """
 
 from __future__ import annotations
@@ -45,23 +45,22 @@ def find_hot_keys(
     *,
     rows_per_split: int = 2_000_000,
     max_hot_keys: int = 1000,
-    max_splits: int = 4096,
 ) -> HotKeys:
     """Find keys holding more rows than one task should process.
 
     A key is hot when it has at least ``rows_per_split`` rows; the
     ``max_hot_keys`` largest such keys come back to the driver (one job, a
-    distributed top-k). Each gets ceil(rows / rows_per_split) buckets, at most
-    ``max_splits``. The key column must be non-null (use a surrogate for null).
+    distributed top-k). Each gets ceil(rows / rows_per_split) buckets, however many
+    that are. A key left out holds less than one row in ``max_hot_keys`` of the whole
+    table, so it is no larger than an ordinary partition of a table that size.
+    The key column must be non-null (use a surrogate for null).
     """
     key_col = F.col(key) if isinstance(key, str) else key
     counts = df.groupBy(key_col.alias("_key")).agg(F.count(F.lit(1)).alias("_rows"))
     rows = (
         counts.where(F.col("_rows") >= rows_per_split).orderBy(F.desc("_rows")).limit(max_hot_keys).collect()
     )
-    return HotKeys(
-        {r["_key"]: min(max_splits, max(2, math.ceil(r["_rows"] / rows_per_split))) for r in rows}
-    )
+    return HotKeys({r["_key"]: max(2, math.ceil(r["_rows"] / rows_per_split)) for r in rows})
 
 
 def salted_left_join(

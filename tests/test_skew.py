@@ -20,6 +20,11 @@ def test_find_hot_keys_bounds(spark):
     assert len(find_hot_keys(df, "k", rows_per_split=1, max_hot_keys=3).splits) == 3
 
 
+def test_buckets_of_the_largest_key_stay_small(spark):
+    hot = find_hot_keys(spark.range(30_000).selectExpr("'hot' AS k"), "k", rows_per_split=5)
+    assert hot.splits == {"hot": 6000}
+
+
 def test_salted_join_equals_plain_join(spark):
     left = spark.createDataFrame([("a", i) for i in range(300)] + [("b", 1), ("c", 2)], "k string, v long")
     right = spark.createDataFrame([("a", "A"), ("b", "B")], "k string, name string")
