@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import os
+import random
 import zlib
 
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from sourcelens.llm import fertility, packing, token_files, unigram_tokens
-from sourcelens.llm.word_tokens import tokenizer_file
+from sourcelens.llm.word_tokens import bpe_words, tokenizer_file
 
 
 PROSE = "The river had risen in the night and the lower fields lay under brown water, so the men walked along the old wall to reach the farm. Nobody spoke of the bridge until they saw that its middle arch was gone. Then one of them laughed, put down his bag and asked who could still swim as well as he once did when school let out early."
@@ -23,6 +24,18 @@ def whole_text_ids():
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
 
 
+def test_words_encode_like_whole_texts(whole_text_ids):
+    """Made-up strings of what could combine across a cut: accents, apostrophes, digits, special tokens."""
+    parts = ["a", "B", "H", "I", "S", "1", "9", ".", ",", "'", "'s", "'T", "|", "<|endoftext|>", "<|ENDOFTEXT|>", "<|", "|>", "=", "-", " ", "\n", "\x00", "\u001c"]
+    parts += ["\u0331", "\u0308", "\u0307", "\u05b0", "\u0338", "\u00a0", "é", "É", "İ", "Σ", "ß", "中", "²", "½", "٣", "😀"]
+    rng = random.Random(5)
+    texts = ["".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(20_000)]
+    table = bpe_words(tokenizer_file("word_bpe_49k.json"), 1)
+    assert table.fold
+    for text, rows in zip(texts, table.rows([t.encode() for t in texts]), strict=True):
+        assert [*table.ids(rows), 1] == whole_text_ids(text)
+
+
 def test_token_files_round_trip(spark, table, odd_texts, whole_text_ids, tmp_path):
     ids = [3 * (i * 11 % len(odd_texts)) for i in range(len(odd_texts))]
     token_files.write_token_files(table(odd_texts, ids), f"{tmp_path}/t", tokenizer_file("word_bpe_49k.json"))
