@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-MAX_WORDS = 250_000
+MAX_WORDS = 350_000
 CHUNK_BYTES = 2_000_000
 
 
