@@ -1,6 +1,6 @@
 """Column expressions shared by every operator."""
 
-from sourcelens.functions.numeric import half_even_ratio, safe_ratio, wilson_interval
+from sourcelens.functions.numeric import half_even_ratio, safe_ratio, wilson_bounds, wilson_interval
 from sourcelens.functions.text import (
     CLEANED_NULL_TOKENS,
     READER_NULL_TOKENS,
@@ -35,5 +35,6 @@ __all__ = [
     "parse_iso_timestamp",
     "safe_ratio",
     "strip_whitespace",
+    "wilson_bounds",
     "wilson_interval",
 ]

@@ -28,13 +28,18 @@ def half_even_ratio(num: str | Column, den: str | Column, digits: int = 3) -> Co
     return F.rint(safe_ratio(num, den) * F.lit(scale)) / F.lit(scale)
 
 
-def wilson_interval(k: str | Column, n: str | Column, z: float = Z_95) -> tuple[Column, Column, Column]:
-    """(p, lower, upper) of the Wilson score interval for k successes in n trials."""
-    kk, nn = _col(k).cast("double"), _col(n).cast("double")
-    p = safe_ratio(kk, nn)
+def wilson_bounds(p: str | Column, n: str | Column, z: float = Z_95) -> tuple[Column, Column]:
+    """(lower, upper) of the Wilson score interval for a share p of n trials; null when n is 0."""
+    pp, nn = _col(p), _col(n).cast("double")
     z2 = z * z
     denom = F.lit(1.0) + F.lit(z2) / nn
-    centre = (p + F.lit(z2) / (F.lit(2.0) * nn)) / denom
-    half = F.lit(z) * F.sqrt(p * (F.lit(1.0) - p) / nn + F.lit(z2) / (F.lit(4.0) * nn * nn)) / denom
+    centre = (pp + F.lit(z2) / (F.lit(2.0) * nn)) / denom
+    half = F.lit(z) * F.sqrt(pp * (F.lit(1.0) - pp) / nn + F.lit(z2) / (F.lit(4.0) * nn * nn)) / denom
     valid = nn > 0
-    return (F.when(valid, p), F.when(valid, centre - half), F.when(valid, centre + half))
+    return F.when(valid, centre - half), F.when(valid, centre + half)
+
+
+def wilson_interval(k: str | Column, n: str | Column, z: float = Z_95) -> tuple[Column, Column, Column]:
+    """(p, lower, upper) of the Wilson score interval for k successes in n trials."""
+    p = safe_ratio(k, n)
+    return (p, *wilson_bounds(p, n, z))

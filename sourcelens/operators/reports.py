@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sourcelens.functions import half_even_ratio, hours_between, safe_ratio, wilson_interval
+from sourcelens.functions import half_even_ratio, hours_between, safe_ratio, wilson_bounds, wilson_interval
 from sourcelens.operators.kpis import KPI_COLUMNS, kpi_aggregates, source_kpis, with_rates
 from sourcelens.operators.model import (
     CONTACT_COLUMNS,
@@ -52,11 +52,10 @@ def _active_days(model: ExportModel) -> DataFrame:
     )
 
 
-def weekly_retention_cohorts(model: ExportModel) -> DataFrame:
-    """Per source and ISO signup week: cohort size and contacts active each later week.
+def _cohort_counts(model: ExportModel) -> DataFrame:
+    """Per source and ISO signup week: its users (``_g`` 1) and those active in each later week (``_g`` 0).
 
-    Users join their active days once; grouping sets then count, in the same
-    pass, each cohort's users and each (cohort, week)'s active users.
+    Users join their active days once; grouping sets then count both in the same pass.
     """
     users = model.known_users.where(F.col("contact_created_at").isNotNull()).select(
         "contact_id", "utm_source", F.to_date(F.date_trunc("week", "contact_created_at")).alias("cohort_week")
@@ -66,12 +65,17 @@ def weekly_retention_cohorts(model: ExportModel) -> DataFrame:
         .withColumn("_w", F.floor(F.datediff("activity_day", "cohort_week") / 7).cast("int"))
         .select("contact_id", "utm_source", "cohort_week", F.when(F.col("_w") >= 0, F.col("_w")).alias("weeks_since"))
     )
-    counted = weeks.groupingSets(
+    return weeks.groupingSets(
         [["utm_source", "cohort_week"], ["utm_source", "cohort_week", "weeks_since"]],
         "utm_source",
         "cohort_week",
         "weeks_since",
     ).agg(F.count_distinct("contact_id").alias("n"), F.grouping_id().alias("_g"))
+
+
+def weekly_retention_cohorts(model: ExportModel) -> DataFrame:
+    """Per source and ISO signup week: cohort size and contacts active each later week."""
+    counted = _cohort_counts(model)
     # counted holds one row per cohort and week, so this window is over a small table
     cohort = Window.partitionBy("utm_source", "cohort_week")
     sized = counted.withColumn("cohort_size", F.max(F.when(F.col("_g") == 1, F.col("n"))).over(cohort))
@@ -80,6 +84,27 @@ def weekly_retention_cohorts(model: ExportModel) -> DataFrame:
     )
 
 
+def cohort_retention_rates(model: ExportModel) -> DataFrame:
+    """Per cohort and each week that the export covers in full: the share of the cohort active in it.
+
+    A week without activity has rate 0. Weeks that end after the day of the latest
+    export are left out, as their rate would still rise.
+    """
+    active = (F.col("_g") == 0) & F.col("weeks_since").isNotNull()
+    cohorts = _cohort_counts(model).groupBy("utm_source", "cohort_week").agg(
+        F.max(F.when(F.col("_g") == 1, F.col("n"))).alias("cohort_size"),
+        # one entry per week, and weeks are bounded by the 2000-2100 timestamp range
+        F.map_from_entries(F.collect_list(F.when(active, F.struct("weeks_since", "n")))).alias("_active"),
+    )
+    last_day = model.raw.agg(F.max(F.to_date("exported_at"))).scalar()
+    full_weeks = F.floor((F.datediff(last_day, "cohort_week") + 1) / 7).cast("int")
+    weeks = cohorts.withColumn("_full", full_weeks).where(F.col("_full") > 0)
+    weeks = weeks.withColumn("weeks_since", F.explode(F.sequence(F.lit(0), F.col("_full") - 1)))
+    count = F.coalesce(F.try_element_at("_active", F.col("weeks_since")), F.lit(0))
+    rate = F.rint(F.lit(1000.0) * count / F.col("cohort_size")) / F.lit(1000.0)
+    return weeks.select("utm_source", "cohort_week", "weeks_since", "cohort_size", rate.alias("retention_rate"))
+
+
 def daily_active_contacts_by_source(model: ExportModel) -> DataFrame:
     per_contact_day = (
         _known_events(model)
@@ -202,11 +227,15 @@ def _day_stats(model: ExportModel) -> DataFrame:
     )
 
 
-def return_gap_by_source(model: ExportModel) -> DataFrame:
+def _return_gaps(model: ExportModel) -> DataFrame:
+    """Per contact with two active days or more: the days between its first two."""
     stats = _day_stats(model).where(F.size("_days") >= 2)
-    gaps = stats.select("contact_id", F.datediff(F.col("_days")[1], F.col("_days")[0]).alias("gap_days"))
+    return stats.select("contact_id", F.datediff(F.col("_days")[1], F.col("_days")[0]).alias("gap_days"))
+
+
+def return_gap_by_source(model: ExportModel) -> DataFrame:
     return (
-        _with_source(gaps, model)
+        _with_source(_return_gaps(model), model)
         .groupBy("utm_source")
         .agg(
             F.count(F.lit(1)).alias("returning_users"),
@@ -216,6 +245,49 @@ def return_gap_by_source(model: ExportModel) -> DataFrame:
     )
 
 
+def source_quality_score(model: ExportModel, quick_days: int = 7) -> DataFrame:
+    """Sources ranked by how good their users are, for budget decisions.
+
+    The score is the mean of three shares: engaged users, retained users, and users
+    back within ``quick_days`` of their first active day. Sources rank by the lower
+    end of its 95% interval, so that one with few users cannot lead by chance.
+    """
+    users = model.known_users.join(_return_gaps(model), "contact_id", "left")
+    counts = users.groupBy("utm_source").agg(
+        F.count(F.lit(1)).alias("acquisition_volume"),
+        F.count_if("engaged").alias("engaged_users"),
+        F.count_if("retained").alias("retention_users"),
+        F.count_if(F.col("gap_days") <= quick_days).alias("quick_returns"),
+    )
+    good = F.col("engaged_users") + F.col("retention_users") + F.col("quick_returns")
+    scored = counts.withColumn("score", safe_ratio(good, F.col("acquisition_volume") * 3))
+    lower, upper = wilson_bounds("score", "acquisition_volume")
+    scored = scored.withColumns({
+        "score_lower": F.when(F.col("score") == 0, F.lit(0.0)).otherwise(lower),
+        "score_upper": F.when(F.col("score") == 1, F.lit(1.0)).otherwise(upper),
+    })
+    # one row per source, so a global window over it is a tiny single task
+    best_first = Window.orderBy(F.desc("score_lower"), F.desc("acquisition_volume"), "utm_source")
+    return scored.select(F.row_number().over(best_first).cast("int").alias("rank"), *scored.columns)
+
+
+def reactivated_users_by_source(model: ExportModel, dormant_days: int = 30) -> DataFrame:
+    """Per source: users with activity, and those who came back after ``dormant_days`` whole days without any."""
+    came_back = F.filter(
+        "_days", lambda day, i: F.datediff(day, F.get("_days", i - 1)) > dormant_days
+    )
+    comebacks = _day_stats(model).select("contact_id", F.size(came_back).alias("_comebacks"))
+    return (
+        model.known_users.join(comebacks, "contact_id", "left")
+        .groupBy("utm_source")
+        .agg(
+            F.count("_comebacks").alias("active_users"),
+            F.count_if(F.col("_comebacks") > 0).alias("reactivated_users"),
+            F.coalesce(F.sum("_comebacks"), F.lit(0)).cast("long").alias("comebacks"),
+        )
+    )
+
+
 def contact_lifetime_by_source(model: ExportModel) -> DataFrame:
     days = _active_days(model).groupBy("contact_id").agg(
         F.datediff(F.max("activity_day"), F.min("activity_day")).alias("span_days")

@@ -31,17 +31,14 @@ def arrival_index(exported_at: str, cutoffs: list) -> F.Column:
     return index
 
 
-def kpi_snapshots(lines: DataFrame, cutoffs: list[tuple[int, object]]) -> DataFrame:
-    """(snapshot_id, utm_source, acquisition_volume, engaged_users, retention_users) per cutoff.
+def contact_states(lines: DataFrame, cutoffs: list) -> DataFrame:
+    """Each contact's source and funnel flags after every cutoff that brought it new lines.
 
-    ``lines`` are prepared export lines with exported_at; ``cutoffs`` are
-    (snapshot_id, cutoff timestamp) pairs, sorted by cutoff. Each snapshot
-    equals source_kpis over the lines exported up to its cutoff.
+    ``_k`` is the cutoff's index in the sorted list, ``_next`` that of the contact's
+    next new lines; the state holds until then.
     """
-    cutoffs = sorted(cutoffs, key=lambda c: c[1])
-    ids = F.array(*[F.lit(c[0]) for c in cutoffs])
     n = len(cutoffs)
-    arrived = lines.withColumn("_k", arrival_index("exported_at", [c[1] for c in cutoffs])).where(F.col("_k") < n)
+    arrived = lines.withColumn("_k", arrival_index("exported_at", cutoffs)).where(F.col("_k") < n)
     is_source = (
         (F.col("field_title") == F.lit(SOURCE_FIELD)) & F.col("contact_id").isNotNull() & F.col("field_value").isNotNull()
     )
@@ -68,13 +65,31 @@ def kpi_snapshots(lines: DataFrame, cutoffs: list[tuple[int, object]]) -> DataFr
         F.max("_max_day").over(running).alias("max_day"),
     )
     known = F.col("contact_id").isNotNull()
-    per_cutoff = state.select(
+    return state.select(
         "contact_id",
-        F.explode(F.sequence("_k", F.col("_next") - 1)).alias("_j"),
+        "_k",
+        "_next",
         F.coalesce("source", F.lit(UNKNOWN_SOURCE)).alias("utm_source"),
         (known & F.coalesce(F.col("last_event") >= F.col("signup"), F.lit(False))).alias("engaged"),
         (known & F.coalesce(F.col("min_day") < F.col("max_day"), F.lit(False))).alias("retained"),
     )
+
+
+def _in_order(cutoffs: list[tuple[int, object]]) -> tuple[F.Column, list]:
+    """The ids, as an array column, and times of (id, cutoff timestamp) pairs, earliest first."""
+    ordered = sorted(cutoffs, key=lambda c: (c[1], c[0]))
+    return F.array(*[F.lit(c[0]) for c in ordered]), [c[1] for c in ordered]
+
+
+def kpi_snapshots(lines: DataFrame, cutoffs: list[tuple[int, object]]) -> DataFrame:
+    """(snapshot_id, utm_source, acquisition_volume, engaged_users, retention_users) per cutoff.
+
+    ``lines`` are prepared export lines with exported_at; ``cutoffs`` are
+    (snapshot_id, cutoff timestamp) pairs. Each snapshot equals source_kpis over
+    the lines exported up to its cutoff.
+    """
+    ids, times = _in_order(cutoffs)
+    per_cutoff = contact_states(lines, times).withColumn("_j", F.explode(F.sequence("_k", F.col("_next") - 1)))
     counts = per_cutoff.groupBy("_j", "utm_source").agg(
         F.count("contact_id").alias("acquisition_volume"),
         F.count_if("engaged").alias("engaged_users"),
@@ -87,3 +102,23 @@ def kpi_snapshots(lines: DataFrame, cutoffs: list[tuple[int, object]]) -> DataFr
         "engaged_users",
         "retention_users",
     )
+
+
+def user_changes(lines: DataFrame, cutoffs: list[tuple[int, object]]) -> DataFrame:
+    """Per cutoff, the contacts that are new or whose source or flags differ from the cutoff before.
+
+    Takes what kpi_snapshots takes. A contact's latest row up to any cutoff is its
+    state after it, so a reader who applies the rows in order stays in step.
+    """
+    ids, times = _in_order(cutoffs)
+    state = F.struct("utm_source", "engaged", "retained")
+    earlier = F.lag(state).over(Window.partitionBy("contact_id").orderBy("_k"))
+    states = contact_states(lines.where(F.col("contact_id").isNotNull()), times).withColumn("_earlier", earlier)
+    return states.where(F.col("_earlier").isNull() | (F.col("_earlier") != state)).select(
+        F.element_at(ids, F.col("_k") + 1).cast("long").alias("batch_id"),
+        "contact_id",
+        F.when(F.col("_earlier").isNull(), "new").otherwise("changed").alias("change"),
+        "utm_source",
+        "engaged",
+        "retained",
+    )

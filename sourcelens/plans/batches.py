@@ -10,7 +10,7 @@ from sourcelens.operators.cleaning import ORDER_COLUMN, prepare_export
 from sourcelens.operators.kpis import source_kpis
 from sourcelens.operators.model import EVENT_COLUMNS, contact_key, event_lines
 from sourcelens.operators.skew import find_hot_keys
-from sourcelens.operators.snapshots import kpi_snapshots
+from sourcelens.operators.snapshots import kpi_snapshots, user_changes
 from sourcelens.plans.store import ModelStore
 
 
@@ -92,13 +92,15 @@ def reprocess_batches(spark: SparkSession, raw: DataFrame, first: int, last: int
     )
 
 
+def _delivered_cutoffs(batches: DataFrame) -> list[tuple[int, object]]:
+    """(batch_id, cutoff_at) of every delivered batch: one small row a week."""
+    delivered = batches.where(F.col("status") == "delivered").select("batch_id", "cutoff_at").collect()
+    return [(r["batch_id"], r["cutoff_at"]) for r in delivered]
+
+
 def weekly_kpi_snapshots(raw: DataFrame, batches: DataFrame) -> DataFrame:
     """KPI counts as of each delivered batch's cutoff (see operators.snapshots)."""
-    cutoffs = [
-        (r["batch_id"], r["cutoff_at"])
-        for r in batches.where(F.col("status") == "delivered").select("batch_id", "cutoff_at").collect()
-    ]
-    snapshots = kpi_snapshots(prepare_export(raw), cutoffs)
+    snapshots = kpi_snapshots(prepare_export(raw), _delivered_cutoffs(batches))
     return snapshots.select(
         F.col("snapshot_id").cast("long").alias("batch_id"),
         "utm_source",
@@ -106,3 +108,13 @@ def weekly_kpi_snapshots(raw: DataFrame, batches: DataFrame) -> DataFrame:
         "engaged_users",
         "retention_users",
     )
+
+
+def user_change_feed(raw: DataFrame, batches: DataFrame, location: str) -> DataFrame:
+    """Write the users that each delivered batch added or changed, one folder ``batch_id=...`` per batch.
+
+    Other tools can take in one folder at a time. Returns all changes read back.
+    """
+    changes = user_changes(prepare_export(raw), _delivered_cutoffs(batches))
+    changes.hint("rebalance", "batch_id").write.mode("overwrite").partitionBy("batch_id").parquet(location)
+    return raw.sparkSession.read.schema(changes.schema).parquet(location).select(*changes.columns)

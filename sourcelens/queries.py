@@ -1,7 +1,7 @@
 """Ready-to-run queries over a folder of export tables.
 
 Each function takes a SparkSession and the folder holding ``crm_export``,
-``export_files`` and ``export_batches`` as Parquet, and returns a DataFrame.
+``export_files``, ``export_batches`` and ``source_spend`` as Parquet, and returns a DataFrame.
 They wire the sources to the operators with default parameters; the operators
 themselves take DataFrames and can be composed freely.
 """
@@ -26,6 +26,7 @@ from sourcelens.sources.export import load_table
 EXPORT = "crm_export"
 FILES = "export_files"
 BATCHES = "export_batches"
+SPEND = "source_spend"
 
 # Default cutoffs for the two-cutoff comparison: mid-year and year end of 2024.
 DEFAULT_CUTOFFS = ("2024-06-30 23:59:59", "2024-12-31 23:59:59")
@@ -107,6 +108,35 @@ def weekly_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return R.weekly_retention_cohorts(model(spark, folder))
 
 
+def cohort_retention_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return R.cohort_retention_rates(model(spark, folder))
+
+
+def source_quality_score(spark: SparkSession, folder: str) -> DataFrame:
+    return R.source_quality_score(model(spark, folder))
+
+
+def reactivated_users_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    return R.reactivated_users_by_source(model(spark, folder))
+
+
+def acquisition_cost_report(spark: SparkSession, folder: str) -> DataFrame:
+    from sourcelens.operators.spending import acquisition_cost_report as op
+
+    return op(model(spark, folder), load_table(spark, folder, SPEND))
+
+
+def attribution_gap_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the audit and its summary per cause; returns the audit read back."""
+    from sourcelens.operators.spending import attribution_gap_audit as op, attribution_gap_summary
+    from sourcelens.plans.report import write_table
+
+    location = _work(spark, "attribution_gaps")
+    audit = write_table(op(model(spark, folder)), f"{location}/users")
+    write_table(attribution_gap_summary(audit), f"{location}/causes")
+    return audit
+
+
 def daily_active_contacts_by_source(spark: SparkSession, folder: str) -> DataFrame:
     return R.daily_active_contacts_by_source(model(spark, folder))
 
@@ -399,6 +429,12 @@ def weekly_kpi_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return op(export(spark, folder), load_table(spark, folder, BATCHES))
 
 
+def user_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    from sourcelens.plans.batches import user_change_feed as op
+
+    return op(export(spark, folder), load_table(spark, folder, BATCHES), _work(spark, "user_changes"))
+
+
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     from sourcelens.operators.cleaning import RAW_TEXT_COLUMNS as cols
     from sourcelens.sources.export import parse_export_bodies
