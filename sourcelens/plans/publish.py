@@ -89,11 +89,12 @@ def list_model_tables(spark: SparkSession, location: str, database: str = DEFAUL
 def query_model(spark: SparkSession, location: str, sql: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Run SQL over the published model (tables named unqualified, as in ``SELECT * FROM metrics``)."""
     register_model(spark, location, database)
+    before = spark.catalog.currentDatabase()
     spark.catalog.setCurrentDatabase(database)
     try:
         return spark.sql(sql)
     finally:
-        spark.catalog.setCurrentDatabase("default")
+        spark.catalog.setCurrentDatabase(before)
 
 
 # The five largest sources by volume with their rates, from the published metrics table.

@@ -455,16 +455,26 @@ def csv_acquisition_report(spark: SparkSession, folder: str) -> DataFrame:
     return op(spark, load_table(spark, folder, FILES), _work(spark, "csv_report"))
 
 
+def _learned_tables(result, location: str) -> DataFrame:
+    """Write a learned result's rows and, beside them, its held-out figures; returns the rows read back."""
+    from sourcelens.plans.report import write_table
+
+    spark = result.rows.sparkSession
+    figures = [(name, float(value)) for name, value in result.metrics.items()]
+    write_table(spark.createDataFrame(figures, "metric string, value double"), f"{location}/metrics")
+    return write_table(result.rows, f"{location}/rows")
+
+
 def retention_propensity(spark: SparkSession, folder: str) -> DataFrame:
     from sourcelens.operators.learning import retention_propensity as op
 
-    return op(model(spark, folder)).rows
+    return _learned_tables(op(model(spark, folder)), _work(spark, "retention_propensity"))
 
 
 def unknown_source_classifier(spark: SparkSession, folder: str) -> DataFrame:
     from sourcelens.operators.learning import unknown_source_classifier as op
 
-    return op(model(spark, folder)).rows
+    return _learned_tables(op(model(spark, folder)), _work(spark, "source_classifier"))
 
 
 def engagement_segments(spark: SparkSession, folder: str) -> DataFrame:
