@@ -5,14 +5,16 @@ tokens. Three figures show where a text is not prose: characters per token, the
 share of characters that fall back to single bytes, and the entropy of the
 tokens. Entropy grows with length, so it is taken over stretches of 100 tokens
 and averaged. Each script has a band of accepted values; a language can have its own.
+``fit_band`` sets the lower limits of a band from documents known to be good.
 
 The figures come from one pass over each text, without a shuffle.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -37,6 +39,10 @@ class Band:
 
 # Scripts by the lead bytes of their letters in UTF-8, with the band for each. Long words of
 # ordinary prose reach 5 characters a token; entropy over 100 tokens can be at most 6.6 bits.
+# The least entropy for latin comes from fit_band over 1,578 good documents in English, French,
+# German and Spanish. They have 1.81 characters a token or more; the limit lies lower, for languages
+# with shorter tokens such as Turkish (1.9), but above random letters (1.55). The other bands are
+# wide, for want of documents known to be good.
 SCRIPTS = {
     "latin": ((0x41, 0x5A), (0x61, 0x7A), (0xC3, 0xC9)),
     "greek": ((0xCE, 0xCF),),
@@ -46,7 +52,7 @@ SCRIPTS = {
     "east_asian": ((0xE3, 0xED),),
 }
 BANDS = {
-    "latin": Band(1.3, 9.0, 0.1, 5.1),
+    "latin": Band(1.6, 9.0, 0.1, 5.38),
     "greek": Band(0.6, 6.0, 0.3, 4.0),
     "cyrillic": Band(1.0, 8.0, 0.2, 4.5),
     "semitic": Band(0.5, 6.0, 0.5, 3.5),
@@ -125,6 +131,20 @@ def _judged(docs: DataFrame, model: bytes, text: str, lang: str | None, bands: d
     return judged.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(odd, F.lit(False)))
 
 
+def fit_band(good: DataFrame, band: Band, loss: float = 0.002, sample: int = 10_000) -> Band:
+    """``band`` with lower limits that each reject about a share ``loss`` of good documents.
+
+    ``good`` has the measures of documents of one script or language that are known to be
+    good and pass the base rules, as ``judge_quality`` returns them. At most ``sample`` of
+    them are used, chosen by their measures' hash. Limits are rounded down to hundredths.
+    """
+    measures = good.select("chars_per_token", "token_entropy")
+    chosen = measures.orderBy(F.xxhash64(*measures.columns)).limit(sample)
+    limits = chosen.agg(*(F.percentile(c, F.lit(loss)) for c in measures.columns)).first()
+    chars, entropy = (old if new is None else math.floor(100 * new) / 100 for new, old in zip(limits, (band.least_chars, band.least_entropy)))
+    return replace(band, least_chars=chars, least_entropy=entropy)
+
+
 def judge_quality(
     docs: DataFrame, model: bytes, doc_id: str = "doc_id", text: str = "text", lang: str | None = None, bands: dict[str, Band] = BANDS, min_words: int = 50
 ) -> DataFrame:

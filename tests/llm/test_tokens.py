@@ -149,3 +149,21 @@ def test_bands_by_language(table):
     docs = table([PROSE, PROSE]).selectExpr("doc_id", "text", "if(doc_id = 0, 'xx', 'yy') AS lang")
     model = tokenizer_file("piece_bpe_32k.model")
     assert {r.doc_id for r in fertility.keep_good_documents(docs, model, lang="lang", bands=strict).collect()} == {1}
+
+
+def test_junk_near_prose_is_rejected(table):
+    """Made-up junk: prose with symbols stuck to its words, and random letters."""
+    rng = random.Random(7)
+    words = PROSE.split()
+    stuck = " ".join(w + rng.choice(["$$$", "%%%", "&&&", "###", "***"]) * (rng.random() < 0.5) for w in words)
+    letters = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randrange(2, 10))) for _ in range(200))
+    rows = fertility.judge_quality(table([PROSE, stuck, letters]), tokenizer_file("piece_bpe_32k.model")).orderBy("doc_id").collect()
+    assert rows[1].token_entropy > 5.1 and rows[2].chars_per_token > 1.3
+    assert [(r.base_failed, r.kept) for r in rows] == [(False, True), (False, False), (False, False)]
+
+
+def test_band_fitted_to_good_documents(spark):
+    good = spark.createDataFrame([(2 + i / 1000, 5 + i / 1000 if i else None) for i in range(1001)], "chars_per_token double, token_entropy double")
+    old = fertility.Band(1, 9, 0.1, 4)
+    assert fertility.fit_band(good, old, loss=0.1) == fertility.Band(2.1, 9, 0.1, 5.1)
+    assert fertility.fit_band(good.limit(0), old) == old
