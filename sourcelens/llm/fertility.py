@@ -12,7 +12,10 @@ The figures come from one pass over each text, without a shuffle.
 
 from __future__ import annotations
 
+import functools
 import math
+import sys
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -37,20 +40,22 @@ class Band:
     least_entropy: float
 
 
-# Scripts by the lead bytes of their letters in UTF-8, with the band for each. Long words of
-# ordinary prose reach 5 characters a token; entropy over 100 tokens can be at most 6.6 bits.
-# The least entropy for latin comes from fit_band over 1,578 good documents in English, French,
-# German and Spanish. They have 1.81 characters a token or more; the limit lies lower, for languages
-# with shorter tokens such as Turkish (1.9), but above random letters (1.55). The other bands are
-# wide, for want of documents known to be good.
+# Scripts by the first word in the Unicode names of their letters; letters of all others count as "other".
 SCRIPTS = {
-    "latin": ((0x41, 0x5A), (0x61, 0x7A), (0xC3, 0xC9)),
-    "greek": ((0xCE, 0xCF),),
-    "cyrillic": ((0xD0, 0xD3),),
-    "semitic": ((0xD7, 0xDB),),
-    "indic": ((0xE0, 0xE1),),
-    "east_asian": ((0xE3, 0xED),),
+    "latin": ("LATIN",),
+    "greek": ("GREEK",),
+    "cyrillic": ("CYRILLIC",),
+    "semitic": ("ARABIC", "HEBREW", "SYRIAC"),
+    "indic": ("BENGALI", "DEVANAGARI", "GUJARATI", "GURMUKHI", "KANNADA", "MALAYALAM", "ORIYA", "SINHALA", "TAMIL", "TELUGU"),
+    "east_asian": ("BOPOMOFO", "CJK", "FULLWIDTH", "HALFWIDTH", "HANGUL", "HIRAGANA", "KATAKANA"),
 }
+SCRIPT_NAMES = ("none", *SCRIPTS, "other")
+# Long words of ordinary prose reach 5 characters a token; entropy over 100 tokens can be at most 6.6 bits.
+# The least entropy for latin comes from fit_band over 1,578 good documents in English, French,
+# German and Spanish. They have 1.81 characters a token or more; the limit lies lower, for languages
+# with shorter tokens such as Turkish (1.9), but above random letters (1.55). The other scripts' bands
+# are wide, for want of documents known to be good. Prose has letters, so a text with none, such as a page
+# of numbers (0.9 characters a token, 3.4 bits), gets no wider band than latin.
 BANDS = {
     "latin": Band(1.6, 9.0, 0.1, 5.38),
     "greek": Band(0.6, 6.0, 0.3, 4.0),
@@ -58,17 +63,26 @@ BANDS = {
     "semitic": Band(0.5, 6.0, 0.5, 3.5),
     "indic": Band(0.2, 6.0, 0.9, 3.0),
     "east_asian": Band(0.3, 4.0, 0.8, 3.5),
-    "none": Band(0.0, 99.0, 1.0, 0.0),
+    "other": Band(0.2, 6.0, 0.9, 3.0),
+    "none": Band(1.6, 9.0, 0.1, 5.38),
 }
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, chars_per_token double, byte_share double, token_entropy double, script string"
 
 
-def script_of(text: bytes) -> str:
+@functools.cache
+def _script_numbers() -> np.ndarray:
+    """For every code point the place of its script in SCRIPT_NAMES, 0 where it is no letter."""
+    numbers = {word: SCRIPT_NAMES.index(name) for name, words in SCRIPTS.items() for word in words}
+    other = SCRIPT_NAMES.index("other")
+    letters = (unicodedata.name(c, "").split(" ")[0] if c.isalpha() else None for c in map(chr, range(sys.maxunicode + 1)))
+    return np.fromiter((0 if x is None else numbers.get(x, other) for x in letters), np.uint8, sys.maxunicode + 1)
+
+
+def script_of(text: str) -> str:
     """The script with the most letters, or none."""
-    counts = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
-    letters = {name: sum(int(counts[a : b + 1].sum()) for a, b in ranges) for name, ranges in SCRIPTS.items()}
-    best = max(letters, key=letters.get)
-    return best if letters[best] else "none"
+    points = np.frombuffer(text.encode(), np.uint8) if text.isascii() else np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    letters = np.bincount(_script_numbers()[points], minlength=len(SCRIPT_NAMES))[1:]
+    return SCRIPT_NAMES[letters.argmax() + 1] if letters.any() else "none"
 
 
 def stretch_entropy(ids: np.ndarray) -> float | None:
@@ -106,11 +120,12 @@ def _measures(model: bytes):
             out = []
             for texts in in_chunks(batch):
                 for text, rows in zip(texts, table.rows(texts)):
-                    ids, chars = table.ids(rows), len(text.translate(None, b" \t\n\v\f\r").decode())
+                    ids, letters = table.ids(rows), text.translate(None, b" \t\n\v\f\r").decode()
+                    chars = len(letters)
                     lines = [x for x in text.split(b"\n") if x.strip()]
                     out.append((
                         len(rows), chars, len(text) - len(text.translate(None, SYMBOLS)), len(lines) - len(set(lines)), repeated_words(rows),
-                        chars / len(ids) if len(ids) else None, float(is_byte[ids].mean()) if len(ids) else None, stretch_entropy(ids), script_of(text),
+                        chars / len(ids) if len(ids) else None, float(is_byte[ids].mean()) if len(ids) else None, stretch_entropy(ids), script_of(letters),
                     ))
             yield pd.DataFrame(out, columns=names)
 

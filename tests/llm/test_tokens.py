@@ -162,6 +162,20 @@ def test_junk_near_prose_is_rejected(table):
     assert [(r.base_failed, r.kept) for r in rows] == [(False, True), (False, False), (False, False)]
 
 
+def test_every_script_has_a_band(table):
+    """Made-up pages of numbers, symbols and emoji are rejected; Armenian and Georgian prose stays, with a Latin letter or without."""
+    rng = random.Random(2)
+    armenian = "Բոլոր մարդիկ ծնվում են ազատ ու հավասար իրենց արժանապատվությամբ ու իրավունքներով։ Նրանք ունեն բանականություն ու խիղճ և միմյանց պետք է եղբայրաբար վերաբերվեն։"
+    georgian = "ყველა ადამიანი იბადება თავისუფალი და თანასწორი თავისი ღირსებითა და უფლებებით. მათ მინიჭებული აქვთ გონება და სინდისი და ერთმანეთის მიმართ უნდა იქცეოდნენ ძმობის სულისკვეთებით."
+    numbers = " ".join(str(rng.randrange(10**6)) for _ in range(200))
+    symbols = " ".join("".join(rng.choices("!#$%&()*+,-./:;<=>?@[]^_{|}~", k=rng.randrange(2, 7))) for _ in range(200))
+    faces = " ".join("".join(chr(rng.randrange(0x1F600, 0x1F640)) for _ in range(3)) for _ in range(100))
+    texts = [numbers, symbols, faces, f"{numbers} a", armenian, f"{armenian} A", georgian, "·" * 400]
+    rows = fertility.judge_quality(table(texts), tokenizer_file("piece_bpe_32k.model"), min_words=1).orderBy("doc_id").collect()
+    assert [r.script for r in rows] == ["none", "none", "none", "latin", "other", "other", "other", "none"]
+    assert [r.kept for r in rows] == [False] * 4 + [True] * 3 + [False]
+
+
 def test_band_fitted_to_good_documents(spark):
     good = spark.createDataFrame([(2 + i / 1000, 5 + i / 1000 if i else None) for i in range(1001)], "chars_per_token double, token_entropy double")
     old = fertility.Band(1, 9, 0.1, 4)
