@@ -124,7 +124,8 @@ def judge_urls(
     split = _words_of(segmenter)
     urls = pages.select(F.col(page_id).alias("id"), host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
     read = urls.withColumn("words", split("host", "path"))
-    examples = read.select("words", F.arrays_overlap("words", F.array(*map(F.lit, unwanted))).alias("block"))
+    listed_words = F.array(*(F.lit(mark + w) for w in unwanted for mark in ("", "/")))
+    examples = read.select("words", F.arrays_overlap("words", listed_words).alias("block"))
     prior, weights = learn_weights(examples)
     shared = spark.sparkContext.broadcast(weights)
 

@@ -115,6 +115,18 @@ def test_urls(spark):
     assert url_filter.judge_urls(pages.limit(0), [], []).collect() == []
 
 
+def test_urls_with_unwanted_words_in_the_path_only(spark):
+    """Made-up urls on ordinary hosts."""
+    names = ["river", "garden", "music", "travel", "kitchen", "school"]
+    good = [f"http://{a}.example.org/{b}/notes" for a in names for b in names]
+    bad = [f"http://{a}.example.org/casino/poker/bonus" for a in names]
+    urls = [*good, *bad, "http://river.example.org/bonus/bonus"]
+    html = " ".join([*names, "notes", "casino", "poker", "bonus"] * 9)
+    pages = spark.createDataFrame([(i, u, html) for i, u in enumerate(urls)], "page_id long, url string, html string")
+    found = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, [], []).collect()}
+    assert [found[i] for i in range(len(urls))] == ["allow"] * len(good) + ["block"] * (len(bad) + 1)
+
+
 def test_segmentation_finds_the_likeliest_words():
     split = url_filter.Segmenter({"free": 50, "dom": 5, "freedom": 60, "bets": 20, "now": 40, "a": 90}).split
     assert (split("freebetsnow"), split("freedom"), split("")) == (("free", "bets", "now"), ("freedom",), ())
