@@ -8,6 +8,9 @@ Viterbi). A multinomial naive Bayes model then weighs the words of host and path
 The model learns from the urls at hand: those with a word from a short list of unwanted
 words are its examples of what to block, the others of what to allow. It so finds
 further words that keep company with the listed ones.
+
+Word counts and weights are tables without a bound on their size. Urls are judged in
+batches, and a task gets only the entries that occur in its batch.
 """
 
 from __future__ import annotations
@@ -17,17 +20,19 @@ import math
 import re
 from collections.abc import Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from sourcelens.session import checkpoint_root
 
 # Words that mark advertising, gambling, adult and spam sites.
 UNWANTED = (
     "ads", "adult", "bet", "bets", "betting", "casino", "escort", "gambling", "jackpot", "loans", "lottery", "payday",
     "pharmacy", "pills", "poker", "porn", "sex", "slots", "spam", "tracker", "tracking", "viagra", "warez", "xxx",
 )
-MAX_WORDS = 100_000
-MAX_FEATURES = 200_000
+BATCH_URLS = 1000
 LONGEST_WORD = 20
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -55,8 +60,9 @@ def longest_rule(host: Column, path: Column, rules: Sequence[str]) -> Column:
 class Segmenter:
     """Splits letters that run together into the likeliest words."""
 
-    def __init__(self, counts: dict[str, int]):
-        total = sum(counts.values()) or 1
+    def __init__(self, counts: dict[str, int], total: int | None = None):
+        """``total`` is that of all words, where ``counts`` has only those that can occur."""
+        total = total or sum(counts.values()) or 1
         self.scores = {w: math.log(n / total) for w, n in counts.items() if n}
         # A string that is no word gets less likely tenfold with each letter.
         self.unknown = [math.log(10 / total) - n * math.log(10) for n in range(LONGEST_WORD + 1)]
@@ -75,32 +81,58 @@ class Segmenter:
             end = back[end]
         return tuple(reversed(words))
 
-    def words(self, host: str, path: str) -> list[str]:
-        """The words of a host, and those of a path marked as such."""
-        names = [(mark, name) for mark, part in (("", host), ("/", path.lower())) for name in re.findall("[a-z]+", part)]
-        return [mark + w for mark, name in names for w in self.split(name)]
+    def words(self, names: Sequence[str]) -> list[str]:
+        """The words of all names; those of a name marked with / are marked as well."""
+        return [name[: name.startswith("/")] + w for name in names for w in self.split(name.removeprefix("/"))]
+
+
+def names_of(host: Column, path: Column) -> Column:
+    """The runs of letters in host and path, in lower case; those of the path are marked with /."""
+    own, below = (F.regexp_extract_all(F.lower(part), F.lit("([a-z]+)")) for part in (host, path))
+    return F.concat(own, F.transform(below, lambda name: F.concat(F.lit("/"), name)))
 
 
-def common_words(texts: DataFrame, max_words: int = MAX_WORDS) -> dict[str, int]:
-    """The most frequent words of A-Z in the only column of ``texts``, with their counts."""
+def word_counts(texts: DataFrame) -> DataFrame:
+    """(word, n) for all words of A-Z in the only column of ``texts``."""
     words = texts.toDF("text").select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(f"[a-z]{{1,{LONGEST_WORD}}}"), F.lit(0))).alias("word"))
-    top = words.groupBy("word").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "word").limit(max_words)
-    return {r["word"]: r["n"] for r in top.collect()}
+    return words.groupBy("word").agg(F.count("*").alias("n"))
 
 
-def learn_weights(examples: DataFrame, max_features: int = MAX_FEATURES) -> tuple[float, dict[str, float]]:
-    """Naive Bayes log odds for blocking: the prior, and the weight of every word.
+def learn_weights(examples: DataFrame) -> tuple[float, DataFrame]:
+    """Naive Bayes log odds for blocking: the prior, and (word, weight) for every word.
 
-    ``examples`` has an array ``words`` and a boolean ``block``. The most frequent words are
-    kept. With examples of one kind only, that kind always wins.
+    ``examples`` has an array ``words`` and a boolean ``block``. With examples of one
+    kind only, that kind always wins.
     """
     kinds = {r["block"]: r["count"] for r in examples.groupBy("block").count().collect()}
     prior = math.log((kinds.get(True, 0) + 1e-9) / (kinds.get(False, 0) + 1e-9))
     per_word = examples.select("block", F.explode("words").alias("word")).groupBy("word")
     counts = per_word.agg(F.count_if("block").alias("block"), F.count_if(~F.col("block")).alias("allow"))
-    rows = counts.orderBy(F.desc(F.col("block") + F.col("allow")), "word").limit(max_features).collect()
-    total = {k: sum(r[k] for r in rows) + len(rows) for k in ("block", "allow")}
-    return prior, {r["word"]: math.log((r["block"] + 1) / total["block"]) - math.log((r["allow"] + 1) / total["allow"]) for r in rows}
+    total = counts.agg(*(F.coalesce(F.sum(k), F.lit(0)) + F.count("*") for k in ("block", "allow"))).first()
+    block, allow = (F.log((F.col(k) + 1) / F.lit(float(n or 1))) for k, n in zip(("block", "allow"), total))
+    return prior, counts.select("word", (block - allow).alias("weight"))
+
+
+def _substrings(names: str) -> Column:
+    """All runs of letters in ``names`` that can be a word."""
+    pieces = f"transform(sequence(1, length(x)), i -> transform(sequence(1, least({LONGEST_WORD}, length(x) - i + 1)), n -> substr(x, i, n)))"
+    return F.expr(f"array_distinct(flatten(transform(array_distinct(transform({names}, y -> ltrim('/', y))), x -> flatten({pieces}))))")
+
+
+def _with_entries(urls: DataFrame, needed: Column, table: DataFrame, name: str, kind: T.DataType, compute) -> DataFrame:
+    """``urls`` with a column ``name``: ``compute`` of their column before it and the entries of ``table`` that their batch needs.
+
+    ``needed`` gives the words to look up for each url, ``table`` has a word and its value.
+    """
+    entries = urls.select(F.col("batch").alias("needed_in"), F.explode(needed).alias("word")).distinct().join(table, "word")
+    source, value = urls.columns[-1], table.columns[1]
+
+    def batch(rows: pa.Table, known: pa.Table) -> pa.Table:
+        found = dict(zip(known.column("word").to_pylist(), known.column(value).to_pylist()))
+        values = pa.array(compute(rows.column(source).to_pylist(), found), pa.float64() if kind == T.DoubleType() else pa.list_(pa.string()))
+        return rows.append_column(name, values)
+
+    return urls.groupBy("batch").cogroup(entries.groupBy("needed_in")).applyInArrow(batch, T.StructType([*urls.schema, T.StructField(name, kind)]))
 
 
 def judge_urls(
@@ -117,33 +149,29 @@ def judge_urls(
     A url that is null or has no :// has neither host nor path; without words, it is allowed.
     ``block_score`` is the model's log odds, also where a rule decides.
     """
-    spark = pages.sparkSession
-    counts = common_words(pages.select(html))
-    listed = max(1, sum(counts.values()) // 100_000)
-    segmenter = spark.sparkContext.broadcast(counts | {w: max(listed, counts.get(w, 0)) for w in unwanted})
-    split = _words_of(segmenter)
-    urls = pages.select(F.col(page_id).alias("id"), host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
-    read = urls.withColumn("words", split("host", "path"))
+    checkpoint_root(pages.sparkSession)
+    counts = word_counts(pages.select(html)).checkpoint()
+    all_words = counts.agg(F.sum("n")).first()[0] or 0
+    least = max(1, all_words // 100_000)
+    batches = -(-pages.count() // BATCH_URLS) or 1
+    urls = pages.select(
+        F.pmod(F.xxhash64(page_id, url), F.lit(batches)).alias("batch"), F.col(page_id).alias("id"), host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path")
+    ).withColumn("names", names_of(F.col("host"), F.col("path")))
+
+    def split(names: list[list[str]], known: dict[str, int]) -> list[list[str]]:
+        # Listed words count as known even where no page has them.
+        segmenter = Segmenter(known | {w: max(least, known.get(w, 0)) for w in unwanted}, all_words + least * len(unwanted))
+        return [segmenter.words(x) for x in names]
+
+    read = _with_entries(urls, _substrings("names"), counts, "words", T.ArrayType(T.StringType()), split).drop("names").checkpoint()
     listed_words = F.array(*(F.lit(mark + w) for w in unwanted for mark in ("", "/")))
-    examples = read.select("words", F.arrays_overlap("words", listed_words).alias("block"))
-    prior, weights = learn_weights(examples)
-    shared = spark.sparkContext.broadcast(weights)
+    prior, weights = learn_weights(read.select("words", F.arrays_overlap("words", listed_words).alias("block")))
 
-    @F.pandas_udf("double")
-    def score(words: pd.Series) -> pd.Series:
-        known = shared.value
-        return pd.Series([prior + sum(known.get(w, 0.0) for w in x) if len(x) else None for x in words], dtype="float64")
+    def score(words: list[list[str]], known: dict[str, float]) -> list[float | None]:
+        return [prior + sum(known[w] for w in x) if x else None for x in words]
 
-    judged = read.withColumn("block_score", score("words")).withColumn("rule", longest_rule(F.col("host"), F.col("path"), [*block, *allow]))
+    scored = _with_entries(read, F.col("words"), weights, "block_score", T.DoubleType(), score)
+    judged = scored.withColumn("rule", longest_rule(F.col("host"), F.col("path"), [*block, *allow]))
     ruled = F.when(F.col("rule").isin(*block), "block").when(F.col("rule").isNotNull(), "allow")
     verdict = F.coalesce(ruled, F.when(F.col("block_score") > 0, "block").otherwise("allow"))
     return judged.select(F.col("id").alias(page_id), "host", "path", "rule", verdict.alias("verdict"), "block_score")
-
-
-def _words_of(counts):
-    @F.pandas_udf("array<string>")
-    def words(hosts: pd.Series, paths: pd.Series) -> pd.Series:
-        segmenter = Segmenter(counts.value)
-        return pd.Series([segmenter.words(h, p) for h, p in zip(hosts, paths)], dtype=object)
-
-    return words

@@ -127,6 +127,15 @@ def test_urls_with_unwanted_words_in_the_path_only(spark):
     assert [found[i] for i in range(len(urls))] == ["allow"] * len(good) + ["block"] * (len(bad) + 1)
 
 
+def test_rare_words_split_hosts(spark):
+    """Made-up pages where 110,000 words are more frequent than zebra and lion."""
+    common = " ".join(f"{i:06}" for i in range(110_000)).translate(str.maketrans("0123456789", "qjxzvkwyfb"))
+    urls = ["http://zebralion.org/", *["http://zebrapoker.org/"] * 12, *(f"http://{w}.org/" for w in ("river", "garden", "music", "travel", "kitchen", "school"))]
+    pages = spark.createDataFrame([(i, u, common if i > 12 else "" if i else "zebra lion") for i, u in enumerate(urls)], "page_id long, url string, html string")
+    found = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, [], []).collect()}
+    assert [found[i] for i in range(len(urls))] == ["block"] * 13 + ["allow"] * 6
+
+
 def test_segmentation_finds_the_likeliest_words():
     split = url_filter.Segmenter({"free": 50, "dom": 5, "freedom": 60, "bets": 20, "now": 40, "a": 90}).split
     assert (split("freebetsnow"), split("freedom"), split("")) == (("free", "bets", "now"), ("freedom",), ())
