@@ -5,7 +5,7 @@ allowed; what it cannot fill goes to the others. Sources are split into shards o
 bounded size. Blocks of equally many words are then allotted to the shards by highest
 quotients (Sainte-Laguë), which gives whole quotas that add up exactly. A shard lays
 out its documents in a seeded order, repeats them as often as the quota covers all of its
-blocks, and takes the rest as one run of blocks from a seeded start; so at most two
+words, and takes the rest as one run of words from a seeded start; so at most two
 documents of a shard are cut.
 """
 
@@ -99,14 +99,13 @@ def plan_mix(
     plan = []
     for s, quota in zip(shards, quotas):
         blocks = -(-s["words"] // BLOCK_WORDS)
-        repeats, more = divmod(min(quota, max_repeats * blocks), blocks)
+        repeats, run = divmod(min(quota * BLOCK_WORDS, max_repeats * s["words"]), s["words"])
         first = int(np.random.default_rng([seed, s["source_no"], s["shard"]]).integers(blocks))
-        run = min(more * BLOCK_WORDS, s["words"])
         plan.append((s["source_no"], s["shard"], repeats, first * BLOCK_WORDS, run, s["words"]))
     quota_table = spark.createDataFrame(plan, "source_no long, shard long, whole long, run_start long, run_words long, words long")
     up_to = F.sum("size").over(Window.partitionBy("source_no", "shard").orderBy("order", F.col(f"row.`{doc_id}`"), "size").rowsBetween(Window.unboundedPreceding, 0))
     laid_out = dealt.withColumn("start", up_to - F.col("size")).join(quota_table, ["source_no", "shard"], "left")
-    # The run of blocks, seen from the document's first word, ahead of it or wrapped around the end of the shard.
+    # The run of words, seen from the document's first word, ahead of it or wrapped around the end of the shard.
     ahead = F.greatest(F.lit(0), F.col("run_start") - F.col("start"))
     before_end = F.greatest(F.lit(0), F.least(F.col("start") + F.col("size"), F.col("run_start") + F.col("run_words")) - F.greatest("start", "run_start"))
     wrapped = F.greatest(F.lit(0), F.least(F.col("start") + F.col("size"), F.col("run_start") + F.col("run_words") - F.col("words")) - F.col("start"))

@@ -54,6 +54,12 @@ def test_mix_comes_near_its_targets(table, odd_texts):
     assert {r.doc_id: r.taken for r in rows if r.taken} == dict(words)
 
 
+def test_small_source_reaches_its_target(table):
+    docs = mixing.with_word_counts(table(["w " * 100, "w " * 5000], sources=["a", "b"]))
+    small = mixing.plan_mix(docs, weights=(1, 1)).where("source = 'a'").first()
+    assert small.target == 300 and abs(small.taken - 300) <= mixing.BLOCK_WORDS
+
+
 def test_mix_of_nothing(table):
     assert mixing.plan_mix(mixing.with_word_counts(table([]))).collect() == []
     assert mixing.mix_documents(table([None, ""])).collect() == []
