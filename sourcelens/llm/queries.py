@@ -9,7 +9,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sourcelens.llm import fertility, line_dedup, mixing, packing, simhash, substring_dedup, token_files, unigram_tokens, url_filter
+from sourcelens.llm import (
+    exact_dedup,
+    fertility,
+    lexical_search,
+    line_dedup,
+    mixing,
+    packing,
+    simhash,
+    substring_dedup,
+    token_files,
+    unigram_tokens,
+    url_filter,
+)
 from sourcelens.llm.word_tokens import tokenizer_file
 from sourcelens.session import work_location
 
@@ -76,3 +88,14 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Block or allow every page by its url: by rule where one fits, else by its words."""
     pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", "html")
     return url_filter.judge_urls(pages, block=("net/", "example.com/de/"), allow=("example.net/en/", "org/fr/"))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are equal up to white space, and which one of each group stays."""
+    return exact_dedup.find_exact_copies(_documents(spark, folder))
+
+
+def ranked_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 best documents for every benchmark item."""
+    items = spark.read.parquet(f"{folder}/benchmark.parquet").select("item_id", "text")
+    return lexical_search.search(_documents(spark, folder), items)
