@@ -2,7 +2,7 @@
 
 None of the tokenizers used here joins anything across ASCII white space, so a
 text's ids are its words' ids in a row. Texts repeat their words, so each Python
-worker encodes a word once and keeps its ids, up to a bounded number of words.
+worker encodes a word once and keeps its ids. When they take too much memory, the words met least go.
 Words are found and numbered a chunk of texts at a time, without a Python object for each.
 """
 
@@ -16,7 +16,9 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-MAX_WORDS = 350_000
+# The memory of all words kept by a worker, and what a word takes beside its text and ids.
+TABLE_BYTES = 56 << 20
+WORD_BYTES = 150
 CHUNK_BYTES = 2_000_000
 
 
@@ -56,13 +58,24 @@ class WordTokens:
     """
 
     def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], end_id: int = 0, fold: bool = False):
-        self.encode, self.end_id, self.fold = encode, end_id, fold
-        self._forget()
+        self.encode, self.fold = encode, fold
+        self.known: dict[bytes, int] = {}  # in the order of their rows
+        self.flat = np.array([end_id], np.uint16)
+        self.starts, self.sizes = np.zeros(1, np.int64), np.ones(1, np.int64)
+        self.memory, self.met = np.zeros(1, np.int64), np.zeros(1, np.int64)
 
     def _forget(self) -> None:
-        self.known: dict[bytes, int] = {}
-        self.flat = np.array([self.end_id], np.uint16)
-        self.starts, self.sizes = np.zeros(1, np.int64), np.ones(1, np.int64)
+        """Keep the words met in most chunks, up to half of the memory. Earlier meetings count half from now on."""
+        by_use = np.argsort(-self.met[1:], kind="stable") + 1
+        kept = by_use[np.cumsum(self.memory[by_use]) <= TABLE_BYTES // 2]
+        stays = np.zeros(len(self.sizes), bool)
+        stays[kept] = stays[0] = True
+        rows = np.flatnonzero(stays)
+        words = [w for w, stay in zip(self.known, stays[1:].tolist()) if stay]
+        self.known = dict(zip(words, range(1, len(words) + 1)))
+        self.flat = self.ids(rows)
+        self.sizes, self.memory, self.met = self.sizes[rows], self.memory[rows], self.met[rows] // 2
+        self.starts = np.cumsum(self.sizes) - self.sizes
 
     def _learn(self, new: list[bytes]) -> None:
         self.known.update(zip(new, range(len(self.sizes), len(self.sizes) + len(new))))
@@ -70,11 +83,13 @@ class WordTokens:
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(sizes) - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
+        self.memory = np.concatenate([self.memory, WORD_BYTES + 2 * sizes + np.fromiter(map(len, new), np.int64, len(new))])
+        self.met = np.concatenate([self.met, np.zeros(len(new), np.int64)])
         self.flat = np.concatenate([self.flat, np.fromiter(itertools.chain.from_iterable(ids), np.uint16, int(sizes.sum()))])
 
     def rows(self, texts: list[bytes]) -> list[np.ndarray]:
         """The row of every word of each text; good until the next call."""
-        if len(self.known) > MAX_WORDS:
+        if self.memory.sum() > TABLE_BYTES:
             self._forget()
         text = np.frombuffer(b"".join(t + b"\n" for t in texts), np.uint8)
         kind = KIND[text]
@@ -89,7 +104,9 @@ class WordTokens:
         distinct = words.dictionary.to_pylist()
         if new := [w for w in distinct if w not in self.known]:
             self._learn(new)
-        rows = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
+        own = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
+        self.met[own] += 1
+        rows = own[words.indices.to_numpy()]
         ends = np.cumsum([len(t) + 1 for t in texts])
         return np.split(rows, np.searchsorted(np.flatnonzero(first), ends[:-1]))
 

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from sourcelens.llm import fertility, packing, token_files, unigram_tokens
+from sourcelens.llm import fertility, packing, token_files, unigram_tokens, word_tokens
 from sourcelens.llm.word_tokens import bpe_words, tokenizer_file
 
 
@@ -36,6 +36,20 @@ def test_words_encode_like_whole_texts(whole_text_ids):
         assert [*table.ids(rows), 1] == whole_text_ids(text)
 
 
+def test_a_full_word_table_keeps_the_words_met_most(monkeypatch, whole_text_ids):
+    monkeypatch.setattr(word_tokens, "TABLE_BYTES", 40_000)
+    table = word_tokens._bpe_words(tokenizer_file("word_bpe_49k.json"), 1)
+    encoded, encode = [], table.encode
+    table.encode = lambda words: encoded.extend(words) or encode(words)
+    for i in range(60):
+        texts = [f"river bridge {'x' * i} " + " ".join(f"w{chr(97 + i % 26)}{chr(97 + k % 26)}{chr(97 + k // 26)}q" for k in range(60)), "old wall " * 9]
+        for text, rows in zip(texts, table.rows([t.encode() for t in texts]), strict=True):
+            assert [*table.ids(rows), *table.ids(np.zeros(1, int))] == whole_text_ids(text)
+        assert table.memory.sum() < 60_000
+    assert encoded.count("river") == encoded.count("wall") == 1
+    assert len(encoded) > len(table.known) + 1000
+
+
 def test_token_files_round_trip(spark, table, odd_texts, whole_text_ids, tmp_path):
     ids = [3 * (i * 11 % len(odd_texts)) for i in range(len(odd_texts))]
     token_files.write_token_files(table(odd_texts, ids), f"{tmp_path}/t", tokenizer_file("word_bpe_49k.json"))
