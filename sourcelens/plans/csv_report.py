@@ -1,4 +1,4 @@
-"""The whole job from delivered CSV files: parse, quarantine, model, report, publish."""
+"""The whole job from CSV files: parse, quarantine, model, report, publish."""
 
 from __future__ import annotations
 
@@ -6,11 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sourcelens.operators.cleaning import RAW_TEXT_COLUMNS
-from sourcelens.operators.kpis import KPI_COLUMNS, source_kpis
+from sourcelens.operators.kpis import source_kpis
 from sourcelens.operators.model import ExportModel
 from sourcelens.plans.publish import DEFAULT_DATABASE, table_path
 from sourcelens.plans.report import run_report, write_table
-from sourcelens.sources.export import export_file_rejects, parse_export_bodies
+from sourcelens.sources.export import export_file_rejects, malformed_records, parse_export_bodies, read_large_export
+from sourcelens.sources.large_csv import SPLIT_BYTES
+
+
+def _report(spark: SparkSession, lines: DataFrame, location: str, publish: bool, database: str) -> DataFrame:
+    run_report(spark, ExportModel(lines), location, publish, database)
+    return source_kpis(spark.read.parquet(table_path(location, "model/users" if publish else "work/users")))
 
 
 def csv_acquisition_report(
@@ -18,18 +24,29 @@ def csv_acquisition_report(
 ) -> DataFrame:
     """Parse every file body, set rejected files and malformed records aside, then run the report.
 
-    File order is (file_name, record_no); it stands in for row_order. Returns
-    the source KPIs of the accepted records.
+    File order is (file_name, record_no); it stands in for row_order. The parsed records are written
+    once, and every output starts from them. Returns the source KPIs of the accepted records.
+    """
+    parsed = write_table(parse_export_bodies(files), table_path(location, "records"))
+    write_table(export_file_rejects(files).unionByName(malformed_records(parsed)), table_path(location, "quarantine"))
+    order = F.struct("file_name", "record_no").alias("row_order")
+    return _report(spark, parsed.where("reason IS NULL").select(order, *RAW_TEXT_COLUMNS), location, publish, database)
+
+
+def large_csv_acquisition_report(
+    spark: SparkSession,
+    path: str,
+    location: str,
+    publish: bool = True,
+    database: str = DEFAULT_DATABASE,
+    split_bytes: int = SPLIT_BYTES,
+) -> DataFrame:
+    """The same job on one CSV file of any size, whose records stand in file order.
+
+    ``location`` must be new. A required column that the header lacks is an error before any work; malformed
+    records go to ``<location>/quarantine`` with a reason. Returns the source KPIs.
     """
-    parsed = parse_export_bodies(files)
-    bad_records = parsed.where(F.col("reason") == "field_count").select(
-        "file_name", "record_no", F.lit("field count differs from header").alias("reason")
-    )
-    quarantine = export_file_rejects(files).unionByName(bad_records)
-    write_table(quarantine, table_path(location, "quarantine"))
-    accepted = parsed.where(F.col("reason").isNull()).select(
-        F.struct("file_name", "record_no").alias("row_order"), *RAW_TEXT_COLUMNS
-    )
-    model = ExportModel(accepted)
-    run_report(spark, model, location, publish, database)
-    return source_kpis(spark.read.parquet(table_path(location, "model/users"))).select(*KPI_COLUMNS) if publish else source_kpis(model.users)
+    parsed = write_table(read_large_export(spark, path, table_path(location, "work/csv"), split_bytes), table_path(location, "records"))
+    write_table(malformed_records(parsed.withColumn("file_name", F.lit(path))), table_path(location, "quarantine"))
+    order = F.col("record_no").alias("row_order")
+    return _report(spark, parsed.where("reason IS NULL").select(order, *RAW_TEXT_COLUMNS), location, publish, database)

@@ -2,8 +2,21 @@
 
 from __future__ import annotations
 
+import csv
+import io
+import random
+
+import pytest
+
 from sourcelens.operators.csv_checks import export_schema_check
-from sourcelens.sources.export import EXPORT_HEADER, export_file_rejects, parse_export_bodies, read_export_csv_files
+from sourcelens.operators.cleaning import RAW_TEXT_COLUMNS
+from sourcelens.sources.export import (
+    EXPORT_HEADER,
+    export_file_rejects,
+    parse_export_bodies,
+    read_export_csv_files,
+    read_large_export,
+)
 
 HEADER = ",".join(EXPORT_HEADER)
 # Made-up file bodies for the tests.
@@ -63,9 +76,50 @@ def test_read_csv_files_from_folder(spark, tmp_path):
 
 def test_empty_files_and_stray_quotes(spark):
     """Made-up files: empty ones, a quote inside a value, and one that never closes."""
-    lines = ['1,,,size,5" pipe,9,,,h', '2,,,note,"a ""b"",\nc",9,,,h', '3,,,note,"open,9,,,h']
+    lines = ['1,,,size,5" pipe,9,,,h', '2,,,note,"a ""b"",\nc",9,,,h', '3,,,note,"open,9,,,h', "4,,,,,,,,", ""]
     files = [("empty", ""), ("blank", "\n"), ("quotes", "\n".join([HEADER, *lines]))]
     df = spark.createDataFrame(files, "file_name string, body string")
     rows = sorted(parse_export_bodies(df).collect(), key=lambda r: r.record_no)
-    assert [(r.contact_id, r.field_value, r.reason) for r in rows] == [("1", '5" pipe', None), ("2", 'a "b",\nc', None), ("3", '"open', None)]
+    assert [(r.contact_id, r.field_value, r.reason) for r in rows] == [("1", '5" pipe', None), ("2", 'a "b",\nc', None), (None, None, "open_quote")]
     assert {r.file_name for r in export_file_rejects(df).collect()} == {"empty", "blank"}
+
+
+def test_bare_carriage_returns_belong_to_values(spark):
+    body = f"{HEADER}\r\n1,,,note,a\rb,9,,,h\r\n2,,,note,c,9,,,h\r\n"
+    rows = parse_export_bodies(spark.createDataFrame([("f", body)], "file_name string, body string")).orderBy("record_no").collect()
+    assert [(r.contact_id, r.field_value, r.event_hash, r.reason) for r in rows] == [("1", "a\rb", "h", None), ("2", "c", "h", None)]
+
+
+def made_up_export(rng: random.Random, end: str) -> str:
+    """Records with every kind of quoting, line breaks inside values, blank lines and wrong field counts."""
+    pieces = ["a", "ü", "中", " ", ",", '"', "\n", "\r\n", "\r", "x" * 30]
+    out = io.StringIO()
+    writer = csv.writer(out, lineterminator=end)
+    writer.writerow([*EXPORT_HEADER[4:], " Owner ", *EXPORT_HEADER[:4]])
+    for i in range(60):
+        writer.writerow([*("".join(rng.choices(pieces, k=rng.randrange(5))) for _ in range(8 if i % 13 == 5 else 9)), i])
+        if rng.random() < 0.2:
+            out.write(end)
+        if rng.random() < 0.2:
+            out.write(f'5" pipe,a"b"",,,,,,,,{end}')
+    return out.getvalue()
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+@pytest.mark.parametrize("tail", ["", '7,"never closed,\n"",\n8,,,,,,,,,\n'])
+def test_large_file_divided_anywhere(spark, tmp_path, end, tail):
+    body = made_up_export(random.Random(len(end + tail)), end) + tail
+    (tmp_path / "export.csv").write_bytes(body.encode())
+    columns = ["record_no", *RAW_TEXT_COLUMNS, "reason"]
+    want = parse_export_bodies(spark.createDataFrame([("f", body)], "file_name string, body string")).select(*columns).orderBy("record_no").collect()
+    assert {r.reason for r in want} == {None, "field_count", *(["open_quote"] if tail else [])}
+    for split_bytes in (1 << 20, 1500, 97):
+        found = read_large_export(spark, str(tmp_path / "export.csv"), str(tmp_path / f"by-{split_bytes}"), split_bytes)
+        assert found.select(*columns).orderBy("record_no").collect() == want
+
+
+def test_large_file_without_a_required_column(spark, tmp_path):
+    (tmp_path / "export.csv").write_text(MISSING)
+    with pytest.raises(ValueError, match="Events Hash"):
+        read_large_export(spark, str(tmp_path / "export.csv"), str(tmp_path / "work"))
+    assert not (tmp_path / "work").exists()
