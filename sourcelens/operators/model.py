@@ -230,6 +230,11 @@ class ExportModel:
     rows_per_split: int = 2_000_000
     _cache: dict = field(default_factory=dict, repr=False)
 
+    @classmethod
+    def of_tables(cls, contacts: DataFrame, utm: DataFrame, events: DataFrame) -> ExportModel:
+        """A model whose tables were built before; it has no export lines."""
+        return cls(events, _cache={"contacts": contacts, "utm": utm, "event_rows": events})
+
     def _memo(self, name, build):
         if name not in self._cache:
             self._cache[name] = build()

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sourcelens.operators.cleaning import RAW_TEXT_COLUMNS
-from sourcelens.operators.kpis import source_kpis
 from sourcelens.operators.model import ExportModel
 from sourcelens.plans.publish import DEFAULT_DATABASE, table_path
 from sourcelens.plans.report import run_report, write_table
@@ -14,9 +13,20 @@ from sourcelens.sources.export import export_file_rejects, malformed_records, pa
 from sourcelens.sources.large_csv import SPLIT_BYTES
 
 
-def _report(spark: SparkSession, lines: DataFrame, location: str, publish: bool, database: str) -> DataFrame:
+def report_on_lines(spark: SparkSession, lines: DataFrame, location: str, publish: bool, database: str) -> DataFrame:
+    """Write all reports on raw export lines and return the source KPIs."""
     run_report(spark, ExportModel(lines), location, publish, database)
-    return source_kpis(spark.read.parquet(table_path(location, "model/users" if publish else "work/users")))
+    return spark.read.parquet(table_path(location, "work/metrics")).orderBy(F.desc("acquisition_volume"), "utm_source")
+
+
+def read_export(files: DataFrame, location: str) -> DataFrame:
+    """Parse every file body once; returns the accepted records with file_name and record_no.
+
+    Rejected files and malformed records go to ``<location>/quarantine`` with a reason.
+    """
+    parsed = write_table(parse_export_bodies(files), table_path(location, "records"))
+    write_table(export_file_rejects(files).unionByName(malformed_records(parsed)), table_path(location, "quarantine"))
+    return parsed.where("reason IS NULL").select("file_name", "record_no", *RAW_TEXT_COLUMNS)
 
 
 def csv_acquisition_report(
@@ -27,10 +37,9 @@ def csv_acquisition_report(
     File order is (file_name, record_no); it stands in for row_order. The parsed records are written
     once, and every output starts from them. Returns the source KPIs of the accepted records.
     """
-    parsed = write_table(parse_export_bodies(files), table_path(location, "records"))
-    write_table(export_file_rejects(files).unionByName(malformed_records(parsed)), table_path(location, "quarantine"))
+    parsed = read_export(files, location)
     order = F.struct("file_name", "record_no").alias("row_order")
-    return _report(spark, parsed.where("reason IS NULL").select(order, *RAW_TEXT_COLUMNS), location, publish, database)
+    return report_on_lines(spark, parsed.select(order, *RAW_TEXT_COLUMNS), location, publish, database)
 
 
 def large_csv_acquisition_report(
@@ -49,4 +58,4 @@ def large_csv_acquisition_report(
     parsed = write_table(read_large_export(spark, path, table_path(location, "work/csv"), split_bytes), table_path(location, "records"))
     write_table(malformed_records(parsed.withColumn("file_name", F.lit(path))), table_path(location, "quarantine"))
     order = F.col("record_no").alias("row_order")
-    return _report(spark, parsed.where("reason IS NULL").select(order, *RAW_TEXT_COLUMNS), location, publish, database)
+    return report_on_lines(spark, parsed.where("reason IS NULL").select(order, *RAW_TEXT_COLUMNS), location, publish, database)

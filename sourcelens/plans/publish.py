@@ -1,9 +1,9 @@
 """Publish the model as queryable tables and query it from later sessions.
 
-Tables are Parquet folders under one location, registered as external tables
-of a database in the session catalog. A manifest table at the location lists
-them, so any later session (or another application) can register the same
-tables again from the location alone.
+The six tables are published together as one version (see ``versions``): a reader gets all
+of them from one run, also while the next run writes or after one that stopped. They are also
+registered as views of a database in the session catalog. Any later session (or another
+application) can register the same tables again from the location alone.
 """
 
 from __future__ import annotations
@@ -14,68 +14,78 @@ from pyspark.sql import types as T
 
 from sourcelens.operators.kpis import category_shares, source_kpis
 from sourcelens.operators.model import ExportModel
+from sourcelens.plans.versions import Folder, Versions, by_table, part_of, table_sql, without_parts, write_folder
 
 # Published tables, in publishing order.
 MODEL_TABLES = ("users", "contacts", "utm", "events", "metrics", "cat_mix")
+CONTACT_TABLES = MODEL_TABLES[:4]
 DEFAULT_DATABASE = "attribution"
-MANIFEST = "_tables"
 
 PUBLISHED_SCHEMA = T.StructType(
     [T.StructField("table_name", T.StringType(), False), T.StructField("row_count", T.LongType(), False)]
 )
 
 
-def model_tables(model: ExportModel) -> dict[str, DataFrame]:
-    return {
-        "users": model.users,
-        "contacts": model.contacts,
-        "utm": model.utm,
-        "events": model.events,
-        "metrics": source_kpis(model.users),
-        "cat_mix": category_shares(model),
-    }
-
-
 def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}"
 
 
-def _register(spark: SparkSession, database: str, name: str, path: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-    spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet")
+def read_model(spark: SparkSession, location: str, version: str | None = None) -> dict[str, DataFrame]:
+    """All published tables of one version, by default the current one."""
+    return {name: spark.sql(table_sql(own)) for name, own in by_table(Versions(spark, location).folders(version)).items()}
+
 
+def write_users(model: ExportModel, location: str) -> tuple[Folder, DataFrame]:
+    """Write the users, from which metrics and reports start, and read them back."""
+    folder = write_folder(model.users, location, "users")
+    return folder, model.users.sparkSession.sql(table_sql([folder]))
 
-def publish_model(
+
+def publish_tables(
     spark: SparkSession,
     tables: dict[str, DataFrame],
     location: str,
     database: str = DEFAULT_DATABASE,
-    written: tuple[str, ...] = (),
+    written: tuple[Folder, ...] = (),
 ) -> DataFrame:
-    """Write each table to ``<location>/<name>`` (replacing it) and register it in ``database``.
+    """Publish ``tables``, and those in ``written``, as the location's new current version.
 
-    Tables named in ``written`` are already at their path and are only
-    registered. Returns (table_name, row_count) as read back from the files.
+    Earlier versions stay readable. Returns (table_name, row_count) as a later session reads them.
     """
-    rows = []
-    for name, df in tables.items():
-        path = table_path(location, name)
-        if name not in written:
-            df.write.mode("overwrite").parquet(path)
-        _register(spark, database, name, path)
-        rows.append((name, spark.read.parquet(path).count()))
-    published = spark.createDataFrame(rows, PUBLISHED_SCHEMA)
-    published.coalesce(1).write.mode("overwrite").parquet(table_path(location, MANIFEST))
-    return spark.read.parquet(table_path(location, MANIFEST))
+    Versions(spark, location).publish([*written, *(write_folder(df, location, name) for name, df in tables.items())])
+    register_model(spark, location, database)
+    return row_counts(spark, location)
+
+
+def row_counts(spark: SparkSession, location: str) -> DataFrame:
+    """(table_name, row_count) of the current version, as a new session finds it."""
+    rows = [(name, table.count()) for name, table in read_model(spark.newSession(), location).items()]
+    return spark.createDataFrame(rows, PUBLISHED_SCHEMA)
+
+
+def publish_model(spark: SparkSession, model: ExportModel, location: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Publish the six tables of ``model``; returns (table_name, row_count)."""
+    folder, users = write_users(model, location)
+    tables = {
+        "contacts": model.contacts,
+        "utm": model.utm,
+        "events": model.events,
+        "metrics": source_kpis(users),
+        "cat_mix": category_shares(model),
+    }
+    return publish_tables(spark, tables, location, database, (folder,))
 
 
 def register_model(spark: SparkSession, location: str, database: str = DEFAULT_DATABASE) -> list[str]:
-    """Register every table listed in the location's manifest; returns their names."""
-    names = [r["table_name"] for r in spark.read.parquet(table_path(location, MANIFEST)).collect()]
-    for name in names:
-        _register(spark, database, name, table_path(location, name))
-    return names
+    """Register the current version's tables in ``database``, replacing tables of their names; returns the names."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    found = by_table(Versions(spark, location).folders())
+    for name, folders in found.items():
+        full_name = f"`{database}`.`{name}`"
+        if spark.catalog.tableExists(full_name) and spark.catalog.getTable(full_name).tableType != "VIEW":
+            spark.sql(f"DROP TABLE {full_name}")
+        spark.sql(f"CREATE OR REPLACE VIEW {full_name} AS {table_sql(folders)}")
+    return list(found)
 
 
 def list_model_tables(spark: SparkSession, location: str, database: str = DEFAULT_DATABASE) -> DataFrame:
@@ -86,15 +96,15 @@ def list_model_tables(spark: SparkSession, location: str, database: str = DEFAUL
     return listed.select(F.col("tableName").alias("table_name")).where(F.col("table_name").isin(*MODEL_TABLES))
 
 
-def query_model(spark: SparkSession, location: str, sql: str, database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Run SQL over the published model (tables named unqualified, as in ``SELECT * FROM metrics``)."""
-    register_model(spark, location, database)
-    before = spark.catalog.currentDatabase()
-    spark.catalog.setCurrentDatabase(database)
-    try:
-        return spark.sql(sql)
-    finally:
-        spark.catalog.setCurrentDatabase(before)
+def query_model(spark: SparkSession, location: str, sql: str) -> DataFrame:
+    """Run SQL over the published model (tables named unqualified, as in ``SELECT * FROM metrics``).
+
+    All tables come from one version, whatever is published meanwhile.
+    """
+    session = spark.newSession()
+    for name, table in by_table(Versions(spark, location).folders()).items():
+        session.sql(table_sql(table)).createOrReplaceTempView(name)
+    return session.sql(sql)
 
 
 # The five largest sources by volume with their rates, from the published metrics table.
@@ -105,5 +115,65 @@ FROM (SELECT * FROM metrics ORDER BY acquisition_volume DESC, utm_source LIMIT 5
 """
 
 
-def top_sources_by_volume(spark: SparkSession, location: str, database: str = DEFAULT_DATABASE) -> DataFrame:
-    return query_model(spark, location, TOP_SOURCES_SQL, database)
+def top_sources_by_volume(spark: SparkSession, location: str) -> DataFrame:
+    return query_model(spark, location, TOP_SOURCES_SQL)
+
+
+def restore_model(spark: SparkSession, version: str, location: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Put readers back on an earlier version, all six tables at once; returns (table_name, row_count)."""
+    Versions(spark, location).restore(version)
+    register_model(spark, location, database)
+    return row_counts(spark, location)
+
+
+def _aggregates(spark: SparkSession, folders: list[Folder], location: str) -> list[Folder]:
+    """metrics and cat_mix as they follow from the other four tables."""
+    tables = {name: spark.sql(table_sql(own)) for name, own in by_table(folders).items()}
+    model = ExportModel.of_tables(tables["contacts"], tables["utm"], tables["events"])
+    return [write_folder(source_kpis(tables["users"]), location, "metrics"), write_folder(category_shares(model), location, "cat_mix")]
+
+
+def erase_contacts(spark: SparkSession, contacts: DataFrame, location: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Remove the contacts whose ``contact_id`` is in ``contacts`` from every version of the published model.
+
+    Only the parts that hold them are rewritten; metrics and cat_mix are computed anew. All tables
+    switch at once, then the old parts are emptied, so no stored file holds an erased contact. Stopped anywhere, the
+    next run finishes; a repeated run changes nothing. Rows without a contact stay. Returns (table_name,
+    erased_rows, row_count) of the current version.
+    """
+    versions = Versions(spark, location)
+    ids = contacts.select("contact_id").where("contact_id IS NOT NULL").distinct()
+    touched = {r[0] for r in ids.select(part_of(F.col("contact_id"))).distinct().collect()}
+    held: dict[str, dict[int, int]] = {}  # rows to erase by folder and part
+    stale = [f for f in versions.all_folders() if f.table_name in CONTACT_TABLES]
+    for folder in stale:
+        found = folder.read(spark, touched & set(folder.parts)).join(ids, "contact_id", "left_semi")
+        held[folder.path] = dict(found.groupBy("part").count().collect())
+    names = [r.version for r in versions.log().select("version").distinct().collect()]
+    current, cleaned, changed, erased = versions.current(), {}, {}, dict.fromkeys(MODEL_TABLES, 0)
+    for version in names:
+        folders = versions.folders(version)
+        own = [f for f in folders if f.table_name in CONTACT_TABLES]
+        if version == current:
+            for f in own:
+                erased[f.table_name] += sum(n for part, n in held[f.path].items() if part in f.parts)
+        if not any(set(held[f.path]) & set(f.parts) for f in own):
+            continue
+        left = []
+        for f in own:
+            parts = tuple(sorted(set(held[f.path]) & set(f.parts)))
+            if parts and (f.path, parts) not in cleaned:
+                rows = f.read(spark, parts).drop("part").join(ids, "contact_id", "left_anti")
+                cleaned[f.path, parts] = write_folder(rows.select(*spark.sql(table_sql([f])).columns), location, f.table_name)
+            left += [without_parts(f, parts), *([cleaned[f.path, parts]] if parts else [])]
+        changed[version] = left + _aggregates(spark, left, location)
+    if changed:
+        # The current version comes along, so that readers stay on it.
+        versions.commit({current: versions.folders(current), **changed}, current)
+    for folder in stale:
+        empty = spark.createDataFrame([], folder.columns)
+        for part in held[folder.path]:
+            empty.write.mode("overwrite").parquet(f"{folder.path}/part={part}")
+    register_model(spark, location, database)
+    counts = {r.table_name: r.row_count for r in row_counts(spark, location).collect()}
+    return spark.createDataFrame([(t, erased[t], counts[t]) for t in MODEL_TABLES], "table_name string, erased_rows long, row_count long")

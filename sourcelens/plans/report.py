@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from sourcelens.operators.cleaning import ORDER_COLUMN, RAW_TEXT_COLUMNS, require_columns
 from sourcelens.operators.kpis import category_shares, source_kpis
 from sourcelens.operators.model import ExportModel
-from sourcelens.plans.publish import DEFAULT_DATABASE, MODEL_TABLES, publish_model, table_path
+from sourcelens.plans.publish import DEFAULT_DATABASE, MODEL_TABLES, publish_tables, table_path, write_users
 
 REPORTS = ("per_utm_metrics", "users_table", "event_category_mix")
 
@@ -42,22 +42,18 @@ def run_report(
     location: str,
     publish: bool = True,
     database: str = DEFAULT_DATABASE,
-    cat_mix: DataFrame | None = None,
 ) -> DataFrame:
     """Write the three CSV reports (and the six model tables) under ``location``.
 
-    ``users`` feeds three outputs, so it is written once to Parquet (the
-    published table, or a work folder) and read back: the later outputs start
-    from files on shared storage instead of recomputing the model, and a lost
-    executor costs a re-read, not a rebuild. Returns (output_name, location,
-    row_count).
+    Users, metrics and the category mix feed several outputs, so each is written once
+    and read back: the later outputs start from files on shared storage instead of
+    recomputing the model, and a lost executor costs a re-read, not a rebuild. Returns
+    (output_name, location, row_count); the published tables share the model's location.
     """
     model_location = table_path(location, "model")
-    users_path = table_path(model_location, "users") if publish else table_path(location, "work/users")
-    model.users.write.mode("overwrite").parquet(users_path)
-    users = spark.read.parquet(users_path)
-    metrics = source_kpis(users)
-    mix = cat_mix if cat_mix is not None else category_shares(model)
+    users_folder, users = write_users(model, model_location if publish else table_path(location, "work"))
+    metrics = write_table(source_kpis(users), table_path(location, "work/metrics")).orderBy(F.desc("acquisition_volume"), "utm_source")
+    mix = write_table(category_shares(model), table_path(location, "work/cat_mix")).orderBy("utm_source", "event_category")
     reports = {"per_utm_metrics": (metrics, True), "users_table": (users, False), "event_category_mix": (mix, True)}
     rows = []
     for name, (df, single) in reports.items():
@@ -66,16 +62,15 @@ def run_report(
         rows.append((name, path, spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path).count()))
     if publish:
         tables = {
-            "users": users,
             "contacts": model.contacts,
             "utm": model.utm,
             "events": model.events,
             "metrics": metrics,
             "cat_mix": mix,
         }
-        published = publish_model(spark, tables, model_location, database, written=("users",))
+        published = publish_tables(spark, tables, model_location, database, (users_folder,))
         counts = {r["table_name"]: r["row_count"] for r in published.collect()}
-        rows += [(n, table_path(model_location, n), counts[n]) for n in MODEL_TABLES]
+        rows += [(n, model_location, counts[n]) for n in MODEL_TABLES]
     return spark.createDataFrame(rows, OUTPUT_SCHEMA)
 
 

@@ -1,7 +1,7 @@
 """Ready-to-run queries over a folder of export tables.
 
 Each function takes a SparkSession and the folder holding ``crm_export``,
-``export_files``, ``export_batches`` and ``source_spend`` as Parquet, and returns a DataFrame.
+``export_files``, ``file_deliveries``, ``export_batches`` and ``source_spend`` as Parquet, and returns a DataFrame.
 They wire the sources to the operators with default parameters; the operators
 themselves take DataFrames and can be composed freely.
 """
@@ -27,6 +27,7 @@ EXPORT = "crm_export"
 FILES = "export_files"
 BATCHES = "export_batches"
 SPEND = "source_spend"
+DELIVERIES = "file_deliveries"
 
 # Default cutoffs for the two-cutoff comparison: mid-year and year end of 2024.
 DEFAULT_CUTOFFS = ("2024-06-30 23:59:59", "2024-12-31 23:59:59")
@@ -340,16 +341,16 @@ def _work(spark: SparkSession, name: str) -> str:
 
 
 def publish_model(spark: SparkSession, folder: str) -> DataFrame:
-    from sourcelens.plans.publish import model_tables, publish_model as op
+    from sourcelens.plans.publish import publish_model as op
 
-    return op(spark, model_tables(model(spark, folder)), _work(spark, "model"))
+    return op(spark, model(spark, folder), _work(spark, "model"))
 
 
 def _published(spark: SparkSession, folder: str) -> str:
-    from sourcelens.plans.publish import model_tables, publish_model as op
+    from sourcelens.plans.publish import publish_model as op
 
     location = _work(spark, "model")
-    op(spark, model_tables(model(spark, folder)), location).collect()
+    op(spark, model(spark, folder), location)
     return location
 
 
@@ -436,11 +437,10 @@ def user_change_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
-    from sourcelens.operators.cleaning import RAW_TEXT_COLUMNS as cols
-    from sourcelens.sources.export import parse_export_bodies
+    """All accepted records; rejected files and malformed records are written beside them."""
+    from sourcelens.plans.csv_report import read_export as op
 
-    parsed = parse_export_bodies(load_table(spark, folder, FILES))
-    return parsed.where(F.col("reason").isNull()).select("file_name", "record_no", *cols)
+    return op(load_table(spark, folder, FILES), _work(spark, "read_export"))
 
 
 def export_schema_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -455,6 +455,34 @@ def csv_acquisition_report(spark: SparkSession, folder: str) -> DataFrame:
     return op(spark, load_table(spark, folder, FILES), _work(spark, "csv_report"))
 
 
+def file_drop_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    from sourcelens.plans.file_drop import file_drop_refresh as op
+
+    return op(spark, load_table(spark, folder, DELIVERIES), _work(spark, "file_drop"))
+
+
+def erase_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the model, then erase the contacts that dominate the export."""
+    from sourcelens.plans.publish import erase_contacts as op
+
+    return op(spark, heavy_contacts(spark, folder), _published(spark, folder))
+
+
+def restore_model_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the model before and after the largest batch, then go back to the one before."""
+    from sourcelens.plans.publish import publish_model as publish, restore_model
+    from sourcelens.plans.versions import Versions
+
+    raw, location = export(spark, folder), _work(spark, "model")
+    sizes = raw.groupBy("export_batch").agg(F.count("*").alias("lines"))
+    bad = sizes.agg(F.max(F.struct("lines", "export_batch")).alias("m")).select("m.export_batch").first()[0]
+    publish(spark, ExportModel(raw.where(F.col("export_batch") < F.lit(bad))), location)
+    good = Versions(spark, location).current()
+    after = publish(spark, ExportModel(raw.where(F.col("export_batch") <= F.lit(bad))), location)
+    restored = restore_model(spark, good, location)
+    return after.withColumnRenamed("row_count", "bad_row_count").join(restored, "table_name")
+
+
 def _learned_tables(result, location: str) -> DataFrame:
     """Write a learned result's rows and, beside them, its held-out figures; returns the rows read back."""
     from sourcelens.plans.report import write_table

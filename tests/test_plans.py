@@ -32,7 +32,7 @@ def test_published_model_lists_and_queries(spark, raw, tmp_path):
     acquisition_report(spark, raw, location, database="test_model")
     model_location = f"{location}/model"
     assert sorted(r.table_name for r in list_model_tables(spark, model_location, "test_model").collect()) == sorted(MODEL_TABLES)
-    top = top_sources_by_volume(spark, model_location, "test_model").collect()
+    top = top_sources_by_volume(spark, model_location).collect()
     kpis = source_kpis(ExportModel(raw).users).collect()[:5]
     assert [(r.position, r.utm_source, r.acquisition_volume) for r in top] == [
         (i + 1, k.utm_source, k.acquisition_volume) for i, k in enumerate(kpis)
