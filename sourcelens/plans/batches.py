@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sourcelens.operators.cleaning import ORDER_COLUMN, prepare_export
-from sourcelens.operators.kpis import source_kpis
 from sourcelens.operators.model import EVENT_COLUMNS, contact_key, event_lines
 from sourcelens.operators.skew import find_hot_keys
 from sourcelens.operators.snapshots import kpi_snapshots, user_changes
@@ -15,27 +14,21 @@ from sourcelens.plans.store import ModelStore
 
 
 def incremental_acquisition_refresh(
-    spark: SparkSession, raw: DataFrame, batch_ids: list[int], location: str, snapshot_kpis: bool = True
+    spark: SparkSession, raw: DataFrame, batch_ids: list[int], location: str
 ) -> DataFrame:
     """Merge the export one batch at a time (in batch_id order) and return the final KPIs.
 
     Batches already in the store's commit log are skipped, so a rerun after a
-    stop resumes after the last committed batch. With ``snapshot_kpis`` the
-    KPIs after each batch are written to ``<location>/kpis/commit_id=<batch>``.
+    stop resumes after the last committed batch. The store keeps the KPIs after each
+    batch (``ModelStore.source_kpis``).
     """
     lines = prepare_export(raw)
     # keys hot in the whole export bound the hot keys of every prefix of it
     hot = find_hot_keys(event_lines(lines), contact_key())
     store = ModelStore(spark, location, hot=hot)
-    done = store.committed_ids()
     for batch in sorted(batch_ids):
-        if batch in done and batch != max(done):
-            continue
-        if batch not in done:
-            store.merge(lines.where(F.col("export_batch") == F.lit(batch)), batch)
-        if snapshot_kpis:  # again for the last committed batch, whose KPIs a stop may have cut off
-            source_kpis(store.users()).write.mode("overwrite").parquet(f"{location.rstrip('/')}/kpis/commit_id={batch}")
-    return source_kpis(store.users())
+        store.merge(lines.where(F.col("export_batch") == F.lit(batch)), batch)
+    return store.source_kpis()
 
 
 def merge_contacts_batch(spark: SparkSession, raw: DataFrame, batch_id: int, location: str) -> DataFrame:
@@ -49,7 +42,7 @@ def merge_contacts_batch(spark: SparkSession, raw: DataFrame, batch_id: int, loc
     store.merge(lines.where(F.col("export_batch") < F.lit(batch_id)), 0)
     store.merge(lines.where(F.col("export_batch") == F.lit(batch_id)), batch_id)
     store.merge(lines.where(F.col("export_batch") == F.lit(batch_id)), batch_id)
-    return store.contacts_state().select("contact_id", "contact_created_at", "contact_updated_at")
+    return store.contacts()
 
 
 def reprocess_batches(spark: SparkSession, raw: DataFrame, first: int, last: int, location: str) -> DataFrame:

@@ -1,148 +1,190 @@
-"""A persistent, incrementally merged model: contacts, sources and events on storage.
+"""A persistent model that grows by commits: a weekly batch, or one micro-batch of a stream.
 
-Each merge takes a set of cleaned export lines (a weekly batch, or one
-micro-batch of a stream) under a numeric ``commit_id`` and
+A commit writes what its own lines say, and brings up to date the users that have lines in it:
 
-* merges a per-contact state by contact_id: the attributes of its smallest
-  row_order seen so far and the value of its smallest-order source line (a
-  ``min_by`` over the old state and the new lines, so merging the same lines
-  twice changes nothing);
-* writes the commit's event rows to their own folder (replaced on rerun);
-* appends the commit to a log only after all writes have finished.
+* ``state``: for each contact in the batch, its first line and first source line. Merged
+  over all commits by smallest row_order, they give the contact's attributes, whatever the order of commits.
+* ``events``: the batch's event rows.
+* ``users``: the contacts in the batch, counted anew over all their events, beside what the
+  KPIs held of them before. Other users aren't touched.
+* ``kpis``: sums per source, which are the last commit's sums and the differences of these users.
 
-The state alternates between two slots, so the current version is never
-overwritten while it is read. A job stopped at any point resumes from
-the log: an unlogged commit is simply redone.
+So a commit writes and shuffles no more than its contacts need; of all others it reads their ids.
+The log names a commit only after its folder is complete, in one file. A job stopped at any point redoes the
+unlogged commit. Every ``COMMITS_PER_RUN`` commits are rewritten together as one run, so that files stay
+few and large however many commits there are.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sourcelens.operators.cleaning import ORDER_COLUMN
-from sourcelens.operators.model import EVENT_COLUMNS, event_lines, user_activity
-from sourcelens.operators.model import contact_key
+from sourcelens.operators.kpis import KPI_COLUMNS, with_rates
+from sourcelens.operators.model import CONTACT_KEY, EVENT_COLUMNS, SOURCE_FIELD, USER_COLUMNS, contact_key, event_lines, user_activity
 from sourcelens.operators.skew import HotKeys, find_hot_keys
 
-STATE_SCHEMA = (
-    "contact_id string, first_order long, contact_created_at timestamp_ntz, contact_updated_at timestamp_ntz, "
-    "source_order long, utm_source string"
-)
+COMMITS_PER_RUN = 64
 
-COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("seq", T.LongType(), False),
-        T.StructField("commit_id", T.LongType(), False),
-        T.StructField("slot", T.IntegerType(), False),
-    ]
-)
+LOG_SCHEMA = "seq long, commit_id string, own string, folder string, generation int"
+SCHEMAS = {
+    "state": "contact_id string, first_order long, contact_created_at timestamp_ntz, contact_updated_at timestamp_ntz, source_order long, utm_source string",
+    "events": "contact_id string, event_id string, event_category string, event_created_at timestamp_ntz, event_hash string, row_order long",
+    "users": "contact_id string, contact_created_at timestamp_ntz, contact_updated_at timestamp_ntz, utm_source string, total_events long, "
+    "events_after_acq long, first_event_at timestamp_ntz, distinct_event_days long, engaged boolean, retained boolean, seq long",
+}
+SUMS = ("users", "acquisition_volume", "engaged_users", "retention_users", "total_events")
+KPI_SCHEMA = ", ".join(["utm_source string", *(f"{c} long" for c in SUMS)])
+
+
+def merged_state(rows: DataFrame) -> DataFrame:
+    """One row per contact: its first line's order and dates, its first source line's order and value."""
+    return rows.groupBy("contact_id").agg(
+        F.min("first_order").alias("first_order"),
+        F.min_by("contact_created_at", "first_order").alias("contact_created_at"),
+        F.min_by("contact_updated_at", "first_order").alias("contact_updated_at"),
+        F.min("source_order").alias("source_order"),
+        F.min_by("utm_source", "source_order").alias("utm_source"),
+    )
+
+
+def latest_users(rows: DataFrame) -> DataFrame:
+    """Each contact's row from its last commit."""
+    last = rows.groupBy("contact_id").agg(F.max_by(F.struct(*USER_COLUMNS[1:], "seq"), "seq").alias("last"))
+    return last.select("contact_id", "last.*")
+
+
+def _sums(user: Column, sign: int) -> Column:
+    """What one user adds to the sums of its source."""
+
+    def counted(c: Column) -> Column:
+        return F.when(c, F.lit(sign)).otherwise(F.lit(0))
+
+    values = (F.lit(sign), counted(user["contact_id"].isNotNull()), counted(user["engaged"]), counted(user["retained"]), user["total_events"] * sign)
+    return F.struct(user["utm_source"].alias("utm_source"), *(v.cast("long").alias(c) for v, c in zip(values, SUMS)))
 
 
 class ModelStore:
-    """Contacts, sources and events of all committed lines, under one location."""
+    """Contacts, sources, events, users and KPIs of all committed lines, under one location."""
 
     def __init__(
-        self, spark: SparkSession, location: str, rows_per_split: int = 2_000_000, hot: HotKeys | None = None
+        self, spark: SparkSession, location: str, rows_per_split: int = 2_000_000, hot: HotKeys | None = None, commits_per_run: int = COMMITS_PER_RUN
     ):
         self.spark = spark
         self.location = location.rstrip("/")
         self.rows_per_split = rows_per_split
         self.hot = hot
-        self._commits: list[tuple[int, int, int]] | None = None
+        self.commits_per_run = commits_per_run
+        self._found: tuple[DataFrame, int, str | None, int, list[str]] | None = None
+        self._merged: set[str] = set()
 
-    def _path(self, *parts: str) -> str:
-        return "/".join([self.location, *parts])
-
-    def log(self) -> DataFrame | None:
+    def commits(self) -> DataFrame:
+        """(seq, commit_id, own, folder, generation) of every commit: its own folder, and the one its rows are read from."""
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self._path("commits"))
-        except AnalysisException:
-            return None
-
-    def commits(self) -> list[tuple[int, int, int]]:
-        """Committed (seq, commit_id, slot), oldest first; the log is one small row per commit.
-
-        Read once per store object; this object's own merges keep it current.
-        """
-        if self._commits is None:
-            log = self.log()
-            rows = [] if log is None else log.orderBy("seq").collect()
-            self._commits = [(r["seq"], r["commit_id"], r["slot"]) for r in rows]
-        return list(self._commits)
-
-    def committed_ids(self) -> set[int]:
-        return {c for _, c, _ in self.commits()}
-
-    def state(self) -> DataFrame:
-        """One row per contact: its first line's order and dates, and its first source line's order and value."""
-        commits = self.commits()
-        if not commits:
-            return self.spark.createDataFrame([], STATE_SCHEMA)
-        return self.spark.read.schema(STATE_SCHEMA).parquet(self._path("state", f"slot={commits[-1][2]}"))
-
-    def contacts_state(self) -> DataFrame:
-        return self.state().select("contact_id", "first_order", "contact_created_at", "contact_updated_at")
-
-    def sources_state(self) -> DataFrame:
-        return self.state().where(F.col("utm_source").isNotNull()).select(
-            "contact_id", F.col("source_order").alias("first_order"), "utm_source"
-        )
+            log = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.location}/log")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], LOG_SCHEMA)
+        # Rewriting commits as a run starts a new generation of the log, which repeats all earlier commits.
+        generation = log.agg(F.max("generation")).first()[0]
+        return log.where(F.col("generation") == F.lit(generation))
+
+    def _append(self, rows: DataFrame, generation: int) -> None:
+        rows.drop("generation").coalesce(1).write.mode("append").parquet(f"{self.location}/log/generation={generation}")
+
+    def _read(self, name: str, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], SCHEMAS[name])
+        return self.spark.read.schema(SCHEMAS[name]).parquet(*(f"{f}/{name}" for f in folders))
+
+    def _folders(self) -> list[str]:
+        """The folders that hold all rows: the runs, and the commits since the last one."""
+        return [r[0] for r in self.commits().select("folder").distinct().collect()]
+
+    def contacts(self) -> DataFrame:
+        return merged_state(self._read("state", self._folders())).select("contact_id", "contact_created_at", "contact_updated_at")
 
-    def events_state(self) -> DataFrame:
-        ids = sorted(self.committed_ids())
-        schema = "contact_id string, event_id string, event_category string, event_created_at timestamp_ntz, event_hash string, row_order long, commit_id long"
-        if not ids:
-            return self.spark.createDataFrame([], schema)
-        events = self.spark.read.option("basePath", self._path("events")).parquet(self._path("events"))
-        return events.where(F.col("commit_id").isin(*ids))
+    def users(self) -> DataFrame:
+        """user_activity over everything committed so far."""
+        return latest_users(self._read("users", self._folders())).select(*USER_COLUMNS)
+
+    def source_kpis(self, commit_id: int | str | None = None) -> DataFrame:
+        """source_kpis over everything committed so far, or as it was after one commit."""
+        log = self.commits() if commit_id is None else self.commits().where(F.col("commit_id") == F.lit(str(commit_id)))
+        last = log.agg(F.max_by("own", "seq")).first()[0]
+        sums = self.spark.read.schema(KPI_SCHEMA).parquet(f"{last}/kpis") if last else self.spark.createDataFrame([], KPI_SCHEMA)
+        found = sums.where("users > 0").withColumn("avg_events_per_user", F.col("total_events") / F.col("users"))
+        return with_rates(found).select(*KPI_COLUMNS).orderBy(F.desc("acquisition_volume"), "utm_source")
 
-    def merge(self, lines: DataFrame, commit_id: int) -> None:
+    def merge(self, lines: DataFrame, commit_id: int | str) -> None:
         """Merge cleaned lines as commit ``commit_id``; a no-op when already committed."""
-        commits = self.commits()
-        if commit_id in {c for _, c, _ in commits}:
+        if self._found is None:
+            log = self.commits()
+            last = log.agg(F.max(F.struct("seq", "own", "generation")).alias("last")).first()["last"]
+            self._found = (log, *(last or (-1, None, 0)), self._folders() if last else [])
+        # The log as this object found it; its own merges keep the rest current.
+        log, seq, last, generation, earlier = self._found
+        if str(commit_id) in self._merged or (earlier and not log.where(F.col("commit_id") == F.lit(str(commit_id))).isEmpty()):
             return
-        slot = (commits[-1][2] + 1) % 2 if commits else 0
-        is_source = (
-            (F.col("field_title") == F.lit("utm_source"))
-            & F.col("contact_id").isNotNull()
-            & F.col("field_value").isNotNull()
-        )
+        own = f"{self.location}/commits/{seq + 1}"
+        self._write_lines(lines, own)
+        self._write_users(own, earlier, seq + 1)
+        self._write_kpis(own, last)
+        entry = {"seq": F.lit(seq + 1).cast("long"), "commit_id": F.lit(str(commit_id)), "own": F.lit(own), "folder": F.lit(own)}
+        self._append(self.spark.range(1).select(*(value.alias(name) for name, value in entry.items())), generation)
+        self._merged.add(str(commit_id))
+        self._found = log, seq + 1, own, generation, [*earlier, own]
+        if sum(f.startswith(f"{self.location}/commits/") for f in self._found[-1]) >= self.commits_per_run:
+            self._write_run(generation + 1)
+            self._found = None
+
+    def _write_lines(self, lines: DataFrame, own: str) -> None:
+        is_source = (F.col("field_title") == F.lit(SOURCE_FIELD)) & F.col("contact_id").isNotNull() & F.col("field_value").isNotNull()
         source_order = F.when(is_source, F.col(ORDER_COLUMN))
-        new_state = lines.groupBy("contact_id").agg(
+        state = lines.groupBy("contact_id").agg(
             F.min(ORDER_COLUMN).alias("first_order"),
             F.min_by("contact_created_at", ORDER_COLUMN).alias("contact_created_at"),
             F.min_by("contact_updated_at", ORDER_COLUMN).alias("contact_updated_at"),
             F.min(source_order).alias("source_order"),
             F.min_by(F.lower("field_value"), source_order).alias("utm_source"),
         )
-        merged = (
-            self.state()
-            .unionByName(new_state)
-            .groupBy("contact_id")
-            .agg(
-                F.min("first_order").alias("first_order"),
-                F.min_by("contact_created_at", "first_order").alias("contact_created_at"),
-                F.min_by("contact_updated_at", "first_order").alias("contact_updated_at"),
-                F.min("source_order").alias("source_order"),
-                F.min_by("utm_source", "source_order").alias("utm_source"),
-            )
-        )
-        merged.write.mode("overwrite").parquet(self._path("state", f"slot={slot}"))
-        events = event_lines(lines).select(*EVENT_COLUMNS, ORDER_COLUMN)
-        events.write.mode("overwrite").parquet(self._path("events", f"commit_id={commit_id}"))
-        seq = commits[-1][0] + 1 if commits else 0
-        self.spark.createDataFrame([(seq, int(commit_id), slot)], COMMIT_SCHEMA).write.mode("append").parquet(
-            self._path("commits")
-        )
-        self._commits = [*commits, (seq, int(commit_id), slot)]
+        state.write.mode("overwrite").parquet(f"{own}/state")
+        event_lines(lines).select(*EVENT_COLUMNS, ORDER_COLUMN).write.mode("overwrite").parquet(f"{own}/events")
 
-    def users(self) -> DataFrame:
-        """user_activity over everything committed so far."""
-        contacts = self.contacts_state().drop("first_order")
-        utm = self.sources_state().drop("first_order")
-        events = self.events_state()
+    def _write_users(self, own: str, earlier: list[str], seq: int) -> None:
+        touched = self._read("state", [own]).select(contact_key().alias(CONTACT_KEY))
+
+        def of_touched(name: str, folders: list[str]) -> DataFrame:
+            return self._read(name, folders).withColumn(CONTACT_KEY, contact_key()).join(touched, CONTACT_KEY, "left_semi").drop(CONTACT_KEY)
+
+        state = merged_state(of_touched("state", [*earlier, own]))
+        events = of_touched("events", [*earlier, own])
         hot = self.hot if self.hot is not None else find_hot_keys(events, contact_key(), rows_per_split=self.rows_per_split)
-        return user_activity(contacts, utm, events, hot)
+        utm = state.where("utm_source IS NOT NULL").select("contact_id", "utm_source")
+        users = user_activity(state.select("contact_id", "contact_created_at", "contact_updated_at"), utm, events, hot)
+        before = latest_users(of_touched("users", earlier))
+        before = before.select(contact_key().alias(CONTACT_KEY), F.struct(*USER_COLUMNS).alias("before"))
+        users = users.withColumn(CONTACT_KEY, contact_key()).join(before, CONTACT_KEY, "left").drop(CONTACT_KEY)
+        users.withColumn("seq", F.lit(seq).cast("long")).write.mode("overwrite").parquet(f"{own}/users")
+
+    def _write_kpis(self, own: str, last: str | None) -> None:
+        users = self.spark.read.parquet(f"{own}/users")
+        now = users.select(_sums(F.struct(*USER_COLUMNS), 1).alias("s"))
+        gone = users.where("before IS NOT NULL").select(_sums(F.col("before"), -1).alias("s"))
+        sums = now.unionByName(gone).select("s.*")
+        if last:
+            sums = sums.unionByName(self.spark.read.schema(KPI_SCHEMA).parquet(f"{last}/kpis"))
+        sums.groupBy("utm_source").agg(*(F.sum(c).alias(c) for c in SUMS)).coalesce(1).write.mode("overwrite").parquet(f"{own}/kpis")
+
+    def _write_run(self, generation: int) -> None:
+        """Rewrite the commits since the last run as one, and repeat the log with their new folder."""
+        run = f"{self.location}/runs/{generation}"
+        since = [f for f in self._folders() if f.startswith(f"{self.location}/commits/")]
+        merged = {"state": merged_state, "events": lambda rows: rows, "users": latest_users}
+        for name, merge in merged.items():
+            merge(self._read(name, since)).hint("rebalance").write.mode("overwrite").parquet(f"{run}/{name}")
+        in_run = F.col("folder") == F.col("own")
+        self._append(self.commits().withColumn("folder", F.when(in_run, F.lit(run)).otherwise(F.col("folder"))), generation)

@@ -36,12 +36,36 @@ def test_store_resumes_and_is_idempotent(spark, raw, batch_ids, tmp_path):
     for b in batch_ids[:5]:
         first.merge(lines.where(F.col("export_batch") == b), b)
     # a new store object stands for a restarted job: it reads the commit log
-    resumed = incremental_acquisition_refresh(spark, raw, batch_ids, location, snapshot_kpis=False)
+    resumed = incremental_acquisition_refresh(spark, raw, batch_ids, location)
     assert spark_rows(resumed) == spark_rows(source_kpis(ExportModel(raw).users))
     again = ModelStore(spark, location)
-    before = len(again.commits())
+    assert spark_rows(again.users()) == spark_rows(ExportModel(raw).users)
+    sixth = raw.where(F.col("export_batch") <= batch_ids[5])
+    assert spark_rows(again.source_kpis(batch_ids[5])) == spark_rows(source_kpis(ExportModel(sixth).users))
+    before = again.commits().count()
     again.merge(lines.where(F.col("export_batch") == batch_ids[0]), batch_ids[0])
-    assert len(ModelStore(spark, location).commits()) == before
+    assert ModelStore(spark, location).commits().count() == before
+
+
+def test_commits_in_any_order_with_runs_and_stops(spark, raw, batch_ids, tmp_path, monkeypatch):
+    lines, parts = prepare_export(raw), 9
+    part = F.pmod(F.xxhash64("row_order"), F.lit(parts))  # every contact has lines in several commits
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    for i in range(parts):
+        store = ModelStore(spark, str(tmp_path), commits_per_run=4)
+        if i in (2, 6):
+            with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+                patch.setattr(ModelStore, "_append", stop)
+                store.merge(lines.where(part == (i * 4 + 3) % parts), i)
+        store.merge(lines.where(part == (i * 4 + 3) % parts), i)
+    model = ExportModel(raw)
+    assert spark_rows(store.source_kpis()) == spark_rows(source_kpis(model.users))
+    assert spark_rows(store.users()) == spark_rows(model.users)
+    assert spark_rows(store.contacts()) == spark_rows(model.contacts)
+    assert store.commits().count() == parts and len(store._folders()) == 3  # two runs of four, and one commit
 
 
 def test_merge_contacts_batch(spark, raw, batch_ids, tmp_path):
