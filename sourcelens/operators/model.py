@@ -187,10 +187,8 @@ def user_activity(
     )
     hot = hot or HotKeys()
     if hot:
-        buckets = hot.bucket_count(F.col("contact_id")).cast("long")
-        salted_events = per_event.withColumn(SALT, F.pmod(F.xxhash64("event_id", "event_created_at"), buckets))
-        repeated = contacts.withColumn(SALT, F.explode(F.sequence(F.lit(0).cast("long"), buckets - 1)))
-        joined = repeated.join(salted_events, ["contact_id", SALT], "left")
+        salted_events = hot.salted(per_event, "contact_id", F.struct("event_id", "event_created_at"))
+        joined = hot.repeated(contacts, "contact_id").join(salted_events, ["contact_id", SALT], "left")
     else:
         joined = contacts.join(per_event, "contact_id", "left")
     after = F.coalesce(F.col("event_created_at") >= F.col("contact_created_at"), F.lit(False))

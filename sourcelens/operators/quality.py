@@ -6,6 +6,8 @@ with column expressions, so they stay one projection over the export.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,31 +63,39 @@ def line_key() -> Column:
     return F.to_json(F.struct(*RAW_TEXT_COLUMNS))
 
 
-def first_copy_orders(raw: DataFrame, rows_per_split: int = 2_000_000) -> DataFrame:
+def _repeated_lines(raw: DataFrame, line_hash: Callable[..., Column]) -> DataFrame:
+    """Lines whose hash ``_h`` occurs twice or more: all repeated lines, and now and then others.
+
+    Only hashes are shuffled to find them.
+    """
+    keyed = raw.withColumn("_h", line_hash(*RAW_TEXT_COLUMNS))
+    twice = keyed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_h")
+    return keyed.join(twice, "_h", "left_semi")
+
+
+def first_copy_orders(raw: DataFrame, rows_per_split: int = 2_000_000, line_hash: Callable[..., Column] = F.xxhash64) -> DataFrame:
     """Each line with ``_first_copy``: the smallest row_order among identical lines.
 
-    Identical lines (nine raw columns equal, nulls equal) are grouped with a
-    map-side-combined aggregate, then joined back on a 64-bit hash of the
-    columns plus exact null-safe equality of every column. A group of copies
-    holding many lines is salted on its hash in that join.
+    Lines are identical if their nine raw columns are equal, nulls too. The
+    text of lines whose hash is repeated is grouped; the groups with copies, few as a
+    rule, are joined back by hash and exact null-safe equality of every column. A
+    group holding many lines is salted on its hash in that join.
     """
     cols = list(RAW_TEXT_COLUMNS)
-    keyed = raw.withColumn("_h", F.xxhash64(*cols))
-    firsts = keyed.groupBy("_h", *cols).agg(F.min(ORDER_COLUMN).alias("_first_copy"))
+    groups = _repeated_lines(raw, line_hash).groupBy("_h", *cols).agg(F.min(ORDER_COLUMN).alias("_first"), F.count(F.lit(1)).alias("_n"))
+    keyed = raw.withColumn("_h", line_hash(*cols))
     hot = find_hot_keys(keyed, "_h", rows_per_split=rows_per_split)
-    buckets = hot.bucket_count(F.col("_h")).cast("long")
-    left = keyed.withColumn(SALT, F.pmod(F.xxhash64(ORDER_COLUMN), buckets))
-    right = firsts.withColumn(SALT, F.explode(F.sequence(F.lit(0).cast("long"), buckets - 1))).select(
-        *[F.col(c).alias(f"_r{c}") for c in ("_h", SALT, *cols)], "_first_copy"
-    )
+    left = hot.salted(keyed, "_h", F.col(ORDER_COLUMN))
+    right = hot.repeated(groups.where("_n > 1"), "_h").select(*[F.col(c).alias(f"_r{c}") for c in ("_h", SALT, *cols)], "_first")
     condition = [left["_h"] == right["_r_h"], left[SALT] == right[f"_r{SALT}"]]
     condition += [left[c].eqNullSafe(right[f"_r{c}"]) for c in cols]
-    return left.join(right, condition, "left").select(*raw.columns, "_first_copy")
+    joined = left.join(right, condition, "left")
+    return joined.select(*raw.columns, F.coalesce("_first", ORDER_COLUMN).alias("_first_copy"))
 
 
-def duplicate_export_rows(raw: DataFrame) -> DataFrame:
+def duplicate_export_rows(raw: DataFrame, line_hash: Callable[..., Column] = F.xxhash64) -> DataFrame:
     """Groups of lines with identical raw text: first row_order, copies and batches."""
-    grouped = raw.groupBy(*RAW_TEXT_COLUMNS).agg(
+    grouped = _repeated_lines(raw, line_hash).groupBy(*RAW_TEXT_COLUMNS).agg(
         F.min(ORDER_COLUMN).alias("first_row_order"),
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("export_batch").alias("batches"),

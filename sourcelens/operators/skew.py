@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
+BUCKETS = "_buckets"
 
 
 @dataclass(frozen=True)
@@ -29,14 +30,26 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.splits)
 
-    def bucket_count(self, key: Column) -> Column:
-        """Number of salt buckets for the key on each row (1 for ordinary keys)."""
+    def with_buckets(self, df: DataFrame, key: str) -> DataFrame:
+        """``df`` with ``_buckets``: the number of salt buckets of each row's key (1 for ordinary keys).
+
+        The hot keys are joined in. Each holds ``rows_per_split`` rows or more, so
+        their table is smaller than the data by that factor and can be broadcast.
+        """
         if not self.splits:
-            return F.lit(1)
-        items = []
-        for k, n in sorted(self.splits.items()):
-            items += [F.lit(k), F.lit(n)]
-        return F.coalesce(F.create_map(*items)[key], F.lit(1))
+            return df.withColumn(BUCKETS, F.lit(1).cast("long"))
+        kind = df.schema[key].dataType.simpleString()
+        table = df.sparkSession.createDataFrame(list(self.splits.items()), f"_hot_key {kind}, _splits long")
+        joined = df.join(F.broadcast(table), F.col(key) == F.col("_hot_key"), "left")
+        return joined.withColumn(BUCKETS, F.coalesce("_splits", F.lit(1))).drop("_hot_key", "_splits")
+
+    def salted(self, df: DataFrame, key: str, salt_from: Column) -> DataFrame:
+        """``df`` with a salt by the hash of ``salt_from``, stable when a task is retried."""
+        return self.with_buckets(df, key).withColumn(SALT, F.pmod(F.xxhash64(salt_from), F.col(BUCKETS))).drop(BUCKETS)
+
+    def repeated(self, df: DataFrame, key: str) -> DataFrame:
+        """``df`` with each row once for every salt of its key."""
+        return self.with_buckets(df, key).withColumn(SALT, F.explode(F.sequence(F.lit(0).cast("long"), F.col(BUCKETS) - 1))).drop(BUCKETS)
 
 
 def find_hot_keys(
@@ -44,22 +57,17 @@ def find_hot_keys(
     key: str | Column,
     *,
     rows_per_split: int = 2_000_000,
-    max_hot_keys: int = 1000,
 ) -> HotKeys:
     """Find keys holding more rows than one task should process.
 
-    A key is hot when it has at least ``rows_per_split`` rows; the
-    ``max_hot_keys`` largest such keys come back to the driver (one job, a
-    distributed top-k). Each gets ceil(rows / rows_per_split) buckets, however many
-    that are. A key left out holds less than one row in ``max_hot_keys`` of the whole
-    table, so it is no larger than an ordinary partition of a table that size.
+    A key is hot when it has at least ``rows_per_split`` rows. All such keys come
+    back to the driver, at most one for so many rows of the table. Each gets
+    ceil(rows / rows_per_split) buckets, however many that are.
     The key column must be non-null (use a surrogate for null).
     """
     key_col = F.col(key) if isinstance(key, str) else key
     counts = df.groupBy(key_col.alias("_key")).agg(F.count(F.lit(1)).alias("_rows"))
-    rows = (
-        counts.where(F.col("_rows") >= rows_per_split).orderBy(F.desc("_rows")).limit(max_hot_keys).collect()
-    )
+    rows = counts.where(F.col("_rows") >= rows_per_split).collect()
     return HotKeys({r["_key"]: max(2, math.ceil(r["_rows"] / rows_per_split)) for r in rows})
 
 
@@ -78,7 +86,4 @@ def salted_left_join(
     """
     if not hot:
         return left.join(right, key, "left")
-    buckets = hot.bucket_count(F.col(key))
-    salted_left = left.withColumn(SALT, F.pmod(F.xxhash64(salt_from), buckets.cast("long")))
-    salted_right = right.withColumn(SALT, F.explode(F.sequence(F.lit(0).cast("long"), buckets.cast("long") - 1)))
-    return salted_left.join(salted_right, [key, SALT], "left").drop(SALT)
+    return hot.salted(left, key, salt_from).join(hot.repeated(right, key), [key, SALT], "left").drop(SALT)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from sourcelens.operators.kpis import category_shares, source_kpis
 from sourcelens.operators.model import ExportModel
-from sourcelens.operators.skew import HotKeys, find_hot_keys, salted_left_join
+from sourcelens.operators.skew import SALT, HotKeys, find_hot_keys, salted_left_join
 from tests.compare import normalize, spark_rows
 
 
@@ -17,7 +17,16 @@ def test_find_hot_keys_bounds(spark):
     hot = find_hot_keys(df, "k", rows_per_split=100)
     assert hot.splits == {"hot": 5}
     assert not find_hot_keys(df, "k", rows_per_split=1000)
-    assert len(find_hot_keys(df, "k", rows_per_split=1, max_hot_keys=3).splits) == 3
+
+
+def test_any_number_of_hot_keys_is_split(spark):
+    df = spark.range(20_000).selectExpr("CAST(id % 5000 AS STRING) AS k", "id AS v")
+    hot = find_hot_keys(df, "k", rows_per_split=2)
+    assert len(hot.splits) == 5000 and set(hot.splits.values()) == {2}
+    names = df.select("k").distinct().withColumn("name", F.concat(F.lit("n"), "k"))
+    joined = salted_left_join(df, names, "k", hot, F.col("v"))
+    assert joined.count() == 20_000 and joined.where("name = 'n' || k").count() == 20_000
+    assert hot.salted(df, "k", F.col("v")).select("k", SALT).distinct().count() > 8000
 
 
 def test_buckets_of_the_largest_key_stay_small(spark):
