@@ -97,10 +97,14 @@ def stretch_entropy(ids: np.ndarray) -> float | None:
 
 
 def repeated_words(words: np.ndarray, length: int = 3) -> int:
-    """Words in runs of three that the text has twice or more. Words are numbers below 2**21."""
+    """Words in runs of ``length`` that the text has twice or more. Words are whole numbers from 0."""
     if len(words) < length:
         return 0
-    runs = words[:-2] << 42 | words[1:-1] << 21 | words[2:]
+    kinds, runs = int(words.max()) + 1, words[: len(words) - length + 1]
+    for i in range(1, length):
+        if int(runs.max()) >= (1 << 62) // kinds:  # too large to go on, so they are numbered anew
+            runs = np.unique(runs, return_inverse=True)[1]
+        runs = runs * kinds + words[i : i + len(runs)]
     order = np.argsort(runs, kind="stable")
     same = runs[order[1:]] == runs[order[:-1]]
     covered = np.zeros(len(words), bool)

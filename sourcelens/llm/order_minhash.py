@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 RUN_WORDS = 3
 SLOT_BITS = 6
 SELECTED = 2
-# A 63-bit number holds 39 bits of a hash above 24 bits of a position in the text.
-PLACE_BITS = 24
-HASH_BITS = 39
+# A 63-bit number holds 33 bits of a hash above 30 bits of a position in the text. No string has more words.
+PLACE_BITS = 30
+HASH_BITS = 33
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 

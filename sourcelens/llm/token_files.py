@@ -6,8 +6,8 @@ delta-encoded (Parquet's second page format), row groups and pages have a set si
 and every page carries its bounds. A reader of a few documents therefore reads
 a few pages, and a reader of the counts never touches the ids.
 
-Rows go to ranges of ids, one range a file. A file states where each document starts
-within it; a small table beside the files states where each file starts in all.
+Rows go to ranges of ids, one range a task. A file states where each document starts among
+those of its task; a small table beside the files states what to add for each file.
 """
 
 from __future__ import annotations
@@ -62,10 +62,11 @@ def write_token_files(docs: DataFrame, location: str, model: bytes, end_id: int
         "parquet.enable.dictionary#start_in_file": "false",
     }
     encoded.write.options(**options).parquet(f"{location}/tokens")
-    written = docs.sparkSession.read.parquet(f"{location}/tokens").select("doc_id", "n_tokens", F.col("_metadata.file_name").alias("file"))
-    files = written.groupBy("file").agg(F.min("doc_id").alias("first_id"), F.sum("n_tokens").alias("n_tokens"))
-    before = F.sum("n_tokens").over(Window.orderBy(F.col("first_id").asc_nulls_first(), "file").rowsBetween(Window.unboundedPreceding, -1))
-    files.withColumn("start", F.coalesce(before, F.lit(0))).coalesce(1).write.parquet(f"{location}/files")
+    written = docs.sparkSession.read.parquet(f"{location}/tokens").select("doc_id", "start_in_file", "n_tokens", F.col("_metadata.file_name").alias("file"))
+    files = written.groupBy("file").agg(F.min("doc_id").alias("first_id"), F.min("start_in_file").alias("first_start"), F.sum("n_tokens").alias("n_tokens"))
+    before = F.sum("n_tokens").over(Window.orderBy(F.col("first_id").asc_nulls_first(), "first_start", "file").rowsBetween(Window.unboundedPreceding, -1))
+    # A task's later files go on counting where the one before ended.
+    files.withColumn("start", F.coalesce(before, F.lit(0)) - F.col("first_start")).coalesce(1).write.parquet(f"{location}/files")
 
 
 def read_token_files(spark: SparkSession, location: str) -> DataFrame:

@@ -33,7 +33,8 @@ UNWANTED = (
     "pharmacy", "pills", "poker", "porn", "sex", "slots", "spam", "tracker", "tracking", "viagra", "warez", "xxx",
 )
 BATCH_URLS = 1000
-LONGEST_WORD = 20
+# No longer run of letters counts as a word; a longer name is split into several.
+LONGEST_WORD = 40
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -93,8 +94,8 @@ def names_of(host: Column, path: Column) -> Column:
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
-    """(word, n) for all words of A-Z in the only column of ``texts``."""
-    words = texts.toDF("text").select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(f"[a-z]{{1,{LONGEST_WORD}}}"), F.lit(0))).alias("word"))
+    """(word, n) for all words of up to 40 letters A-Z in the only column of ``texts``."""
+    words = texts.toDF("text").select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(f"(?<![a-z])[a-z]{{1,{LONGEST_WORD}}}+(?![a-z])"), F.lit(0))).alias("word"))
     return words.groupBy("word").agg(F.count("*").alias("n"))
 
 
@@ -115,8 +116,11 @@ def learn_weights(examples: DataFrame) -> tuple[float, DataFrame]:
 
 def _substrings(names: str) -> Column:
     """All runs of letters in ``names`` that can be a word."""
-    pieces = f"transform(sequence(1, length(x)), i -> transform(sequence(1, least({LONGEST_WORD}, length(x) - i + 1)), n -> substr(x, i, n)))"
-    return F.expr(f"array_distinct(flatten(transform(array_distinct(transform({names}, y -> ltrim('/', y))), x -> flatten({pieces}))))")
+    # Taken from overlapping parts, as a place far into a long name takes long to find.
+    step = 100
+    parts = f"flatten(transform(array_distinct(transform({names}, y -> ltrim('/', y))), x -> regexp_extract_all(x, '(?=([a-z]{{1,{step + LONGEST_WORD}}}))[a-z]{{1,{step}}}', 1)))"
+    pieces = f"transform(sequence(1, least({step}, length(x))), i -> transform(sequence(1, least({LONGEST_WORD}, length(x) - i + 1)), n -> substr(x, i, n)))"
+    return F.expr(f"array_distinct(flatten(transform({parts}, x -> flatten({pieces}))))")
 
 
 def _with_entries(urls: DataFrame, needed: Column, table: DataFrame, name: str, kind: T.DataType, compute) -> DataFrame:

@@ -84,7 +84,7 @@ def test_order_minhash_selects_by_the_definition(spark):
     text = " ".join(random.Random(9).choices("abcdef", k=90))
     words = text.split()
     frame = spark.createDataFrame([(i, *words[i : i + 3]) for i in range(88)], "i int, a string, b string, c string")
-    runs = {r.i: (r.h % (1 << 64)) >> 25 for r in frame.select("i", F.xxhash64("a", "b", "c").alias("h")).collect()}
+    runs = {r.i: (r.h % (1 << 64)) >> 31 for r in frame.select("i", F.xxhash64("a", "b", "c").alias("h")).collect()}
     seen, numbered = defaultdict(int), []
     for i in range(88):
         numbered.append((i, runs[i], seen[runs[i]]))
@@ -92,8 +92,8 @@ def test_order_minhash_selects_by_the_definition(spark):
     frame = spark.createDataFrame(numbered, "i int, run long, n int").select("i", F.xxhash64("run", "n").alias("h"))
     slots = defaultdict(list)
     for r in frame.collect():
-        value = (r.h % (1 << 64)) >> 25
-        slots[value >> 33].append((value, r.i))
+        value = (r.h % (1 << 64)) >> 31
+        slots[value >> 27].append((value, r.i))
     chosen = [(slot, [v for _, v in sorted((i, v) for v, i in sorted(own)[:2])]) for slot, own in slots.items()]
     frame = spark.createDataFrame(chosen, "slot long, runs array<long>").select("slot", F.xxhash64("runs").alias("h"))
     expected = sorted(r.slot << 26 | (r.h % (1 << 64)) >> 38 for r in frame.collect())
@@ -145,3 +145,16 @@ def test_rare_words_split_hosts(spark):
 def test_segmentation_finds_the_likeliest_words():
     split = url_filter.Segmenter({"free": 50, "dom": 5, "freedom": 60, "bets": 20, "now": 40, "a": 90}).split
     assert (split("freebetsnow"), split("freedom"), split("")) == (("free", "bets", "now"), ("freedom",), ())
+
+
+def test_long_names_and_long_words(spark):
+    """Made-up pages: a word of 25 letters inside a host, and a host of 100,000 letters."""
+    long_word = "donaudampfschifffahrtsweg"
+    pages = spark.createDataFrame(
+        [(1, f"http://casino{long_word}.com/", f"{long_word} casino " * 50), (2, "http://" + "ab" * 50_000 + ".com/", None)], "page_id long, url string, html string"
+    )
+    counts = dict(url_filter.word_counts(pages.select("html")).collect())
+    assert counts == {long_word: 50, "casino": 50}
+    assert url_filter.Segmenter(counts).split("casino" + long_word) == ("casino", long_word)
+    found = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, (), ()).collect()}
+    assert found == {1: "block", 2: "allow"}

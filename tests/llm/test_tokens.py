@@ -63,6 +63,25 @@ def test_token_files_round_trip(spark, table, odd_texts, whole_text_ids, tmp_pat
         start += len(expected)
 
 
+def test_token_files_where_a_task_writes_several(spark, table, odd_texts, whole_text_ids, tmp_path):
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 3)
+    try:
+        token_files.write_token_files(table(odd_texts), f"{tmp_path}/t", tokenizer_file("word_bpe_49k.json"))
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    sizes = [len(whole_text_ids(t)) for t in odd_texts]
+    starts = [r.start for r in token_files.read_token_files(spark, f"{tmp_path}/t").orderBy("doc_id").collect()]
+    assert starts == [sum(sizes[:i]) for i in range(len(sizes))]
+
+
+def test_repeated_runs_among_millions_of_words():
+    words = np.arange(4_500_000)
+    assert fertility.repeated_words(words) == 0
+    words[-5:] = words[:5]
+    assert fertility.repeated_words(words) == 10
+    assert fertility.repeated_words(np.array([1, 2, 3, 1, 2, 3, 4])) == 6
+
+
 def test_token_files_of_no_documents(spark, table, tmp_path):
     token_files.write_token_files(table([]), f"{tmp_path}/t", tokenizer_file("word_bpe_49k.json"))
     assert token_files.read_token_files(spark, f"{tmp_path}/t").collect() == []
