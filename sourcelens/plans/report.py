@@ -89,16 +89,13 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def write_quarantine(raw: DataFrame, location: str) -> DataFrame:
-    """Write every line once, partitioned into ``status=clean`` and ``status=quarantined``.
+    """Write the lines to set aside (row_order, reasons) to ``<location>/quarantined``, all others unchanged to ``<location>/clean``.
 
-    Quarantined lines keep their ``reasons``; clean lines have none. One pass
-    writes both outputs, so nothing is cached. Returns the quarantined lines
-    (row_order, reasons) read back.
+    Returns the quarantined lines read back.
     """
     from sourcelens.operators.quality import with_quarantine_reasons
 
-    tagged = with_quarantine_reasons(raw)
-    status = F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantined"))
-    tagged.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(location)
-    written = raw.sparkSession.read.parquet(location)
-    return written.where(F.col("status") == "quarantined").select(ORDER_COLUMN, "reasons")
+    bad = with_quarantine_reasons(raw).where(F.size("reasons") > 0).select(ORDER_COLUMN, "reasons")
+    quarantined = write_table(bad, table_path(location, "quarantined"))
+    write_table(raw.join(quarantined, ORDER_COLUMN, "left_anti").select(*raw.columns), table_path(location, "clean"))
+    return quarantined
