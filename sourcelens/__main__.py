@@ -5,7 +5,7 @@
 
 ``--export`` reads a landed Parquet export (its row_order column gives file
 order); ``--csv`` reads delivered CSV files by header name, setting rejected
-files and malformed records aside. Outputs and the published model go under
+files and malformed records aside, and ``--large-csv`` does so with one file of any size. Outputs and the published model go under
 ``--out``; the written locations are printed.
 """
 
@@ -22,6 +22,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="sourcelens", description="Acquisition-source report over a CRM export")
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--export", help="Parquet export with a row_order column")
+    source.add_argument("--large-csv", help="one CSV file of any size; --out must be new")
     source.add_argument("--csv", help="CSV file, folder or glob of delivered export files")
     parser.add_argument("--out", required=True, help="output location (shared storage on a cluster)")
     parser.add_argument("--no-publish", action="store_true", help="write only the three CSV reports")
@@ -38,12 +39,15 @@ def main(argv: list[str] | None = None) -> None:
     else:
         from pyspark.sql import functions as F
 
-        from sourcelens.plans.csv_report import csv_acquisition_report
+        from sourcelens.plans.csv_report import csv_acquisition_report, large_csv_acquisition_report
 
-        files = spark.read.text(args.csv, wholetext=True).select(
-            F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("body")
-        )
-        kpis = csv_acquisition_report(spark, files, args.out, not args.no_publish, args.database)
+        if args.large_csv:
+            kpis = large_csv_acquisition_report(spark, args.large_csv, args.out, not args.no_publish, args.database)
+        else:
+            files = spark.read.text(args.csv, wholetext=True).select(
+                F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("body")
+            )
+            kpis = csv_acquisition_report(spark, files, args.out, not args.no_publish, args.database)
         for row in kpis.collect():
             print("\t".join(str(v) for v in row))
 
