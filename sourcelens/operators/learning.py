@@ -103,26 +103,41 @@ def retention_propensity(model: ExportModel, seed: int = HOLDOUT_SEED) -> Learne
 
 
 # Fields that name the source and may not be used to predict it, compared
-# after removing case and spacing.
+# after removing case, spacing and underscores.
 SOURCE_FIELDS = ("utmsource", "utmmedium", "utmcampaign")
 
+ACTIVITY = ("events", "events_after", "event_days", *(f"cat_{c.lower()}" for c in MAIN_CATEGORIES))
+
 
 def profile_features(model: ExportModel) -> DataFrame:
-    """Per non-null contact: first country and job title, field count, category mix and activity."""
-    lines = model.lines.where(F.col("contact_id").isNotNull())
+    """Per non-null contact: first country and job title, field count, category mix and activity.
+
+    Only lines that don't state the source count. The export repeats an event on a line for each
+    form field, so events are counted once each: their lines would show how many source fields there are.
+    """
     squashed = F.regexp_replace(F.lower("field_title"), r"[\s_]+", "")
-    allowed = lines.where(F.col("field_title").isNull() | ~squashed.isin(*[f.replace("_", "") for f in SOURCE_FIELDS]))
-    fields = allowed.groupBy("contact_id").agg(
+    lines = model.lines.where(F.col("contact_id").isNotNull() & ~F.coalesce(squashed.isin(*SOURCE_FIELDS), F.lit(False)))
+    fields = lines.groupBy("contact_id").agg(
         F.min_by(F.lower("field_value"), F.when((F.col("field_title") == "country") & F.col("field_value").isNotNull(), F.col("row_order"))).alias("country"),
         F.min_by(F.lower("field_value"), F.when((F.col("field_title") == "job_title") & F.col("field_value").isNotNull(), F.col("row_order"))).alias("job_title"),
         F.count_distinct("field_title").alias("field_titles"),
     )
-    per_category = (
-        model.event_rows.where(F.col("contact_id").isNotNull())
-        .groupBy("contact_id")
-        .agg(*[F.count_if(F.col("event_category") == F.lit(c)).alias(f"cat_{c.lower()}") for c in MAIN_CATEGORIES])
+    events = (
+        lines.where(F.col("event_id").isNotNull())
+        .groupBy("contact_id", "event_id")
+        .agg(
+            F.min("event_created_at").alias("at"),
+            F.min("event_category").alias("category"),
+            F.max(F.col("event_created_at") >= F.col("contact_created_at")).alias("after"),
+        )
+    )
+    activity = events.groupBy("contact_id").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if("after").alias("events_after"),
+        F.size(F.collect_set(F.to_date("at"))).alias("event_days"),
+        *[F.count_if(F.col("category") == F.lit(c)).alias(f"cat_{c.lower()}") for c in MAIN_CATEGORIES],
     )
-    return fields.join(per_category, "contact_id", "full")
+    return fields.join(activity, "contact_id", "left")
 
 
 def unknown_source_classifier(model: ExportModel, seed: int = HOLDOUT_SEED) -> LearnedResult:
@@ -131,23 +146,22 @@ def unknown_source_classifier(model: ExportModel, seed: int = HOLDOUT_SEED) -> L
     Reports held-out accuracy and the majority-source baseline on a fifth of
     the attributed users.
     """
-    users = model.known_users.select("contact_id", "utm_source", "total_events", "events_after_acq", "distinct_event_days")
-    data = users.join(profile_features(model), "contact_id", "left")
-    cats = [f"cat_{c.lower()}" for c in MAIN_CATEGORIES]
-    data = data.select(
+    numeric = [*ACTIVITY, "field_titles"]
+    data = model.user_sources().join(profile_features(model), "contact_id", "left").select(
         "contact_id",
         "utm_source",
         F.coalesce("country", F.lit("none")).alias("country"),
         F.coalesce("job_title", F.lit("none")).alias("job_title"),
-        *[_log1p(c).alias(c) for c in ("total_events", "events_after_acq", "distinct_event_days", "field_titles", *cats)],
+        *[_log1p(c).alias(c) for c in numeric],
         holdout(seed=seed).alias("_holdout"),
     )
     data = materialized(data)
-    numeric = ["total_events", "events_after_acq", "distinct_event_days", "field_titles", *cats]
-    train_all = data.where(F.col("utm_source") != UNKNOWN_SOURCE)
+    attributed = F.col("utm_source") != UNKNOWN_SOURCE
+    train = data.where(attributed & ~F.col("_holdout"))
+    # Sources are indexed apart from the features: users to score have none, and held-out ones may have a new one.
+    sources = StringIndexer(inputCol="utm_source", outputCol="label").fit(train)
     pipeline = Pipeline(
         stages=[
-            StringIndexer(inputCol="utm_source", outputCol="label", handleInvalid="keep"),
             StringIndexer(inputCols=["country", "job_title"], outputCols=["_country", "_job"], handleInvalid="keep"),
             OneHotEncoder(inputCols=["_country", "_job"], outputCols=["_country_vec", "_job_vec"], handleInvalid="keep"),
             VectorAssembler(inputCols=[*numeric, "_country_vec", "_job_vec"], outputCol="_raw"),
@@ -155,23 +169,17 @@ def unknown_source_classifier(model: ExportModel, seed: int = HOLDOUT_SEED) -> L
             LogisticRegression(maxIter=100, regParam=0.001, family="multinomial"),
         ]
     )
-    train = train_all.where(~F.col("_holdout"))
-    fitted = pipeline.fit(train)
-    labels = fitted.stages[0].labels
-    held = fitted.transform(train_all.where(F.col("_holdout")))
-    accuracy = held.select(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-    top = train.groupBy("utm_source").count().orderBy(F.desc("count"), "utm_source").first()
-    baseline = held.select(F.avg((F.col("utm_source") == F.lit(top["utm_source"])).cast("double"))).first()[0]
-    log.info("source classifier: held-out accuracy %.4f, majority baseline %.4f", accuracy, baseline)
-    unknown = data.where(F.col("utm_source") == UNKNOWN_SOURCE).drop("utm_source")
-    # the label indexer needs a known label column; its value is unused when scoring
-    scored = fitted.transform(unknown.withColumn("utm_source", F.lit(labels[0])))
-    label_names = F.array(*[F.lit(x) for x in labels])
-    rows = scored.select(
-        "contact_id",
-        F.element_at(label_names, F.col("prediction").cast("int") + 1).alias("predicted_source"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+    fitted = pipeline.fit(sources.transform(train))
+    names = F.array(*[F.lit(x) for x in sources.labels])
+    scored = fitted.transform(data).withColumn("predicted_source", F.element_at(names, F.col("prediction").cast("int") + 1))
+    # Labels come with the most frequent source first.
+    accuracy, baseline = (
+        scored.where(attributed & F.col("_holdout"))
+        .select(*[F.avg((F.col("utm_source") == guess).cast("double")) for guess in (F.col("predicted_source"), F.lit(sources.labels[0]))])
+        .first()
     )
+    log.info("source classifier: held-out accuracy %s, majority baseline %s", accuracy, baseline)
+    rows = scored.where(~attributed).select("contact_id", "predicted_source", F.array_max(vector_to_array("probability")).alias("confidence"))
     return LearnedResult(rows, {"heldout_accuracy": accuracy or 0.0, "baseline_accuracy": baseline or 0.0})
 
 

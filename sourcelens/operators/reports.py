@@ -16,11 +16,14 @@ from sourcelens.functions import half_even_ratio, hours_between, safe_ratio, wil
 from sourcelens.operators.kpis import KPI_COLUMNS, kpi_aggregates, source_kpis, with_rates
 from sourcelens.operators.model import (
     CONTACT_COLUMNS,
+    MIN_EVENTS_AFTER_SIGNUP,
+    UNKNOWN_SOURCE,
     ExportModel,
     first_field_values,
     field_lines,
     signup_flagged_counts,
 )
+from sourcelens.session import checkpoint_root
 
 
 def _known_events(model: ExportModel) -> DataFrame:
@@ -150,17 +153,35 @@ def _first_post_signup(model: ExportModel) -> DataFrame:
 
 
 def engagement_hours(model: ExportModel) -> DataFrame:
-    """Per engaged user: utm_source and hours from signup to its first post-signup event."""
-    firsts = _first_post_signup(model)
-    engaged = model.known_users.where(F.col("engaged")).select("contact_id", "utm_source", "contact_created_at")
-    return engaged.join(firsts, "contact_id").select(
-        "contact_id", "utm_source", hours_between("contact_created_at", "first_after_at").alias("hours")
+    """Per engaged user: utm_source and hours from signup to its first post-signup event.
+
+    A user's event rows after signup are counted in the same pass that finds the first of them.
+    """
+    flagged = signup_flagged_counts(_known_events(model), model.contacts, ("event_created_at",), model.hot_contacts)
+    firsts = (
+        flagged.where(F.col("is_after_acq"))
+        .groupBy("contact_id")
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.min("event_created_at").alias("first_after_at"),
+            F.first("contact_created_at").alias("contact_created_at"),
+        )
+        .where(F.col("rows") >= MIN_EVENTS_AFTER_SIGNUP)
+    )
+    return firsts.join(model.utm, "contact_id", "left").select(
+        "contact_id",
+        F.coalesce("utm_source", F.lit(UNKNOWN_SOURCE)).alias("utm_source"),
+        hours_between("contact_created_at", "first_after_at").alias("hours"),
     )
 
 
 def time_to_first_engagement(model: ExportModel) -> DataFrame:
-    """Per source: engaged users and mean, median (ceil(n/2)-th value) and max hours."""
-    hours = engagement_hours(model)
+    """Per source: engaged users and mean, median (ceil(n/2)-th value) and max hours.
+
+    The hours, one row per engaged user, are written once; mean and median both read them.
+    """
+    checkpoint_root(model.raw.sparkSession)
+    hours = engagement_hours(model).select("utm_source", "hours").checkpoint()
     stats = hours.groupBy("utm_source").agg(
         F.count(F.lit(1)).alias("engaged_users"), F.avg("hours").alias("mean_hours"), F.max("hours").alias("max_hours")
     )

@@ -385,10 +385,12 @@ def dedup_events_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_quality_profile_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the model and write the profile of the export it came from into the same location."""
     from sourcelens.operators.quality import export_quality_profile as op
+    from sourcelens.plans.publish import table_path
     from sourcelens.plans.report import write_table
 
-    return write_table(op(export(spark, folder)), _work(spark, "export_quality_profile"))
+    return write_table(op(export(spark, folder)), table_path(_published(spark, folder), "quality_profile"))
 
 
 def quarantine_export_rows_tables(spark: SparkSession, folder: str) -> DataFrame:

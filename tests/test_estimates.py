@@ -80,3 +80,14 @@ def test_source_classifier_beats_majority(model):
     training_sources = {r.utm_source for r in model.known_users.where("utm_source <> 'unknown'").select("utm_source").distinct().collect()}
     predicted = result.rows.collect()
     assert predicted and all(r.predicted_source in training_sources and 0 <= r.confidence <= 1 for r in predicted)
+
+
+def test_source_lines_tell_the_classifier_nothing(spark, sf001):
+    """Made-up changes: lines that state a source get other events, times and categories."""
+    raw = spark.read.parquet(f"{sf001}/crm_export.parquet")
+    states_source = F.coalesce(F.lower("field_title").like("%utm%"), F.lit(False))
+    changes = {"event_id": F.concat(F.lit("x"), F.col("row_order")), "event_created_at": F.lit("2031-05-06 07:08:09"), "event_category": F.lit("Meetings")}
+    changed = raw.withColumns({c: F.when(states_source, v).otherwise(F.col(c)) for c, v in changes.items()})
+    before, after = (L.profile_features(ExportModel(t)) for t in (raw, changed))
+    assert changed.exceptAll(raw).count() > 0
+    assert sorted(map(str, before.collect())) == sorted(map(str, after.collect()))
