@@ -5,8 +5,8 @@ score of a prefix serves every word that starts with it, so the words not met be
 a trie, and each of its nodes is scored once, from the nodes up to a piece's length above it.
 Only the number of tokens at each word's last node is kept for later texts.
 
-Piece probabilities come from a public vocabulary. Where that lists its pieces by rank,
-as byte-pair vocabularies do, a piece has the probability that Zipf's law gives its rank.
+Piece probabilities are those of the model. Where it lists its pieces by rank instead, as
+byte-pair vocabularies do, a piece has the probability that Zipf's law gives its rank.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from sourcelens.llm.word_tokens import in_chunks, in_worker
 
 MAX_WORDS = 800_000
 WORD_START = "▁"
-# Below the rarest piece, so that a character is spelled in bytes only if no piece has it.
-BYTE_SCORE = -20.0
+# What a character that no piece covers scores below the rarest piece.
+UNKNOWN_PENALTY = 10.0
 
 
 def token_counts(words: list[str], scores: dict[str, float], longest: int) -> list[int]:
@@ -31,6 +31,7 @@ def token_counts(words: list[str], scores: dict[str, float], longest: int) -> li
 
     Characters that no piece covers count one token for each UTF-8 byte.
     """
+    unknown = min(scores.values()) - UNKNOWN_PENALTY
     child: dict[tuple[int, str], int] = {}
     score, tokens, ends = [0.0], [0], []
     for word in words:
@@ -39,8 +40,7 @@ def token_counts(words: list[str], scores: dict[str, float], longest: int) -> li
             step = (node, letter)
             node = child.get(step, -1)
             if node < 0:
-                spelled = len(letter.encode())
-                best, count = score[path[-1]] + BYTE_SCORE * spelled, tokens[path[-1]] + spelled
+                best, count = score[path[-1]] + unknown, tokens[path[-1]] + len(letter.encode())
                 for start in range(depth - 1, max(depth - longest, 0) - 1, -1):
                     piece = scores.get(word[start:depth])
                     if piece is not None and score[path[start]] + piece >= best:
@@ -58,8 +58,10 @@ def _model(model: bytes) -> tuple[dict[str, float], int, dict[bytes, int]]:
 
     pieces = SentencePieceProcessor(model_proto=model)
     ordinary = [i for i in range(pieces.get_piece_size()) if not (pieces.is_byte(i) or pieces.is_control(i) or pieces.is_unknown(i))]
-    total = sum(1 / rank for rank in range(1, len(ordinary) + 1))
-    scores = {pieces.id_to_piece(i): -math.log(rank * total) for rank, i in enumerate(ordinary, 1)}
+    scores = {pieces.id_to_piece(i): pieces.get_score(i) for i in ordinary}
+    if all(s == int(s) for s in scores.values()):  # ranks, not logarithms
+        total = sum(1 / rank for rank in range(1, len(ordinary) + 1))
+        scores = {piece: -math.log(rank * total) for rank, piece in enumerate(scores, 1)}
     return scores, max(map(len, scores)), {}
 
 

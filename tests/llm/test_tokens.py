@@ -5,10 +5,12 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import struct
 import zlib
 
 import numpy as np
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from sourcelens.llm import fertility, packing, token_files, unigram_tokens, word_tokens
@@ -124,12 +126,13 @@ def test_packing_odd_lengths(spark):
 def test_unigram_counts_equal_plain_dynamic_programming():
     scores = {"a": -1.0, "b": -2.0, "ab": -2.5, "aba": -3.9, "bb": -3.0, "c": -4.0, "abc": -5.0}
     words = ["".join(w) for n in range(1, 7) for w in itertools.product("abcé", repeat=n)][:3000]
+    unknown = min(scores.values()) - unigram_tokens.UNKNOWN_PENALTY
 
     def best(word):
         splits = [(0.0, 0)]
         for end in range(1, len(word) + 1):
             size = len(word[end - 1].encode())
-            options = [(splits[end - 1][0] + size * unigram_tokens.BYTE_SCORE, end - 1, splits[end - 1][1] + size)]
+            options = [(splits[end - 1][0] + unknown, end - 1, splits[end - 1][1] + size)]
             options += [(splits[i][0] + scores[word[i:end]], -i, splits[i][1] + 1) for i in range(end) if word[i:end] in scores]
             top = max(o[0] for o in options)
             splits.append(next((s, n) for s, _, n in sorted(options, key=lambda o: -o[1]) if s == top))
@@ -140,7 +143,7 @@ def test_unigram_counts_equal_plain_dynamic_programming():
         table = {(0, 0): 0.0}
         for end in range(1, len(word) + 1):
             size = len(word[end - 1].encode())
-            steps = [(end - 1, size, size * unigram_tokens.BYTE_SCORE)] + [(i, 1, scores[word[i:end]]) for i in range(end) if word[i:end] in scores]
+            steps = [(end - 1, size, unknown)] + [(i, 1, scores[word[i:end]]) for i in range(end) if word[i:end] in scores]
             for i, n, s in steps:
                 for (at, had), value in list(table.items()):
                     if at == i:
@@ -151,6 +154,36 @@ def test_unigram_counts_equal_plain_dynamic_programming():
         assert score_with(word, count) == pytest.approx(best(word)[0])
 
 
+def unigram_model(scores):
+    """A SentencePiece model file with these pieces and scores, which spells unknown letters in bytes."""
+
+    def field(number, value):
+        if isinstance(value, int):
+            return varint(number << 3) + varint(value)
+        if isinstance(value, float):
+            return varint(number << 3 | 5) + struct.pack("<f", value)
+        return varint(number << 3 | 2) + varint(len(value)) + value
+
+    def varint(n):
+        return bytes([n]) if n < 128 else bytes([n & 127 | 128]) + varint(n >> 7)
+
+    unknown, control, byte, unigram = 2, 3, 6, 1
+    pieces = [("<unk>", 0.0, unknown), ("<s>", 0.0, control), ("</s>", 0.0, control), *((f"<0x{b:02X}>", 0.0, byte) for b in range(256))]
+    pieces += [(p, s, 1) for p, s in scores.items()]
+    body = b"".join(field(1, field(1, p.encode()) + field(2, s) + field(3, kind)) for p, s, kind in pieces)
+    return body + field(2, field(3, unigram) + field(35, 1)) + field(3, field(1, b"identity") + field(3, 1) + field(4, 1) + field(5, 1))
+
+
+def test_unigram_counts_follow_the_models_own_scores(table):
+    rng = random.Random(12)
+    pieces = ["▁", *"abc", *("".join(rng.choices("abc", k=rng.randrange(2, 5))) for _ in range(40)), "▁ab", "▁abc"]
+    model = unigram_model({p: -9 * rng.random() - 1 for p in pieces})
+    texts = [" ".join("".join(rng.choices("abcé中", [9, 9, 9, 1, 1], k=rng.randrange(1, 12))) for _ in range(30)) for _ in range(40)]
+    library = SentencePieceProcessor(model_proto=model)
+    found = {r.doc_id: r.n_tokens for r in unigram_tokens.count_tokens(table(texts), model).collect()}
+    assert found == {i: len(library.encode(t)) for i, t in enumerate(texts)}
+
+
 def test_unigram_counts_of_documents(table, odd_texts):
     rows = unigram_tokens.count_tokens(table(odd_texts), tokenizer_file("piece_bpe_32k.model")).collect()
     assert [r.n_words for r in sorted(rows)] == [len((t or "").encode().split()) for t in odd_texts]
