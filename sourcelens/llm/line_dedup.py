@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SPREAD = 16
+from sourcelens.session import checkpoint_root
+
 ASCII_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -33,7 +34,7 @@ def _hashed(line: Column) -> Column:
 
 
 def drop_frequent_lines(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_documents: int = 10
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_documents: int = 10, documents_per_task: int = 200_000
 ) -> DataFrame:
     """``docs`` without the lines whose key occurs in ``min_documents`` rows or more.
 
@@ -42,20 +43,23 @@ def drop_frequent_lines(
     columns of these names: ``n_lines`` (before dropping) and ``n_dropped``. Lines
     that are blank never go. A null or empty text has one blank line; null stays
     null. An empty table gives an empty table.
+
+    A line that more than ``documents_per_task`` documents hold meets them in several tasks.
     """
+    checkpoint_root(docs.sparkSession)
     rows = docs.select(F.struct("*").alias("row"), F.split(F.coalesce(F.col(text), F.lit("")), "\n").alias("lines"))
     # A row is known by its id and text: rows alike in both lose the same lines, and copies spread over all tasks.
     known = [F.col(f"row.`{doc_id}`"), F.col(f"row.`{text}`")]
     rows = rows.select("row", "lines", F.xxhash64(*known).alias("t1"), F.hash(*known).alias("t2"))
     keys = F.transform("lines", _hashed)
     own = docs.select(F.explode(F.array_distinct(F.transform(F.split(F.col(text), "\n"), _hashed))).alias("key"))
-    frequent = (
-        own.where("key IS NOT NULL").groupBy("key.a", "key.b").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents).select("a", "b")
-    )
-    placed = rows.select("t1", "t2", F.posexplode(keys).alias("at", "key")).where("key IS NOT NULL")
-    # A line that a third of all documents hold would meet its key in one task; it is dealt to several.
-    placed = placed.select("t1", "t2", "at", "key.a", "key.b", F.pmod("t2", F.lit(SPREAD)).alias("deal"))
-    frequent = frequent.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    counts = own.where("key IS NOT NULL").groupBy("key.a", "key.b").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents)
+    frequent = counts.select("a", "b", F.ceil(F.col("n") / documents_per_task).alias("deals")).checkpoint()
+    # Each hot key stands for at least documents_per_task lines, so their table is smaller than the data by that factor.
+    hot = F.broadcast(frequent.where("deals > 1"))
+    placed = rows.select("t1", "t2", F.posexplode(keys).alias("at", "key")).where("key IS NOT NULL").select("t1", "t2", "at", "key.a", "key.b")
+    placed = placed.join(hot, ["a", "b"], "left").withColumn("deal", F.pmod("t2", F.coalesce("deals", F.lit(1)))).drop("deals")
+    frequent = frequent.select("a", "b", F.explode(F.sequence(F.lit(0).cast("long"), F.col("deals") - 1)).alias("deal"))
     dropped = placed.join(frequent, ["a", "b", "deal"]).groupBy("t1", "t2").agg(F.collect_set("at").alias("dropped"))
     last = F.size("lines") - 1
     kept = F.array_except(F.sequence(F.lit(0), last), "dropped")

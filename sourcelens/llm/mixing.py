@@ -2,8 +2,9 @@
 
 Every source has a share of the mix by weight, but no source repeats more often than
 allowed; what it cannot fill goes to the others. Sources are split into shards of
-bounded size. Blocks of equally many words are then allotted to the shards by highest
-quotients (Sainte-Laguë), which gives whole quotas that add up exactly. A shard lays
+bounded size. Blocks of equally many words are then allotted by highest quotients
+(Sainte-Laguë), which gives whole quotas that add up exactly: first to groups of a thousand shards,
+then, in tasks of their own, to the shards of each group. A shard lays
 out its documents in a seeded order, repeats them as often as the quota covers all of its
 words, and takes the rest as one run of words from a seeded start; so at most two
 documents of a shard are cut.
@@ -15,13 +16,19 @@ import heapq
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql import Window
 
+from sourcelens.session import checkpoint_root
+
 BLOCK_WORDS = 32
 SHARD_WORDS = 1_000_000
+SHARD_ROWS = 200_000
+GROUP_SHARDS = 1_000
+BROADCAST_SOURCES = 1_000_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -59,6 +66,20 @@ def sainte_lague(votes: Sequence[float], seats: int) -> list[int]:
     return dealt.tolist()
 
 
+def _deal_to_shards(max_repeats: int, seed: int):
+    def deal(shards: pd.DataFrame) -> pd.DataFrame:
+        """The quotas of one group's shards: whole repeats, and a run of words from a seeded block."""
+        shards = shards.sort_values("shard")
+        plan = []
+        for source, shard, words, quota in zip(shards["source_no"], shards["shard"], shards["words"], sainte_lague(shards["words"], int(shards["quota"].iloc[0]))):
+            repeats, run = divmod(min(quota * BLOCK_WORDS, max_repeats * words), words)
+            first = int(np.random.default_rng([seed, source, shard]).integers(-(-words // BLOCK_WORDS)))
+            plan.append((source, shard, repeats, first * BLOCK_WORDS, run, words))
+        return pd.DataFrame(plan, columns=["source_no", "shard", "whole", "run_start", "run_words", "words"])
+
+    return deal
+
+
 def with_word_counts(docs: DataFrame, text: str = "text", name: str = "size") -> DataFrame:
     """``docs`` with the number of words of ``text``, 0 for null."""
     return docs.withColumn(name, F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long"))
@@ -79,30 +100,29 @@ def plan_mix(
     document is taken ``repeats`` times whole, and once more ``part_words`` words from word
     ``part_start`` on (counted from 0, going on at its first word after its last);
     ``taken`` is the sum. Columns of these names are replaced. One row per source and one
-    per million words pass through the driver. Equal rows may be taken differently.
+    per thousand shards pass through the driver. Equal rows may be taken differently.
     """
     spark = sized.sparkSession
+    checkpoint_root(spark)
     rows = sized.select(F.struct("*").alias("row"), F.col(source).alias("source"), F.col(size).alias("size"), F.xxhash64(F.col(doc_id), F.lit(seed)).alias("order"))
-    totals = {r["source"]: r["size"] for r in rows.groupBy("source").agg(F.sum("size").alias("size")).collect()}
+    totals = {r["source"]: r for r in rows.groupBy("source").agg(F.coalesce(F.sum("size"), F.lit(0)).alias("words"), F.count("*").alias("rows")).collect()}
     names = sorted(totals, key=lambda s: (s is None, s or ""))
-    sizes = [totals[s] or 0 for s in names]
+    sizes = [totals[s]["words"] for s in names]
     targets = capped_targets(sizes, [weights[i % len(weights)] for i in range(len(names))], max_repeats)
     kind = rows.schema["source"].dataType
-    shard_count = [(s, i, -(-n // SHARD_WORDS) or 1, n, float(t)) for i, (s, n, t) in enumerate(zip(names, sizes, targets))]
+    shard_count = [(s, i, max(-(-n // SHARD_WORDS), -(-totals[s]["rows"] // SHARD_ROWS)), n, float(t)) for i, (s, n, t) in enumerate(zip(names, sizes, targets))]
     fields = [T.StructField("source_name", kind), *(T.StructField(c, T.LongType()) for c in ("source_no", "shards", "source_size")), T.StructField("target", T.DoubleType())]
     sources = spark.createDataFrame(shard_count, T.StructType(fields))
-    # One row per source, and sources are few.
-    dealt = rows.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("source_name"))).withColumn("shard", F.pmod("order", "shards"))
-    shards = dealt.groupBy("source_no", "shard").agg(F.sum("size").alias("words")).where("words > 0").orderBy("source_no", "shard").collect()
-    votes = [targets[s["source_no"]] * s["words"] / sizes[s["source_no"]] for s in shards]
-    quotas = sainte_lague(votes, round(sum(targets) / BLOCK_WORDS))
-    plan = []
-    for s, quota in zip(shards, quotas):
-        blocks = -(-s["words"] // BLOCK_WORDS)
-        repeats, run = divmod(min(quota * BLOCK_WORDS, max_repeats * s["words"]), s["words"])
-        first = int(np.random.default_rng([seed, s["source_no"], s["shard"]]).integers(blocks))
-        plan.append((s["source_no"], s["shard"], repeats, first * BLOCK_WORDS, run, s["words"]))
-    quota_table = spark.createDataFrame(plan, "source_no long, shard long, whole long, run_start long, run_words long, words long")
+    sources = F.broadcast(sources) if len(names) <= BROADCAST_SOURCES else sources
+    dealt = rows.join(sources, F.col("source").eqNullSafe(F.col("source_name"))).withColumn("shard", F.pmod("order", "shards"))
+    shards = dealt.groupBy("source_no", "shard").agg(F.sum("size").alias("words")).where("words > 0").checkpoint()
+    shards = shards.withColumn("shard_group", F.floor(F.col("shard") / GROUP_SHARDS))
+    groups = shards.groupBy("source_no", "shard_group").agg(F.sum("words").alias("words")).orderBy("source_no", "shard_group").collect()
+    votes = [targets[g["source_no"]] * g["words"] / sizes[g["source_no"]] for g in groups]
+    dealt_blocks = zip(groups, sainte_lague(votes, round(sum(targets) / BLOCK_WORDS)))
+    group_table = spark.createDataFrame([(g["source_no"], g["shard_group"], quota) for g, quota in dealt_blocks], "source_no long, shard_group long, quota long")
+    planned = shards.join(group_table, ["source_no", "shard_group"]).groupBy("source_no", "shard_group")
+    quota_table = planned.applyInPandas(_deal_to_shards(max_repeats, seed), "source_no long, shard long, whole long, run_start long, run_words long, words long")
     up_to = F.sum("size").over(Window.partitionBy("source_no", "shard").orderBy("order", F.col(f"row.`{doc_id}`"), "size").rowsBetween(Window.unboundedPreceding, 0))
     laid_out = dealt.withColumn("start", up_to - F.col("size")).join(quota_table, ["source_no", "shard"], "left")
     # The run of words, seen from the document's first word, ahead of it or wrapped around the end of the shard.

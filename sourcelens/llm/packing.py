@@ -29,37 +29,48 @@ LEAST_PROGRESS = 0.01
 ROW_IN_TASK = (1 << 33) - 1
 
 
-def _pieces(model: bytes, end_id: int, capacity: int):
+def _pieces(model: bytes, end_id: int, capacity: int, keep_ids: bool):
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = bpe_words(model, end_id)
         for batch in batches:
             at = 0
             for texts in in_chunks(batch.column("text").to_pylist()):
-                doc, piece, start, length, crc = [], [], [], [], []
+                doc, piece, start, length, crc, kept = [], [], [], [], [], []
                 for rows in table.rows(texts):
                     ids = table.ids(np.append(rows, 0)).astype("<u4")
                     for k, first in enumerate(range(0, len(ids), capacity)):
                         own = ids[first : first + capacity]
                         for column, value in zip((doc, piece, start, length, crc), (at, k, first, len(own), zlib.crc32(own))):
                             column.append(value)
+                        if keep_ids:
+                            kept.append(own)
                     at += 1
-                yield pa.record_batch(
-                    [batch.column("doc_id").take(pa.array(doc)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length), pa.array(crc)],
-                    ["doc_id", "piece", "start", "length", "ids_crc32"],
-                )
+                columns = {
+                    "doc_id": batch.column("doc_id").take(pa.array(doc)),
+                    "piece": pa.array(piece, pa.int32()),
+                    "start": pa.array(start),
+                    "length": pa.array(length),
+                    "ids_crc32": pa.array(crc),
+                }
+                if keep_ids:
+                    ends = np.append(0, np.cumsum(length))
+                    columns["ids"] = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(kept).astype(np.int32)))
+                yield pa.record_batch(columns)
 
     return pieces
 
 
-def cut_into_pieces(docs: DataFrame, model: bytes, end_id: int = 1, capacity: int = 4096, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def cut_into_pieces(docs: DataFrame, model: bytes, end_id: int = 1, capacity: int = 4096, doc_id: str = "doc_id", text: str = "text", keep_ids: bool = False) -> DataFrame:
     """The token ids of every text, with ``end_id`` after them, in pieces of at most ``capacity``.
 
     Only a longer text is cut, and only its last piece is shorter. Returns
-    (``doc_id``, piece, start, length, ids_crc32); a null text is the end id alone.
+    (``doc_id``, piece, start, length, ids_crc32) and, with ``keep_ids``, the ids themselves; a null text
+    is the end id alone.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    cut = rows.mapInArrow(_pieces(model, end_id, capacity), f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
+    columns = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long{', ids array<int>' if keep_ids else ''}"
+    cut = rows.mapInArrow(_pieces(model, end_id, capacity, keep_ids), columns)
     return cut.withColumnRenamed("doc_id", doc_id)
 
 

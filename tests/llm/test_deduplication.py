@@ -16,6 +16,7 @@ def test_frequent_lines(table, odd_texts):
     texts = [*odd_texts, "École\nx", "école\nX ", "\tx\nÉCOLE", "x"]
     docs = table(texts)
     found = {r.doc_id: r for r in drop_frequent_lines(docs, min_documents=3).collect()}
+    assert sorted(map(str, found.values())) == sorted(map(str, drop_frequent_lines(docs, min_documents=3, documents_per_task=1).collect()))
 
     def key(line):
         return line.encode().strip().lower()

@@ -60,6 +60,20 @@ def test_small_source_reaches_its_target(table):
     assert small.target == 300 and abs(small.taken - 300) <= mixing.BLOCK_WORDS
 
 
+def test_mix_in_many_shards(table, monkeypatch):
+    """Small bounds give hundreds of shards, in groups of three; rows without words get shards too."""
+    for name, value in {"SHARD_WORDS": 100, "SHARD_ROWS": 2, "GROUP_SHARDS": 3, "BROADCAST_SOURCES": 1}.items():
+        monkeypatch.setattr(mixing, name, value)
+    rng = random.Random(9)
+    texts = ["w " * rng.randrange(200) for _ in range(150)] + [None] * 20
+    docs = mixing.with_word_counts(table(texts, sources=[*rng.choices("ab", k=150), *["none"] * 20]))
+    rows = mixing.plan_mix(docs).collect()
+    assert len(rows) == len(texts) and all(0 <= r.taken <= 3 * r["size"] for r in rows)
+    for source in "ab":
+        own = [r for r in rows if r.source == source]
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 4 * mixing.BLOCK_WORDS
+
+
 def test_mix_of_nothing(table):
     assert mixing.plan_mix(mixing.with_word_counts(table([]))).collect() == []
     assert mixing.mix_documents(table([None, ""])).collect() == []
