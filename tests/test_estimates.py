@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from sourcelens.functions import clean_text_value
 from sourcelens.operators import approx as A
 from sourcelens.operators import learning as L
 from sourcelens.operators.kpis import source_kpis
@@ -27,6 +28,29 @@ def test_approx_contacts_within_five_percent(model):
         assert abs(approx[source] - volume) <= max(0.05 * volume, 1)
 
 
+def test_distinct_field_values_within_six_percent(spark, sf001):
+    raw = spark.read.parquet(f"{sf001}/crm_export.parquet")
+    lines = raw.select(clean_text_value("field_title").alias("title"), clean_text_value("field_value").alias("value"))
+    exact = {r.title: r.n for r in lines.where("title IS NOT NULL").groupBy("title").agg(F.count_distinct("value").alias("n")).collect()}
+    approx = {r.field_title: r.approx_values for r in A.approx_distinct_field_values(raw).collect()}
+    assert set(approx) == set(exact)
+    for title, n in exact.items():
+        assert abs(approx[title] - n) <= max(0.06 * n, 1)
+
+
+def test_segments_hold_every_user_once(model):
+    users = model.known_users.groupBy("utm_source").agg(F.count("*").alias("n"), F.sum("total_events").alias("events")).collect()
+    rows = L.engagement_segments(model).collect()
+    for u in users:
+        own = [r for r in rows if r.utm_source == u.utm_source]
+        assert sum(r.users for r in own) == u.n
+        assert sum(r.share for r in own) == pytest.approx(1)
+    # the segments' means, weighted by their users, give back all events
+    assert sum(r.users * r.segment_mean_events for r in rows) == pytest.approx(sum(u.events for u in users))
+    means = {r.segment: r.segment_mean_events for r in rows}
+    assert len(means) == L.SEGMENTS and len(set(means.values())) > 1
+
+
 def _rank_ok(values, q, got):
     values = sorted(values)
     n = len(values)
