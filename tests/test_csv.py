@@ -53,6 +53,13 @@ def test_parse_bodies(spark):
     assert parsed[("missing.csv", 1)].reason == "missing_columns"
 
 
+def test_records_do_not_carry_their_file(spark):
+    plan = parse_export_bodies(files(spark))._jdf.queryExecution().executedPlan().toString()
+    dealt_out = [line.split("posexplode")[1] for line in plan.splitlines() if "Generate posexplode" in line]
+    # Named once, as what is dealt out, and not again among the columns kept for each record.
+    assert dealt_out and all(line.count("_records#") == 1 for line in dealt_out)
+
+
 def test_file_rejects(spark):
     rejects = export_file_rejects(files(spark)).collect()
     assert [(r.file_name, r.record_no) for r in rejects] == [("missing.csv", None)]
