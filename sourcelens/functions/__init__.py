@@ -17,6 +17,7 @@ from sourcelens.functions.timestamps import (
     bound_timestamp,
     hours_between,
     parse_iso_timestamp,
+    parse_raw_timestamp,
 )
 
 __all__ = [
@@ -33,6 +34,7 @@ __all__ = [
     "is_reader_null",
     "normalize_source",
     "parse_iso_timestamp",
+    "parse_raw_timestamp",
     "safe_ratio",
     "strip_whitespace",
     "wilson_bounds",
