@@ -6,6 +6,7 @@ import re
 
 from sourcelens.functions import WHITESPACE
 from sourcelens.operators.cleaning import DATE_COLUMNS, RAW_TEXT_COLUMNS, bound_timestamps, clean_text, parse_timestamps, prepare_export
+from sourcelens.streaming.jobs import daily_category_counts
 
 # Made-up values, most of them deliberately broken.
 DATES = [
@@ -38,3 +39,8 @@ def test_filters_do_not_repeat_the_cleaning(spark):
     raw = _export(spark).repartition(1)
     for column in DATE_COLUMNS:
         assert _filter_reads(prepare_export(raw).where(f"{column} IS NOT NULL"), column) <= 6
+
+
+def test_daily_counts_read_no_time_in_a_filter(spark):
+    raw = _export(spark).repartition(1).selectExpr("*", "timestamp_ntz'2024-01-02 00:00:00' AS exported_at")
+    assert _filter_reads(daily_category_counts(raw), "event_created_at") == 0
