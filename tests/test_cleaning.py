@@ -41,6 +41,11 @@ def test_filters_do_not_repeat_the_cleaning(spark):
         assert _filter_reads(prepare_export(raw).where(f"{column} IS NOT NULL"), column) <= 6
 
 
+def test_filters_do_not_repeat_the_text_passes(spark):
+    prepared = prepare_export(_export(spark).repartition(1))
+    assert _filter_reads(prepared.where("contact_id IS NOT NULL"), "contact_id") <= 16
+
+
 def test_daily_counts_read_no_time_in_a_filter(spark):
     raw = _export(spark).repartition(1).selectExpr("*", "timestamp_ntz'2024-01-02 00:00:00' AS exported_at")
     assert _filter_reads(daily_category_counts(raw), "event_created_at") == 0
