@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from sourcelens.functions import WHITESPACE
 from sourcelens.operators.cleaning import DATE_COLUMNS, RAW_TEXT_COLUMNS, bound_timestamps, clean_text, parse_timestamps, prepare_export
+from sourcelens.operators.quality import lines_with_reasons, reasons_from_flags, with_reason_flags
 from sourcelens.streaming.jobs import daily_category_counts
 
 # Made-up values, most of them deliberately broken.
@@ -46,6 +49,14 @@ def test_filters_do_not_repeat_the_text_passes(spark):
     assert _filter_reads(prepared.where("contact_id IS NOT NULL"), "contact_id") <= 16
 
 
+def test_reasons_are_not_filtered_below_the_cleaning(spark):
+    raw = _export(spark).repartition(1)
+    tagged = with_reason_flags(raw).withColumn("reasons", reasons_from_flags(F.lit(False)))
+    assert _filter_reads(lines_with_reasons(tagged), "event_created_at") == 0
+    expected = tagged.collect()
+    assert {r.row_order: r.reasons for r in lines_with_reasons(tagged).collect()} == {r.row_order: r.reasons for r in expected if r.reasons}
+
+
 def test_daily_counts_read_no_time_in_a_filter(spark):
     raw = _export(spark).repartition(1).selectExpr("*", "timestamp_ntz'2024-01-02 00:00:00' AS exported_at")
     assert _filter_reads(daily_category_counts(raw), "event_created_at") == 0
