@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from sourcelens.operators.cleaning import prepare_export
+from sourcelens.operators.cleaning import RAW_TEXT_COLUMNS, prepare_export
 from sourcelens.operators.kpis import source_kpis
 from sourcelens.operators.model import ExportModel, contact_table
 from sourcelens.operators.reports import source_kpis_as_of
@@ -47,6 +47,24 @@ def test_store_resumes_and_is_idempotent(spark, raw, batch_ids, tmp_path):
     assert ModelStore(spark, location).commits().count() == before
 
 
+def test_a_refresh_reads_the_export_once_for_all_batches(spark, tmp_path, monkeypatch):
+    columns = ", ".join(f"{c} string" for c in RAW_TEXT_COLUMNS)
+    rows = [(i, *["x"] * len(RAW_TEXT_COLUMNS), i % 3) for i in range(9)]
+    spark.createDataFrame(rows, f"row_order long, {columns}, export_batch long").write.parquet(str(tmp_path / "export"))
+    export = spark.read.parquet(str(tmp_path / "export"))
+    merged, merge = [], ModelStore.merge
+
+    def spied(store, lines, commit_id):
+        merged.append((commit_id, sorted(r.row_order for r in lines.collect()), set(lines.inputFiles())))
+        merge(store, lines, commit_id)
+
+    monkeypatch.setattr(ModelStore, "merge", spied)
+    for _ in range(2):  # the second run finds all batches committed
+        incremental_acquisition_refresh(spark, export, [0, 1, 2, 3], str(tmp_path / "store"))
+    assert [m[:2] for m in merged] == [(0, [0, 3, 6]), (1, [1, 4, 7]), (2, [2, 5, 8]), (3, [])]
+    assert not any(files & set(export.inputFiles()) for _, _, files in merged)
+
+
 def test_commits_in_any_order_with_runs_and_stops(spark, raw, batch_ids, tmp_path, monkeypatch):
     lines, parts = prepare_export(raw), 9
     part = F.pmod(F.xxhash64("row_order"), F.lit(parts))  # every contact has lines in several commits
