@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 
 import pytest
@@ -25,3 +26,11 @@ def test_colliding_hashes_change_nothing(spark, line_hash):
     for rows_per_split in (2, 1000):
         firsts = {r.row_order: r._first_copy for r in first_copy_orders(raw, rows_per_split, line_hash).collect()}
         assert firsts == {order: min(g)[0] for g in groups.values() for order, _ in g}
+
+
+def test_no_text_is_shuffled_to_find_repeated_lines(spark):
+    plan = duplicate_export_rows(edge_export(spark))._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    )
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]$", plan, re.MULTILINE)
+    assert len(shuffled) >= 2 and not any(c in columns for columns in shuffled for c in RAW_TEXT_COLUMNS)
