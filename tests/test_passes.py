@@ -24,7 +24,7 @@ def counted(spark, data_root):
 
 @pytest.mark.parametrize(
     "report, most",
-    [(R.pre_signup_activity_by_source, 4), (R.source_quality_score, 3)],
+    [(R.pre_signup_activity_by_source, 4), (R.source_quality_score, 3), (R.weekly_retention_cohorts, 3)],
 )
 def test_reports_read_the_export_a_few_times(counted, report, most):
     raw, passes = counted
