@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from sourcelens.operators import reports as R
+from sourcelens.operators.identity import unknown_source_propagation
 from sourcelens.operators.model import ExportModel
 
 
@@ -24,7 +25,7 @@ def counted(spark, data_root):
 
 @pytest.mark.parametrize(
     "report, most",
-    [(R.pre_signup_activity_by_source, 4), (R.source_quality_score, 3), (R.weekly_retention_cohorts, 3)],
+    [(R.pre_signup_activity_by_source, 4), (R.source_quality_score, 3), (R.weekly_retention_cohorts, 3), (unknown_source_propagation, 4)],
 )
 def test_reports_read_the_export_a_few_times(counted, report, most):
     raw, passes = counted
