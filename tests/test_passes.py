@@ -7,6 +7,7 @@ import pytest
 from sourcelens.operators import reports as R
 from sourcelens.operators.identity import unknown_source_propagation
 from sourcelens.operators.model import ExportModel
+from sourcelens.plans.publish import publish_model
 
 
 @pytest.fixture
@@ -23,6 +24,12 @@ def counted(spark, data_root):
     return raw.mapInArrow(count, raw.schema), lambda: seen.value / lines
 
 
+def test_publishing_reads_the_export_once_for_each_table_of_it(spark, counted, tmp_path):
+    raw, passes = counted
+    publish_model(spark, ExportModel(raw), str(tmp_path), "test_passes")
+    assert passes() == 3  # contacts, sources and events
+
+
 @pytest.mark.parametrize(
     "report, most",
     [(R.pre_signup_activity_by_source, 4), (R.source_quality_score, 3), (R.weekly_retention_cohorts, 3), (unknown_source_propagation, 4)],
